@@ -90,3 +90,97 @@ def snapshot_choice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("by_id.rev_ts").alias("by_id_ts"),
         F.col("by_time.rev_id").alias("by_time_rev_id"),
         F.col("by_time.rev_ts").alias("by_time_ts"))
+
+
+# Reference SQL (DuckDB, over the input tables as views of the same names).
+# Every record with its outcome and, when valid, its typed fields.
+DUMP_OUTCOMES_SQL = r"""
+WITH bodies AS (
+  SELECT dump_file, record, regexp_replace(record, '^\n+', '') AS body FROM dump_records
+), split AS (
+  SELECT *, string_split(body, chr(10)) AS lines FROM bodies
+), toks AS (
+  SELECT *, string_split(lines[1], ' ') AS toks, lines[4] AS line3 FROM split
+), typed AS (
+  SELECT *, toks[3] AS rev_text, toks[5] AS t FROM toks
+), timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
+          AND (t[20:] = 'Z' OR ((CAST(t[21:22] AS INT) < 18 OR t[21:25] = '18:00')
+                                AND CAST(t[24:25] AS INT) <= 59))
+      THEN try_strptime(t[1:19], '%Y-%m-%dT%H:%M:%S')
+           - CASE WHEN t[20:] = 'Z' THEN to_minutes(0)
+                  ELSE to_minutes((CASE WHEN t[20] = '+' THEN 1 ELSE -1 END)
+                                  * (CAST(t[21:22] AS BIGINT) * 60 + CAST(t[24:25] AS BIGINT))) END
+    END AS ts
+  FROM typed
+), checked AS (
+  SELECT *,
+    CASE
+      WHEN contains(body, chr(13)) THEN 'crlf'
+      WHEN len(lines) < 4 THEN 'too_few_lines'
+      WHEN len(toks) < 5 OR toks[4] = '' THEN 'bad_header'
+      WHEN NOT regexp_full_match(rev_text, '-?[0-9]+') OR TRY_CAST(rev_text AS BIGINT) IS NULL THEN 'bad_rev_id'
+      WHEN ts IS NULL THEN 'bad_time'
+      WHEN NOT (line3 = 'MAIN' OR starts_with(line3, 'MAIN ')) THEN 'bad_main'
+      ELSE 'ok'
+    END AS outcome
+  FROM timed
+)
+SELECT dump_file, record, outcome,
+  CASE WHEN outcome = 'ok' THEN toks[4] END AS title,
+  CASE WHEN outcome = 'ok' THEN TRY_CAST(rev_text AS BIGINT) END AS rev_id,
+  CASE WHEN outcome = 'ok' THEN ts END AS rev_ts,
+  CASE WHEN outcome = 'ok' THEN
+    list_filter(regexp_split_to_array(substr(line3, 5), '[ \t]+'), lambda x: x <> '') END AS links
+FROM checked
+"""
+
+# Valid revisions, one row per valid record.
+VALID_REVISIONS_SQL = f"""
+SELECT title, rev_id, rev_ts, links FROM ({DUMP_OUTCOMES_SQL}) WHERE outcome = 'ok'
+"""
+
+PARSE_DUMP_SQL = VALID_REVISIONS_SQL
+
+DUMP_QUALITY_REPORT_SQL = f"""
+SELECT dump_file, outcome, count(*) AS records,
+       count(*) FILTER (WHERE starts_with(record, chr(10))) AS leading_blank
+FROM ({DUMP_OUTCOMES_SQL}) GROUP BY dump_file, outcome
+"""
+
+REPEATED_DUMP_RECORDS_SQL = r"""
+SELECT record, count(*) AS copies, list_sort(list(DISTINCT dump_file)) AS files,
+       string_split(string_split(regexp_replace(record, '^\n+', ''), chr(10))[1], ' ')[4] AS title
+FROM dump_records GROUP BY record HAVING count(*) > 1
+"""
+
+REVISIONS_PER_ARTICLE_SQL = f"""
+WITH revisions AS (SELECT DISTINCT * FROM ({VALID_REVISIONS_SQL}))
+SELECT title, count(*) AS revisions, min(rev_ts) AS first_ts, max(rev_ts) AS last_ts,
+       max(rev_id) AS max_rev_id
+FROM revisions GROUP BY title
+"""
+
+TIED_REVISION_TIMES_SQL = f"""
+SELECT title, rev_ts, count(DISTINCT rev_id) AS revisions, max(rev_id) AS chosen_rev_id
+FROM ({VALID_REVISIONS_SQL}) GROUP BY title, rev_ts HAVING count(DISTINCT rev_id) >= 2
+"""
+
+EXPORT_REVISIONS_UTC_SQL = f"""
+SELECT title, rev_id, strftime(rev_ts, '%Y-%m-%dT%H:%M:%SZ') AS rev_time
+FROM ({VALID_REVISIONS_SQL})
+"""
+
+SNAPSHOT_CHOICE_CONFLICTS_SQL = f"""
+WITH revisions AS ({VALID_REVISIONS_SQL}),
+by_id AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title
+      ORDER BY rev_id DESC, links DESC, rev_ts DESC) AS rn FROM revisions) WHERE rn = 1),
+by_time AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title
+      ORDER BY rev_ts DESC, rev_id DESC, links DESC) AS rn FROM revisions) WHERE rn = 1)
+SELECT i.title, i.rev_id AS by_id_rev_id, i.rev_ts AS by_id_ts,
+       t.rev_id AS by_time_rev_id, t.rev_ts AS by_time_ts
+FROM by_id i JOIN by_time t USING (title) WHERE i.rev_id <> t.rev_id
+"""

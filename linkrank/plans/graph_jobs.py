@@ -15,6 +15,7 @@ from linkrank.operators.snapshot import snapshot_as_of as choose_as_of
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import (current_snapshot, dump_records, output_dir, parse_cutoff,
                                    revisions)
+from linkrank.plans.dump_jobs import DUMP_OUTCOMES_SQL, VALID_REVISIONS_SQL
 from linkrank.sources.dump import parse_dump as split_records
 from linkrank.sources.sinks import new_version, write_adjacency_json, write_table
 
@@ -261,3 +262,144 @@ def approx_most_linked(spark: SparkSession, data_dir: str, share: float = 0.0025
 def snapshot_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest revision by time per title over all revisions (no cutoff)."""
     return latest_by_time(revisions(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the input tables as views of the same names).
+LATEST_SNAPSHOT_SQL = f"""
+SELECT title, rev_id, rev_ts, links FROM (
+  SELECT *, row_number() OVER (PARTITION BY title
+      ORDER BY rev_id DESC, links DESC, rev_ts DESC) AS rn
+  FROM ({VALID_REVISIONS_SQL})) WHERE rn = 1
+"""
+
+
+def snapshot_as_of_sql(cutoff: str) -> str:
+    """Point-in-time snapshot at a UTC instant written as ``YYYY-MM-DD HH:MM:SS``."""
+    return f"""
+SELECT title, rev_id, rev_ts, links FROM (
+  SELECT *, row_number() OVER (PARTITION BY title
+      ORDER BY rev_ts DESC, rev_id DESC, links DESC) AS rn
+  FROM ({VALID_REVISIONS_SQL}) WHERE rev_ts <= TIMESTAMP '{cutoff}') WHERE rn = 1
+"""
+
+
+SNAPSHOT_AS_OF_SQL = snapshot_as_of_sql("2007-01-01 00:00:00")
+
+_SNAP = f"snapshot AS ({LATEST_SNAPSHOT_SQL})"
+_EDGES = "edges AS (SELECT title AS src, unnest(links) AS dst FROM snapshot)"
+
+LINK_EDGES_SQL = f"WITH {_SNAP} SELECT title AS src, unnest(links) AS dst FROM snapshot"
+
+ARTICLE_COUNT_SQL = f"WITH {_SNAP} SELECT count(*) AS articles FROM snapshot"
+
+OUT_DEGREES_SQL = f"WITH {_SNAP} SELECT title, CAST(len(links) AS INT) AS out_degree FROM snapshot"
+
+IN_DEGREES_SQL = f"""
+WITH {_SNAP}, {_EDGES}
+SELECT dst AS title, count(*) AS in_degree FROM edges GROUP BY dst
+"""
+
+BACKLINKS_SQL = f"""
+WITH {_SNAP}, {_EDGES}
+SELECT dst AS title, list_sort(list(src)) AS sources FROM edges GROUP BY dst
+"""
+
+ALL_PAGES_SQL = f"""
+WITH {_SNAP}, {_EDGES}
+SELECT title, bool_or(is_article) AS is_article FROM (
+  SELECT title, true AS is_article FROM snapshot
+  UNION ALL SELECT dst, false FROM edges) GROUP BY title
+"""
+
+LINK_ONLY_PAGES_SQL = f"""
+WITH {_SNAP}, {_EDGES}
+SELECT dst AS title, count(*) AS in_degree, count(DISTINCT src) AS linking_articles
+FROM edges WHERE dst NOT IN (SELECT title FROM snapshot) GROUP BY dst
+"""
+
+WANTED_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY linking_articles DESC, in_degree DESC, title) AS INT) AS position,
+       title, linking_articles, in_degree
+FROM ({LINK_ONLY_PAGES_SQL}) ORDER BY position LIMIT 100
+"""
+
+MOST_LINKED_PAGES_SQL = f"""
+WITH {_SNAP}, {_EDGES}, deg AS (SELECT dst AS title, count(*) AS in_degree FROM edges GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, title) AS INT) AS position, title, in_degree,
+       title IN (SELECT title FROM snapshot) AS is_article
+FROM deg ORDER BY position LIMIT 100
+"""
+
+IN_DEGREE_DISTRIBUTION_SQL = f"""
+WITH pages AS ({ALL_PAGES_SQL}), deg AS ({IN_DEGREES_SQL})
+SELECT coalesce(d.in_degree, 0) AS in_degree, count(*) AS pages
+FROM pages p LEFT JOIN deg d USING (title) GROUP BY 1
+"""
+
+DEAD_END_ARTICLES_SQL = f"WITH {_SNAP} SELECT title, rev_id, rev_ts FROM snapshot WHERE len(links) = 0"
+
+ORPHAN_ARTICLES_SQL = f"""
+WITH {_SNAP}, {_EDGES}
+SELECT title, CAST(len(links) AS INT) AS out_degree FROM snapshot
+WHERE title NOT IN (SELECT dst FROM edges)
+"""
+
+LINK_CLEANING_REPORT_SQL = f"""
+WITH {_SNAP}
+SELECT title, CAST(len(links) AS INT) AS raw_links,
+  CAST(len(list_distinct(links)) AS INT) AS distinct_links,
+  CAST(len(list_filter(links, lambda x: x = title)) AS INT) AS self_links,
+  CAST(len(list_distinct(list_filter(links, lambda x: x <> title))) AS INT) AS clean_links,
+  CAST(len(list_filter(links, lambda x: contains(x, '|'))) AS INT) AS pipe_links
+FROM snapshot
+"""
+
+EXPORT_ADJACENCY_JSON_SQL = f"WITH {_SNAP} SELECT title, links FROM snapshot"
+
+INCREMENTAL_SNAPSHOT_MERGE_SQL = LATEST_SNAPSHOT_SQL
+
+GRAPH_SUMMARY_SQL = f"""
+WITH outcomes AS (SELECT outcome FROM ({DUMP_OUTCOMES_SQL})),
+{_SNAP}, {_EDGES},
+pages AS ({ALL_PAGES_SQL})
+SELECT
+  (SELECT count(*) FROM dump_records) AS records,
+  (SELECT count(*) FROM outcomes WHERE outcome <> 'ok') AS malformed,
+  (SELECT count(*) FROM outcomes WHERE outcome = 'ok') AS revisions,
+  (SELECT count(*) FROM snapshot) AS articles,
+  (SELECT count(*) FROM pages) AS pages,
+  (SELECT count(*) FROM edges) AS edges,
+  (SELECT count(*) FROM snapshot WHERE len(links) = 0) AS dangling,
+  (SELECT count(*) FROM pages WHERE NOT is_article) AS link_only,
+  (SELECT count(*) FROM snapshot WHERE title NOT IN (SELECT dst FROM edges)) AS unreferenced,
+  (SELECT count(*) FROM snapshot WHERE len(list_distinct(links)) < len(links)) AS repeated_link_articles,
+  (SELECT count(*) FROM snapshot WHERE list_contains(links, title)) AS self_link_articles
+"""
+
+GRAPH_SIZE_BY_YEAR_SQL = f"""
+WITH revisions AS ({VALID_REVISIONS_SQL}),
+cuts AS (SELECT make_timestamp(y, 1, 1, 0, 0, 0) AS cutoff FROM range(2002, 2009) t(y)),
+snaps AS (
+  SELECT cutoff, title, list_distinct(list_filter(links, lambda x: x <> title)) AS links FROM (
+    SELECT c.cutoff, r.*, row_number() OVER (PARTITION BY c.cutoff, r.title
+        ORDER BY r.rev_ts DESC, r.rev_id DESC, r.links DESC) AS rn
+    FROM cuts c JOIN revisions r ON r.rev_ts <= c.cutoff) WHERE rn = 1),
+pages AS (
+  SELECT cutoff, count(DISTINCT title) AS pages FROM (
+    SELECT cutoff, title FROM snaps UNION ALL SELECT cutoff, unnest(links) FROM snaps)
+  GROUP BY cutoff)
+SELECT s.cutoff, count(*) AS articles, any_value(p.pages) AS pages,
+       CAST(sum(len(s.links)) AS BIGINT) AS edges,
+       count(*) FILTER (WHERE len(s.links) = 0) AS dangling
+FROM snaps s JOIN pages p USING (cutoff) GROUP BY s.cutoff
+"""
+
+EDGE_DIFF_BETWEEN_CUTOFFS_SQL = f"""
+WITH b AS ({snapshot_as_of_sql("2006-01-01 00:00:00")}),
+a AS ({SNAPSHOT_AS_OF_SQL}),
+eb AS (SELECT DISTINCT title AS src, unnest(list_filter(links, lambda x: x <> title)) AS dst FROM b),
+ea AS (SELECT DISTINCT title AS src, unnest(list_filter(links, lambda x: x <> title)) AS dst FROM a)
+SELECT src, dst, 'added' AS change FROM (SELECT * FROM ea EXCEPT SELECT * FROM eb)
+UNION ALL
+SELECT src, dst, 'removed' AS change FROM (SELECT * FROM eb EXCEPT SELECT * FROM ea)
+"""

@@ -36,3 +36,40 @@ def describe_runs(spark: SparkSession, data_dir: str, runs=RESULT_RUNS) -> DataF
 def comparison_tail(spark: SparkSession, data_dir: str, n: int = 60, runs=RESULT_RUNS) -> DataFrame:
     """The last ``n`` titles of the run comparison, in ascending order."""
     return R.comparison_tail(compare_runs(spark, data_dir, runs), n)
+
+
+# Reference SQL (DuckDB, over the input tables as views of the same names).
+LOAD_RANK_RESULTS_SQL = r"""
+WITH parsed AS (
+  SELECT regexp_replace(regexp_replace(file_name, '^ranks_', ''), '\.txt$', '') AS run, line,
+         regexp_matches(line, '[ \t]') AS has_sep,
+         regexp_extract(line, '^([^ \t]*)[ \t]', 1) AS title,
+         TRY_CAST(regexp_extract(line, '^[^ \t]*[ \t](.*)$', 1) AS DOUBLE) AS rank
+  FROM rank_results)
+SELECT run, title, rank FROM parsed
+WHERE line <> '' AND has_sep AND title <> '' AND rank IS NOT NULL
+"""
+
+COMPARE_RUNS_SQL = f"""
+WITH s AS ({LOAD_RANK_RESULTS_SQL})
+SELECT title,
+  max(rank) FILTER (WHERE run = 'mr_r10') AS pr_mr_r10,
+  max(rank) FILTER (WHERE run = 'spark_r10') AS pr_spark_r10,
+  max(rank) FILTER (WHERE run = 'asof_2005') AS pr_asof_2005,
+  max(rank) FILTER (WHERE run = 'orig_r10') AS pr_orig_r10,
+  max(rank) FILTER (WHERE run = 'nb_r20') AS pr_nb_r20
+FROM s GROUP BY title
+"""
+
+COMPARISON_TAIL_SQL = f"""
+SELECT * FROM (SELECT * FROM ({COMPARE_RUNS_SQL}) ORDER BY title DESC LIMIT 60) ORDER BY title
+"""
+
+# Sample deviation and quantiles as pandas' describe() computes them.
+DESCRIBE_RUNS_SQL = f"""
+WITH s AS ({LOAD_RANK_RESULTS_SQL}), v AS (SELECT run, title, max(rank) AS rank FROM s GROUP BY run, title)
+SELECT run, count(rank) AS count, avg(rank) AS mean, stddev_samp(rank) AS std, min(rank) AS min,
+  quantile_cont(rank, 0.25) AS p25, quantile_cont(rank, 0.5) AS p50,
+  quantile_cont(rank, 0.75) AS p75, max(rank) AS max
+FROM v GROUP BY run
+"""

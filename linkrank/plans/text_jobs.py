@@ -24,3 +24,21 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens, ties by token; the empty token counts."""
     counts = word_count_records(dump_records(spark, data_dir))
     return top_k(counts, k, [F.desc("count"), F.asc("word")]).select("position", "word", "count")
+
+
+# Reference SQL (DuckDB, over the input tables as views of the same names).
+WORD_COUNT_SQL = r"""
+WITH lines AS (
+  SELECT unnest(list_concat(string_split(record, chr(10)), [''])) AS l FROM dump_records
+), tokens AS (
+  SELECT unnest(CASE WHEN l = '' THEN ['']
+                     WHEN rtrim(l, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(l, ' '), ' ') END) AS word
+  FROM lines)
+SELECT word, count(*) AS count FROM tokens GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INT) AS position, word, count
+FROM ({WORD_COUNT_SQL}) ORDER BY position LIMIT 100
+"""
