@@ -13,7 +13,8 @@ from linkrank.operators.stats import approx_quantiles, describe
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import (output_dir, parse_and_quarantine, parse_cutoff, parse_rounds,
                                    revisions, table_path)
-from linkrank.plans.graph_jobs import YEAR_CUTOFFS
+from linkrank.plans.dump_jobs import VALID_REVISIONS_SQL
+from linkrank.plans.graph_jobs import LATEST_SNAPSHOT_SQL, YEAR_CUTOFFS, snapshot_as_of_sql
 from linkrank.sources.dump import read_dump_table, valid_revisions
 from linkrank.sources.results import load_rank_results, load_rank_state
 from linkrank.sources.sinks import (new_version, state_lines, write_adjacency_json, write_pairs,
@@ -355,3 +356,59 @@ def check_run_against_file(spark: SparkSession, data_dir: str, run: str = "mr_r1
 def state_text(state: DataFrame) -> DataFrame:
     """State rows rendered as the tab-and-pipe lines they are saved as."""
     return state_lines(state)
+
+
+# Reference SQL (DuckDB, over the input tables as views of the same names).
+# Scores differ from Spark's only by floating-point summation order, so these
+# are compared within a tolerance.
+
+
+def ranking_sql(graph_sql: str, rounds: int, damping: float = 0.85, keep_articles: bool = True,
+                start: str = "articles", initial: float = 1.0) -> str:
+    """The recurrence as one CTE per round over a ``(title, links)`` graph.
+
+    ``start`` is ``articles`` (graph rows at ``initial``) or ``pages``
+    (articles and link targets at ``initial``)."""
+    d = float(damping)
+    if start == "articles":
+        seed = f"SELECT title, CAST({float(initial)!r} AS DOUBLE) AS rank FROM graph"
+    else:
+        seed = (f"SELECT title, CAST({float(initial)!r} AS DOUBLE) AS rank FROM "
+                "(SELECT title FROM graph UNION SELECT unnest(links) FROM graph)")
+    ctes = [f"graph AS MATERIALIZED ({graph_sql})", f"r0 AS ({seed})"]
+    for i in range(1, rounds + 1):
+        sums = (f"SELECT dst AS title, sum(share) AS s FROM ("
+                f"SELECT unnest(g.links) AS dst, r.rank / len(g.links) AS share "
+                f"FROM graph g JOIN r{i - 1} r ON g.title = r.title WHERE len(g.links) > 0) "
+                f"GROUP BY dst")
+        if keep_articles:
+            body = (f"SELECT coalesce(g.title, v.title) AS title, "
+                    f"{1.0 - d!r} + {d!r} * coalesce(v.s, 0.0) AS rank "
+                    f"FROM (SELECT title FROM graph) g FULL OUTER JOIN ({sums}) v ON g.title = v.title")
+        else:
+            body = f"SELECT title, {1.0 - d!r} + {d!r} * s AS rank FROM ({sums})"
+        ctes.append(f"r{i} AS MATERIALIZED ({body})")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT title, rank FROM r{rounds}"
+
+
+DEDUP_GRAPH_SQL = f"SELECT title, list_distinct(links) AS links FROM ({LATEST_SNAPSHOT_SQL})"
+VOTED_ONLY_GRAPH_SQL = f"SELECT title, links FROM ({LATEST_SNAPSHOT_SQL})"
+MULTIGRAPH_GRAPH_SQL = (
+    "SELECT title, list_filter(flatten(list_transform(links, lambda x: string_split(x, '|'))), "
+    f"lambda x: x <> '') AS links FROM ({LATEST_SNAPSHOT_SQL})")
+
+
+def as_of_graph_sql(cutoff: str) -> str:
+    """Cleaned point-in-time graph at ``YYYY-MM-DD HH:MM:SS`` UTC."""
+    return (f"SELECT title, list_distinct(list_filter(links, lambda x: x <> title)) AS links "
+            f"FROM ({snapshot_as_of_sql(cutoff)})")
+
+
+RANK_LATEST_DEDUP_SQL = ranking_sql(DEDUP_GRAPH_SQL, 10)
+RANK_VOTED_ONLY_SQL = ranking_sql(VOTED_ONLY_GRAPH_SQL, 10, keep_articles=False)
+RANK_MULTIGRAPH_SQL = ranking_sql(MULTIGRAPH_GRAPH_SQL, 20, start="pages")
+RANK_AS_OF_2007_SQL = ranking_sql(as_of_graph_sql("2007-01-01 00:00:00"), 10)
+MEAN_RANK_SQL = f"SELECT count(*) AS pages, avg(rank) AS mean_rank FROM ({RANK_MULTIGRAPH_SQL})"
+TOP_RANKED_AS_OF_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS INT) AS position, title, rank "
+    f"FROM ({ranking_sql(as_of_graph_sql('2006-01-01 00:00:00'), 10)}) ORDER BY position LIMIT 100")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.sources.dump import REVISIONS_SCHEMA
 
+
 GOLDEN_ROWS = [
     (1, "A", "2007-01-01", ["B"]),
     (5, "A", "2007-06-01", ["B", "B", "C", "A"]),
