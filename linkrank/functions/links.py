@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 def split_links(text: Column) -> Column:
     """Split link text at runs of spaces and tabs, dropping empty strings.
     Order, repeats, self-links and '|' inside a target are kept."""
-    return F.filter(F.split(text, r"[ \t]+"), lambda x: x != F.lit(""))
+    # Tabs become spaces so that the split is on one plain character, which
+    # avoids a regular expression over long link lists.
+    return F.filter(F.split(F.translate(text, "\t", " "), " ", -1), lambda x: x != F.lit(""))
 
 
 def first_occurrences(links: Column) -> Column:

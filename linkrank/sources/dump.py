@@ -49,60 +49,83 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def _fields(record: Column) -> dict[str, Column]:
-    body = F.regexp_replace(record, r"^\n+", "")
-    line0 = F.substring_index(body, "\n", 1)
-    line3 = F.substring_index(F.substring_index(body, "\n", 4), "\n", -1)
+def _checked(records: DataFrame) -> DataFrame:
+    """Record fields and checks, in stages so that each costly piece (the
+    record body, its first and fourth lines) is computed once per record.
+
+    Spark keeps these projections apart because the expressions they define
+    are used more than once above them.
+    """
+    record = F.col("record")
+    body = F.when(record.startswith("\n"), F.ltrim(record, F.lit("\n"))).otherwise(record)
+    s1 = records.select("*", body.alias("_body"))
+    b = F.col("_body")
     # At least four lines means at least three newlines.
-    has_four_lines = F.length(F.substring_index(body, "\n", 3)) < F.length(body)
-    tokens = F.split(line0, " ", -1)
+    s2 = s1.select(
+        "*",
+        F.substring_index(b, "\n", 1).alias("_line0"),
+        F.substring_index(b, "\n", 4).alias("_head"),
+        (F.instr(b, "\r") > 0).alias("_has_cr"),
+        (F.octet_length(F.substring_index(b, "\n", 3)) < F.octet_length(b)).alias("_four"))
+    s3 = s2.select("*", F.split(F.col("_line0"), " ", -1).alias("_tokens"),
+                   F.substring_index(F.col("_head"), "\n", -1).alias("_line3"))
+    tokens = F.col("_tokens")
     rev_text = F.get(tokens, 2)
-    time_text = F.get(tokens, 4)
-    rev_id = F.when(rev_text.rlike(r"^-?[0-9]+$"), rev_text.try_cast("bigint"))
-    return {
-        "body": body,
-        "line3": line3,
-        "has_four_lines": has_four_lines,
-        "n_tokens": F.size(tokens),
-        "title": F.get(tokens, 3),
-        "rev_id": rev_id,
-        "rev_ts": parse_instant(time_text),
-    }
+    s4 = s3.select(
+        "*",
+        F.size(tokens).alias("_n_tokens"),
+        F.get(tokens, 3).alias("_title"),
+        F.when(rev_text.rlike(r"^-?[0-9]+$"), rev_text.try_cast("bigint")).alias("_rev_id"),
+        parse_instant(F.get(tokens, 4)).alias("_rev_ts"))
+    line3 = F.col("_line3")
+    outcome = (F.when(F.col("_has_cr"), F.lit("crlf"))
+               .when(~F.col("_four"), F.lit("too_few_lines"))
+               .when((F.col("_n_tokens") < 5) | (F.col("_title") == F.lit("")), F.lit("bad_header"))
+               .when(F.col("_rev_id").isNull(), F.lit("bad_rev_id"))
+               .when(F.col("_rev_ts").isNull(), F.lit("bad_time"))
+               .when(~((line3 == F.lit("MAIN")) | line3.startswith("MAIN ")), F.lit("bad_main"))
+               .otherwise(F.lit("ok")))
+    return s4.select("*", outcome.alias("outcome"))
 
 
 def record_outcome(record: Column) -> Column:
-    """The first rule a record breaks, or ``ok``.
+    """The first rule a record breaks, or ``ok``, as one column expression.
 
     Leading newlines are removed first. Rules, in order: no carriage return
     (``crlf``); at least four lines (``too_few_lines``); line 0 has at least
     five space-separated tokens with a non-empty token 3 (``bad_header``);
     token 2 is a decimal 64-bit integer (``bad_rev_id``); token 4 is a real
     ISO 8601 instant with ``Z`` or an offset (``bad_time``); line 3 is ``MAIN``
-    or starts with ``MAIN `` (``bad_main``).
+    or starts with ``MAIN `` (``bad_main``). :func:`classify_records` applies
+    the same rules to a whole table more cheaply.
     """
-    f = _fields(record)
-    return (F.when(F.instr(f["body"], "\r") > 0, F.lit("crlf"))
-            .when(~f["has_four_lines"], F.lit("too_few_lines"))
-            .when((f["n_tokens"] < 5) | (f["title"] == F.lit("")), F.lit("bad_header"))
-            .when(f["rev_id"].isNull(), F.lit("bad_rev_id"))
-            .when(f["rev_ts"].isNull(), F.lit("bad_time"))
-            .when(~((f["line3"] == F.lit("MAIN")) | f["line3"].startswith("MAIN ")),
-                  F.lit("bad_main"))
+    body = F.ltrim(record, F.lit("\n"))
+    line0 = F.substring_index(body, "\n", 1)
+    line3 = F.substring_index(F.substring_index(body, "\n", 4), "\n", -1)
+    tokens = F.split(line0, " ", -1)
+    rev_text = F.get(tokens, 2)
+    return (F.when(F.instr(body, "\r") > 0, F.lit("crlf"))
+            .when(F.octet_length(F.substring_index(body, "\n", 3)) >= F.octet_length(body),
+                  F.lit("too_few_lines"))
+            .when((F.size(tokens) < 5) | (F.get(tokens, 3) == F.lit("")), F.lit("bad_header"))
+            .when(~rev_text.rlike(r"^-?[0-9]+$") | rev_text.try_cast("bigint").isNull(),
+                  F.lit("bad_rev_id"))
+            .when(parse_instant(F.get(tokens, 4)).isNull(), F.lit("bad_time"))
+            .when(~((line3 == F.lit("MAIN")) | line3.startswith("MAIN ")), F.lit("bad_main"))
             .otherwise(F.lit("ok")))
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Adds ``outcome`` and the typed revision columns (null unless ``ok``)."""
-    f = _fields(F.col("record"))
-    outcome = record_outcome(F.col("record"))
-    ok = outcome == F.lit("ok")
-    return records.select(
-        "dump_file", "record",
-        outcome.alias("outcome"),
-        F.when(ok, f["title"]).alias("title"),
-        F.when(ok, f["rev_id"]).alias("rev_id"),
-        F.when(ok, f["rev_ts"]).alias("rev_ts"),
-        F.when(ok, split_links(F.substring(f["line3"], 5, 1 << 30))).alias("links"),
+    """Adds ``outcome`` (see :func:`record_outcome`) and the typed revision
+    columns, which are null unless the outcome is ``ok``."""
+    c = _checked(records)
+    ok = F.col("outcome") == F.lit("ok")
+    return c.select(
+        "dump_file", "record", "outcome",
+        F.when(ok, F.col("_title")).alias("title"),
+        F.when(ok, F.col("_rev_id")).alias("rev_id"),
+        F.when(ok, F.col("_rev_ts")).alias("rev_ts"),
+        F.when(ok, split_links(F.substring(F.col("_line3"), 5, 1 << 30))).alias("links"),
     )
 
 
