@@ -133,16 +133,39 @@ def step(ranks: DataFrame, graph: DataFrame, damping: float = 0.85, keep_article
     return sums.select(*on, (base + d * F.col("votes")).alias("rank"))
 
 
+def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0.85) -> DataFrame:
+    """One round in 32-bit floats, as a job that stores scores as floats
+    computes it: each share is a float division, the base ``1 - d`` and the
+    update ``base + d * votes`` are float operations.
+
+    Each float operation is done exactly in double and rounded once to float,
+    which gives the correctly rounded float result. The votes of a page are
+    summed exactly in double and rounded once; a job adding floats one by one
+    in arrival order may differ from that in the last bit.
+    """
+    voters = graph.where(F.size("links") > 0)
+    joined = ranks.hint("shuffle_hash").join(voters, "title", "inner")
+    share = (F.col("rank").cast("double") / F.size("links")).cast("float")
+    votes = joined.select(share.alias("share"), F.explode("links").alias("title"))
+    sums = votes.groupBy("title").agg(F.sum(F.col("share").cast("double")).cast("float").alias("v"))
+    d = F.lit(damping).cast("float").cast("double")
+    base = (F.lit(1.0) - d).cast("float").cast("double")
+    update = (d * F.coalesce(F.col("v"), F.lit(0.0).cast("float")).cast("double")).cast("float")
+    joined_pages = graph.select("title").join(sums.hint("shuffle_hash"), "title", "full_outer")
+    return joined_pages.select("title", (base + update.cast("double")).cast("float").alias("rank"))
+
+
 def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.85,
             keep_articles: bool = True, keys: Sequence[str] = (),
             observe: Observer | None = None, stop: Stopper | None = None,
-            prepared: bool = False) -> DataFrame:
+            prepared: bool = False, single_precision: bool = False) -> DataFrame:
     """Run ``rounds`` rounds from ``start`` and return ``(keys..., title, rank)``.
 
     ``graph`` holds one row per voting page with its cleaned ``links``.
     ``observe(i, before, after)`` sees each round's checkpointed ranks;
     ``stop(i, before, after)`` can end the loop early. With zero rounds the
-    start ranks are returned as they are.
+    start ranks are returned as they are. ``single_precision`` runs the
+    ``keep_articles`` rule in 32-bit floats (:func:`single_precision_step`).
     """
     if rounds < 0:
         raise ValueError(f"rounds must be zero or more, got {rounds}")
@@ -150,8 +173,15 @@ def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.
         raise ValueError(f"damping must lie in [0, 1], got {damping}")
     g = graph if prepared else prepare_graph(graph, keys)
     ranks = align_ranks(start, keys)
+    if single_precision:
+        if keys or not keep_articles:
+            raise ValueError("single precision runs the unkeyed keep_articles rule only")
+        ranks = ranks.select("title", F.col("rank").cast("float").alias("rank"))
     for i in range(1, rounds + 1):
-        new = stable_checkpoint(step(ranks, g, damping, keep_articles, keys))
+        if single_precision:
+            new = stable_checkpoint(single_precision_step(ranks, g, damping))
+        else:
+            new = stable_checkpoint(step(ranks, g, damping, keep_articles, keys))
         if observe is not None:
             observe(i, ranks, new)
         done = stop is not None and stop(i, ranks, new)

@@ -36,6 +36,30 @@ def rank_latest_dedup(spark: SparkSession, data_dir: str, rounds=10,
     return ranks
 
 
+def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
+                           out_dir: str | None = None) -> DataFrame:
+    """The dedup rule in 32-bit floats, printed as a cluster job that keeps
+    scores as floats prints them: ``title score`` with the float's shortest
+    decimal form (``0.14999998``, ``1.0E-5``).
+
+    Returns ``title``, ``rank`` (the float score, widened exactly to double)
+    and ``line`` (the output line), and writes the lines as a new version of
+    ``out_dir/ranks``. Votes are summed exactly and rounded once, so the
+    result does not depend on the order votes arrive in.
+    """
+    n = parse_rounds(rounds)
+    out = output_dir(spark, out_dir, "rank_dedup_float_exact")
+    revs = parse_and_quarantine(spark, data_dir, out).revisions
+    g = pagerank.prepare_graph(variants.dedup_graph(latest_by_id(revs)))
+    ranks = pagerank.iterate(g, variants.articles_at(g), n, prepared=True, single_precision=True)
+    lines = ranks.select(
+        "title", F.col("rank").cast("double").alias("rank"),
+        F.concat_ws(" ", "title", F.col("rank").cast("float").cast("string")).alias("line"))
+    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(
+        new_version(f"{out}/ranks"))
+    return lines
+
+
 def rank_as_of(spark: SparkSession, data_dir: str, cutoff=None, rounds=10,
                out_dir: str | None = None) -> DataFrame:
     """Ranks of the graph as it stood at ``cutoff`` (default: now), written
