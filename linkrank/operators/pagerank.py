@@ -75,12 +75,21 @@ def stable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def prepare_graph(graph: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Hash-partition the adjacency table ``(keys..., title, links)`` by page
-    key, write it once to the checkpoint folder and keep it cached."""
-    spark = graph.sparkSession
-    n = default_parallelism(spark)
-    parted = graph.select(*keys, "title", "links").repartition(n, *keys, "title")
-    return stable_checkpoint(parted).persist(StorageLevel.MEMORY_AND_DISK)
+    """The page table the loop runs on: ``(keys..., title, links, article)``.
+
+    Every article of ``graph`` keeps its links; every link target without a
+    row of its own is added with no links and ``article`` false. One
+    aggregation keyed by page does both, and its output is already
+    hash-partitioned by the page key; it is written once to the checkpoint
+    folder with that partitioning and kept cached.
+    """
+    articles = graph.select(*keys, "title", F.struct(
+        F.lit(True).alias("article"), F.col("links")).alias("p"))
+    targets = graph.select(*keys, F.explode("links").alias("title"), F.struct(
+        F.lit(False).alias("article"), F.array().cast("array<string>").alias("links")).alias("p"))
+    pages = articles.unionByName(targets).groupBy(*keys, "title").agg(F.max("p").alias("p"))
+    table = pages.select(*keys, "title", "p.links", "p.article")
+    return stable_checkpoint(table).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def align_ranks(ranks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -118,9 +127,11 @@ def step(ranks: DataFrame, graph: DataFrame, damping: float = 0.85, keep_article
          keys: Sequence[str] = ()) -> DataFrame:
     """One round of the recurrence.
 
-    With ``keep_articles`` every graph row (an article) gets a score, ``1 - d``
-    when nothing votes for it, and every voted target gets one too. Without
-    it, exactly the pages that receive at least one vote keep a score.
+    With ``keep_articles`` every page of the prepared graph gets a score,
+    ``1 - d`` when nothing votes for it. (Pages that are only link targets are
+    voted for by every article linking to them, so this gives articles and
+    voted targets.) Without it, exactly the pages that receive at least one
+    vote keep a score.
     """
     on = [*keys, "title"]
     sums = vote_sums(ranks, graph, keys)
@@ -128,7 +139,8 @@ def step(ranks: DataFrame, graph: DataFrame, damping: float = 0.85, keep_article
     base = F.lit(1.0 - float(damping))
     if keep_articles:
         pages = graph.select(*on)
-        joined = pages.join(sums.hint("shuffle_hash"), on, "full_outer")
+        # A left join keeps the graph's partitioning for the next round.
+        joined = pages.join(sums.hint("shuffle_hash"), on, "left")
         return joined.select(*on, (base + d * F.coalesce("votes", F.lit(0.0))).alias("rank"))
     return sums.select(*on, (base + d * F.col("votes")).alias("rank"))
 
@@ -151,7 +163,7 @@ def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0
     d = F.lit(damping).cast("float").cast("double")
     base = (F.lit(1.0) - d).cast("float").cast("double")
     update = (d * F.coalesce(F.col("v"), F.lit(0.0).cast("float")).cast("double")).cast("float")
-    joined_pages = graph.select("title").join(sums.hint("shuffle_hash"), "title", "full_outer")
+    joined_pages = graph.select("title").join(sums.hint("shuffle_hash"), "title", "left")
     return joined_pages.select("title", (base + update.cast("double")).cast("float").alias("rank"))
 
 
@@ -161,7 +173,8 @@ def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.
             prepared: bool = False, single_precision: bool = False) -> DataFrame:
     """Run ``rounds`` rounds from ``start`` and return ``(keys..., title, rank)``.
 
-    ``graph`` holds one row per voting page with its cleaned ``links``.
+    ``graph`` holds one row per article with its cleaned ``links``, or is
+    the output of :func:`prepare_graph` when ``prepared`` is true.
     ``observe(i, before, after)`` sees each round's checkpointed ranks;
     ``stop(i, before, after)`` can end the loop early. With zero rounds the
     start ranks are returned as they are. ``single_precision`` runs the

@@ -45,14 +45,13 @@ def multigraph_graph(snapshot: DataFrame) -> DataFrame:
 
 
 def articles_at(graph: DataFrame, value: float = 1.0, keys: Sequence[str] = ()) -> DataFrame:
-    """Every graph row (an article) with the same start score."""
-    return graph.select(*keys, "title", F.lit(float(value)).alias("rank"))
+    """Every article of a prepared graph with the same start score."""
+    return graph.where(F.col("article")).select(*keys, "title", F.lit(float(value)).alias("rank"))
 
 
 def pages_of(graph: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Articles and link targets, each once."""
-    targets = graph.select(*keys, F.explode("links").alias("title"))
-    return graph.select(*keys, "title").unionByName(targets).distinct()
+    """Articles and link targets of a prepared graph, each once."""
+    return graph.select(*keys, "title")
 
 
 def rank_dedup(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:

@@ -257,7 +257,7 @@ def variant_summary(spark: SparkSession, data_dir: str, rounds=10) -> DataFrame:
 def rank_state_of(ranks: DataFrame, graph: DataFrame) -> DataFrame:
     """Scores beside each page's links and out-degree; pages without links
     in the graph get an empty list and degree 0."""
-    joined = ranks.join(graph, "title", "left")
+    joined = ranks.join(graph.select("title", "links"), "title", "left")
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
     return joined.select("title", "rank", F.size(links).cast("int").alias("out_degree"),
                          links.alias("links"))

@@ -160,19 +160,20 @@ def valid_revisions(records: DataFrame) -> DataFrame:
 def write_parsed(records: DataFrame, out_dir: str) -> ParsedDump:
     """Check every record once and write both results in one pass.
 
-    The classified rows are written to ``out_dir`` partitioned by ``outcome``;
-    valid rows keep only their typed columns and set-aside rows only their
-    text. Reading the ``outcome=ok`` partition gives the revisions table, the
-    other partitions the quarantine, so the dump is scanned once however
-    large it is.
+    One Parquet table holds every record's outcome; valid rows keep only
+    their typed columns and set-aside rows only their text. Reading it back
+    with a filter on ``outcome`` gives the revisions table or the quarantine,
+    and Parquet reads only the columns each needs, so the dump is scanned
+    once however large it is.
     """
     classified = classify_records(records)
     ok = F.col("outcome") == F.lit("ok")
     (classified.select(
+        "outcome",
         F.when(~ok, F.col("dump_file")).alias("dump_file"),
         F.when(~ok, F.col("record")).alias("record"),
-        "title", "rev_id", "rev_ts", "links", "outcome")
-        .write.mode("errorifexists").partitionBy("outcome").parquet(out_dir))
+        "title", "rev_id", "rev_ts", "links")
+        .write.mode("errorifexists").parquet(out_dir))
     spark = records.sparkSession
     stored = spark.read.parquet(out_dir)
     return ParsedDump(

@@ -175,7 +175,8 @@ def test_request_rules(spark):
 def test_rank_plan_has_no_python_and_one_shuffle_per_round(spark):
     revs = golden_revisions(spark)
     g = pagerank.prepare_graph(variants.dedup_graph(latest_by_id(revs)))
-    start = pagerank.align_ranks(variants.articles_at(g))
+    # Scores after one round: what every later round starts from.
+    start = pagerank.iterate(g, variants.articles_at(g), 1, prepared=True)
     saved = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
