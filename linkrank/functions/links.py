@@ -11,7 +11,7 @@ def split_links(text: Column) -> Column:
     Order, repeats, self-links and '|' inside a target are kept."""
     # Tabs become spaces so that the split is on one plain character, which
     # avoids a regular expression over long link lists.
-    return F.filter(F.split(F.translate(text, "\t", " "), " ", -1), lambda x: x != F.lit(""))
+    return F.array_remove(F.split(F.translate(text, "\t", " "), " ", -1), "")
 
 
 def first_occurrences(links: Column) -> Column:
@@ -21,14 +21,13 @@ def first_occurrences(links: Column) -> Column:
 
 def without_self_links(links: Column, title: Column) -> Column:
     """Drop targets equal to the page's own title (exact comparison)."""
-    return F.filter(links, lambda x: x != title)
+    return F.array_remove(links, title)
 
 
 def split_on_pipes(links: Column) -> Column:
     """Split every target further at '|', dropping empty parts; the order of
     targets and parts is kept, repeats stay."""
-    return F.filter(F.flatten(F.transform(links, lambda x: F.split(x, r"\|"))),
-                    lambda x: x != F.lit(""))
+    return F.array_remove(F.flatten(F.transform(links, lambda x: F.split(x, r"\|"))), "")
 
 
 def clean_for_as_of(links: Column, title: Column) -> Column:

@@ -21,8 +21,12 @@ def space_tokens(line: Column) -> Column:
             .otherwise(F.split(trimmed, " ", -1)))
 
 
+def record_lines(record: Column) -> Column:
+    """The lines of a dump record read as text: its lines split at ``\\n``,
+    then the blank line that ends the record (which adds one empty token)."""
+    return F.concat(F.split(record, "\n", -1), F.array(F.lit("")))
+
+
 def record_tokens(record: Column) -> Column:
-    """All tokens of a dump record read as text: its lines split at ``\\n``,
-    then the blank line that ends the record, which adds one empty token."""
-    lines = F.concat(F.split(record, "\n", -1), F.array(F.lit("")))
-    return F.flatten(F.transform(lines, space_tokens))
+    """All tokens of a dump record read as text, as one array."""
+    return F.flatten(F.transform(record_lines(record), space_tokens))
