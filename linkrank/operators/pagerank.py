@@ -170,7 +170,8 @@ def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0
 def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.85,
             keep_articles: bool = True, keys: Sequence[str] = (),
             observe: Observer | None = None, stop: Stopper | None = None,
-            prepared: bool = False, single_precision: bool = False) -> DataFrame:
+            prepared: bool = False, single_precision: bool = False,
+            checkpoint_every: int = 1) -> DataFrame:
     """Run ``rounds`` rounds from ``start`` and return ``(keys..., title, rank)``.
 
     ``graph`` holds one row per article with its cleaned ``links``, or is
@@ -190,11 +191,16 @@ def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.
         if keys or not keep_articles:
             raise ValueError("single precision runs the unkeyed keep_articles rule only")
         ranks = ranks.select("title", F.col("rank").cast("float").alias("rank"))
+    if checkpoint_every < 1:
+        raise ValueError("checkpoint_every must be 1 or more")
+    every = 1 if (observe is not None or stop is not None) else checkpoint_every
     for i in range(1, rounds + 1):
         if single_precision:
-            new = stable_checkpoint(single_precision_step(ranks, g, damping))
+            new = single_precision_step(ranks, g, damping)
         else:
-            new = stable_checkpoint(step(ranks, g, damping, keep_articles, keys))
+            new = step(ranks, g, damping, keep_articles, keys)
+        if i % every == 0 or i == rounds:
+            new = stable_checkpoint(new)
         if observe is not None:
             observe(i, ranks, new)
         done = stop is not None and stop(i, ranks, new)
