@@ -64,14 +64,19 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _upsert_sink(table: str, schema_part: str = "rows"):
+# Micro-batches between compactions of an upsert log.
+COMPACT_EVERY = 16
+
+
+def _upsert_sink(table: str, schema: str, keys: list[str]):
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if log.is_committed(spark, table, epoch):
-            return
-        attempt = log.new_attempt()
-        log.write_epoch(batch, table, schema_part, epoch, attempt)
-        log.commit(spark, table, epoch, attempt)
+        if not log.is_committed(spark, table, epoch):
+            attempt = log.new_attempt()
+            log.write_epoch(batch, table, "rows", epoch, attempt)
+            log.commit(spark, table, epoch, attempt)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            log.compact(spark, table, "rows", schema, keys, epoch)
     return sink
 
 
@@ -109,7 +114,7 @@ def run_latest_snapshot(records: DataFrame, paths: StreamPaths) -> None:
     records go to the quarantine folder. Runs until the available files are
     read."""
     q1 = _quarantine(records, paths)
-    q2 = _start(_winners(records), "snapshot", paths, _upsert_sink(paths.table))
+    q2 = _start(_winners(records), "snapshot", paths, _upsert_sink(paths.table, SNAPSHOT_SCHEMA, ["title"]))
     _run(q1)
     _run(q2)
 
@@ -123,7 +128,7 @@ def run_revision_counts(records: DataFrame, paths: StreamPaths) -> None:
     """Running count of valid records and latest time per title."""
     counts = _valid(records).groupBy("title").agg(
         F.count(F.lit(1)).alias("records"), F.max("rev_ts").alias("last_ts"))
-    _run(_start(counts, "counts", paths, _upsert_sink(paths.table)))
+    _run(_start(counts, "counts", paths, _upsert_sink(paths.table, COUNTS_SCHEMA, ["title"])))
 
 
 def read_revision_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -135,7 +140,7 @@ def run_word_count(records: DataFrame, paths: StreamPaths) -> None:
     """Running token counts of the dump text, tokenised as the batch job."""
     words = (records.select(F.explode(record_tokens(F.col("record"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    _run(_start(words, "words", paths, _upsert_sink(paths.table)))
+    _run(_start(words, "words", paths, _upsert_sink(paths.table, WORDS_SCHEMA, ["word"])))
 
 
 def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -152,8 +157,14 @@ def _in_degree_sink(table: str):
     """
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if log.is_committed(spark, table, epoch):
-            return
+        if not log.is_committed(spark, table, epoch):
+            write(batch, epoch)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            log.compact(spark, table, "rows", SNAPSHOT_SCHEMA, ["title"], epoch)
+            log.compact(spark, table, "deltas", DELTA_SCHEMA, ["title"], epoch, how="sum")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         attempt = log.new_attempt()
         updates = batch.select("title", "rev_id", "rev_ts", "links")
         log.write_epoch(updates, table, "rows", epoch, attempt)

@@ -8,6 +8,12 @@ attempts, and the current value of a key is its row from the greatest epoch.
 A micro-batch replayed after a restart finds its marker and writes nothing,
 so the table is exactly-once together with the stream's own checkpoint. An
 attempt that died before committing stays unreferenced; nothing is deleted.
+
+Compaction folds every committed epoch up to some epoch ``u`` into a base,
+``<table>/<part>-base/upto=<u>/attempt=<id>``, committed by the marker
+``<table>/_bases/<part>.<u>.<id>``. Readers start from the greatest base and
+add only the epochs after it, so reading cost follows the size of the table,
+not the length of its history.
 """
 
 from __future__ import annotations
@@ -73,14 +79,42 @@ def write_epoch(batch: DataFrame, table: str, part: str, epoch: int, attempt: st
     batch.write.mode("errorifexists").parquet(attempt_path(table, part, epoch, attempt))
 
 
+def _bases(spark: SparkSession, table: str, part: str) -> dict[int, str]:
+    fs, path = _fs(spark, f"{table.rstrip('/')}/_bases")
+    if not fs.exists(path):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(path):
+        pieces = status.getPath().getName().split(".")
+        if len(pieces) != 3 or pieces[0] != part or not pieces[1].isdigit():
+            continue
+        upto, attempt = int(pieces[1]), pieces[2]
+        if upto not in found or attempt < found[upto]:
+            found[upto] = attempt
+    return found
+
+
+def _base_path(table: str, part: str, upto: int, attempt: str) -> str:
+    return f"{table.rstrip('/')}/{part}-base/upto={upto}/attempt={attempt}"
+
+
 def read_part(spark: SparkSession, table: str, part: str, schema: str,
               before_epoch: int | None = None) -> DataFrame:
-    """Committed rows of one part with their ``_epoch``."""
+    """Committed rows of one part with their ``_epoch``: the greatest base
+    before ``before_epoch`` (its rows carry the base's epoch) and every
+    committed epoch after it."""
+    limit = before_epoch if before_epoch is not None else 1 << 62
+    bases = {u: a for u, a in _bases(spark, table, part).items() if u < limit}
+    frames = []
+    start = -1
+    if bases:
+        start = max(bases)
+        frames.append(spark.read.schema(schema).parquet(_base_path(table, part, start, bases[start]))
+                      .withColumn("_epoch", F.lit(start)))
     attempts = committed_attempts(spark, table)
-    paths = [(e, attempt_path(table, part, e, a)) for e, a in sorted(attempts.items())
-             if before_epoch is None or e < before_epoch]
-    frames = [spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e))
-              for e, p in paths]
+    frames += [spark.read.schema(schema).parquet(attempt_path(table, part, e, a))
+               .withColumn("_epoch", F.lit(e))
+               for e, a in sorted(attempts.items()) if start < e < limit]
     if not frames:
         return spark.createDataFrame([], f"{schema}, _epoch int")
     out = frames[0]
@@ -89,6 +123,30 @@ def read_part(spark: SparkSession, table: str, part: str, schema: str,
     return out
 
 
+def compact(spark: SparkSession, table: str, part: str, schema: str, keys: Sequence[str],
+            upto: int, how: str = "latest") -> None:
+    """Fold the committed epochs up to ``upto`` into a base.
+
+    ``how`` is ``latest`` (each key keeps its row from the greatest epoch) or
+    ``sum`` (numeric columns are added up per key, for change counts).
+    Running it again for the same ``upto`` does nothing.
+    """
+    if upto in _bases(spark, table, part):
+        return
+    rows = read_part(spark, table, part, schema, before_epoch=upto + 1)
+    if how == "latest":
+        folded = current(rows, keys)
+    elif how == "sum":
+        values = [c for c in rows.columns if c != "_epoch" and c not in keys]
+        folded = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    else:
+        raise ValueError(f"unknown compaction {how!r}")
+    attempt = new_attempt()
+    folded.write.mode("errorifexists").parquet(_base_path(table, part, upto, attempt))
+    fs, path = _fs(spark, f"{table.rstrip('/')}/_bases/{part}.{upto:020d}.{attempt}")
+    fs.create(path, False).close()
+
+
 def current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the greatest epoch."""
     values = [c for c in rows.columns if c != "_epoch" and c not in keys]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.plans import graph_jobs, text_jobs
@@ -36,7 +37,9 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_restart_neither_loses_nor_repeats(spark, data_root, scratch):
+@pytest.mark.parametrize("compact_every", [2, 1000])
+def test_restart_neither_loses_nor_repeats(spark, data_root, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(S, "COMPACT_EVERY", compact_every)
     data_dir = f"{data_root}/sf0.001"
     landing = f"{scratch}/landing"
     phases = _split_into_files(data_dir, landing, 6)
