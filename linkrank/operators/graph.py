@@ -100,3 +100,18 @@ def clean_edges_at(snapshots: DataFrame, keys: tuple[str, ...] = ("cutoff",)) ->
     return snapshots.select(
         *keys, F.col("title").alias("src"),
         F.explode(clean_for_as_of(F.col("links"), F.col("title"))).alias("dst"))
+
+
+def reciprocal_links(snapshot: DataFrame) -> DataFrame:
+    """Pairs of different articles that link to each other, once per pair
+    with ``page_a < page_b``.
+
+    Edges are reduced to distinct pairs first, then joined with their
+    reverses on both columns: an equi-join on the pair, so a hub page's
+    links spread over many keys and no group's pairs are enumerated."""
+    edges = (snapshot.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+             .where(F.col("src") != F.col("dst")).distinct())
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = edges.join(back, ["src", "dst"], "left_semi")
+    return both.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("page_a"), F.col("dst").alias("page_b"))

@@ -72,6 +72,19 @@ def tied_revision_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("revisions") >= 2))
 
 
+def revisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit activity over time: per calendar month (UTC) of revision time,
+    the valid revisions, the distinct titles edited and the distinct
+    revisions (repeated identical records count once)."""
+    revs = revisions(spark, data_dir).select(
+        F.substring(format_utc(F.col("rev_ts")), 1, 7).alias("month"),
+        "title", "rev_id", "rev_ts", "links")
+    return revs.groupBy("month").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("title", "rev_id", "rev_ts", "links").alias("distinct_revisions"))
+
+
 def export_revisions_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions with times as UTC ISO 8601 text, whatever the session zone."""
     return revisions(spark, data_dir).select(
@@ -184,3 +197,9 @@ SELECT i.title, i.rev_id AS by_id_rev_id, i.rev_ts AS by_id_ts,
        t.rev_id AS by_time_rev_id, t.rev_ts AS by_time_ts
 FROM by_id i JOIN by_time t USING (title) WHERE i.rev_id <> t.rev_id
 """
+
+REVISIONS_BY_MONTH_SQL = f"""
+SELECT strftime(rev_ts, '%Y-%m') AS month, count(*) AS revisions, count(DISTINCT title) AS titles,
+       count(DISTINCT (title, rev_id, rev_ts, links)) AS distinct_revisions
+FROM ({VALID_REVISIONS_SQL}) GROUP BY 1
+"""

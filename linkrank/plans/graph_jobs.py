@@ -259,6 +259,11 @@ def approx_most_linked(spark: SparkSession, data_dir: str, share: float = 0.0025
                     F.col("estimate").cast("bigint").alias("in_degree_estimate")))
 
 
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of articles of the current graph that link to each other."""
+    return G.reciprocal_links(current_snapshot(spark, data_dir))
+
+
 def snapshot_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest revision by time per title over all revisions (no cutoff)."""
     return latest_by_time(revisions(spark, data_dir))
@@ -403,3 +408,10 @@ SELECT src, dst, 'added' AS change FROM (SELECT * FROM ea EXCEPT SELECT * FROM e
 UNION ALL
 SELECT src, dst, 'removed' AS change FROM (SELECT * FROM eb EXCEPT SELECT * FROM ea)
 """
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH {_SNAP}, e AS (SELECT DISTINCT src, dst FROM (
+  SELECT title AS src, unnest(links) AS dst FROM snapshot) WHERE src <> dst)
+SELECT a.src AS page_a, a.dst AS page_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""

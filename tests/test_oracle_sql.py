@@ -23,6 +23,8 @@ EXACT = {
     "revisions_per_article": (dump_jobs.revisions_per_article, dump_jobs.REVISIONS_PER_ARTICLE_SQL),
     "tied_revision_times": (dump_jobs.tied_revision_times, dump_jobs.TIED_REVISION_TIMES_SQL),
     "export_revisions_utc": (dump_jobs.export_revisions_utc, dump_jobs.EXPORT_REVISIONS_UTC_SQL),
+    "revisions_by_month": (dump_jobs.revisions_by_month, dump_jobs.REVISIONS_BY_MONTH_SQL),
+    "reciprocal_links": (graph_jobs.reciprocal_links, graph_jobs.RECIPROCAL_LINKS_SQL),
     "snapshot_choice_conflicts": (dump_jobs.snapshot_choice_conflicts,
                                   dump_jobs.SNAPSHOT_CHOICE_CONFLICTS_SQL),
     "latest_snapshot": (graph_jobs.latest_snapshot, graph_jobs.LATEST_SNAPSHOT_SQL),
