@@ -225,25 +225,32 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str, cutoff=None, round
     return approx_quantiles(ranks, "rank", [0.01, 0.25, 0.5, 0.75, 0.99])
 
 
-def _all_variants(spark: SparkSession, data_dir: str, rounds: int) -> DataFrame:
-    revs = revisions(spark, data_dir)
-    g = pagerank.prepare_graph(variants.as_of_graph(latest_by_time(revs)))
-    runs = {
-        "dedup": variants.rank_dedup(revs, rounds),
-        "as_of": pagerank.iterate(g, variants.articles_at(g), rounds, prepared=True),
-        "voted_only": variants.rank_voted_only(revs, rounds),
-        "multigraph": variants.rank_multigraph(revs, rounds, 0.85, 1.0),
-    }
-    long = None
-    for name, ranks in runs.items():
-        tagged = ranks.select(F.lit(name).alias("variant"), "title", "rank")
-        long = tagged if long is None else long.unionByName(tagged)
-    return long
+def all_variants(revs: DataFrame, rounds: int) -> DataFrame:
+    """``(variant, title, rank)`` of the four rules on one revisions table
+    (``as_of`` without a cutoff).
+
+    The three rules that keep unvoted articles share damping and the update,
+    so they run as one loop keyed by rule name; ``voted_only`` runs on its
+    own."""
+    by_id = latest_by_id(revs)
+    keys = ("variant",)
+    graphs = (variants.dedup_graph(by_id).select(F.lit("dedup").alias("variant"), "title", "links")
+              .unionByName(variants.as_of_graph(latest_by_time(revs))
+                           .select(F.lit("as_of").alias("variant"), "title", "links"))
+              .unionByName(variants.multigraph_graph(by_id)
+                           .select(F.lit("multigraph").alias("variant"), "title", "links")))
+    g = pagerank.prepare_graph(graphs, keys)
+    start = g.where((F.col("variant") == F.lit("multigraph")) | F.col("article")).select(
+        "variant", "title", F.lit(1.0).alias("rank"))
+    kept = pagerank.iterate(g, start, rounds, 0.85, True, keys, prepared=True)
+    voted = variants.rank_voted_only(revs, rounds).select(
+        F.lit("voted_only").alias("variant"), "title", "rank")
+    return kept.select("variant", "title", "rank").unionByName(voted)
 
 
 def variant_comparison(spark: SparkSession, data_dir: str, rounds=10) -> DataFrame:
     """The four rules' scores side by side per page (as_of with no cutoff)."""
-    long = _all_variants(spark, data_dir, parse_rounds(rounds))
+    long = all_variants(revisions(spark, data_dir), parse_rounds(rounds))
     return compare_runs(long, list(VARIANT_COLUMNS), prefix="pr_", run_col="variant")
 
 

@@ -80,3 +80,11 @@ def test_revisions_after_cutoff_change_nothing(spark):
     a = _scores(variants.rank_as_of(revs, utc(2008), 10))
     b = _scores(variants.rank_as_of(revs.unionByName(late), utc(2008), 10))
     assert a == pytest.approx(b, abs=1e-12)
+
+
+def test_all_rules_in_one_comparison_equal_each_rule_alone(spark):
+    from linkrank.plans.ranking_jobs import all_variants
+    rows = all_variants(golden_revisions(spark), 10).collect()
+    for variant in ("dedup", "as_of", "voted_only", "multigraph"):
+        got = {r["title"]: r["rank"] for r in rows if r["variant"] == variant}
+        _assert_scores(got, EXPECTED[(variant, 10)])
