@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.functions.times import parse_instant_arg
 from linkrank.operators.snapshot import latest_by_id
 from linkrank.session import fresh_dir
-from linkrank.sources.dump import ParsedDump, read_dump_table, valid_revisions, write_parsed
+from linkrank.sources.dump import (ParsedDump, read_dump_table, read_parsed, valid_revisions,
+                                   write_parsed)
 from linkrank.sources.sinks import new_version
 
 
@@ -32,9 +33,16 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_by_id(revisions(spark, data_dir))
 
 
-def parse_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> ParsedDump:
+def parse_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str,
+                         parsed: str | None = None) -> ParsedDump:
     """Check the dump once, writing revisions and set-aside records under
-    ``out_dir/parsed``; later stages read the written revisions."""
+    ``out_dir/parsed``; later stages read the written revisions.
+
+    ``parsed`` names a table an earlier parse already wrote (the ``parsed``
+    version folder of ``parse_dump``); it is read instead of checking the
+    dump again, so many rankings can share one pass over the dump."""
+    if parsed is not None:
+        return read_parsed(spark, parsed)
     return write_parsed(dump_records(spark, data_dir), new_version(f"{out_dir}/parsed"))
 
 

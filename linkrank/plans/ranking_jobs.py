@@ -25,19 +25,19 @@ VARIANT_COLUMNS = {"dedup": "pr_dedup", "as_of": "pr_as_of", "voted_only": "pr_v
 
 
 def rank_latest_dedup(spark: SparkSession, data_dir: str, rounds=10,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """Ranks of the latest graph by id, one vote per distinct target,
     self-links voting; written as ``title score`` lines (a new version of
     ``out_dir/ranks``)."""
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_latest_dedup")
-    ranks = variants.rank_dedup(parse_and_quarantine(spark, data_dir, out).revisions, n)
+    ranks = variants.rank_dedup(parse_and_quarantine(spark, data_dir, out, parsed).revisions, n)
     write_ranks(ranks, f"{out}/ranks")
     return ranks
 
 
 def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """The dedup rule in 32-bit floats, printed as a cluster job that keeps
     scores as floats prints them: ``title score`` with the float's shortest
     decimal form (``0.14999998``, ``1.0E-5``).
@@ -49,7 +49,7 @@ def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
     """
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_dedup_float_exact")
-    revs = parse_and_quarantine(spark, data_dir, out).revisions
+    revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
     g = pagerank.prepare_graph(variants.dedup_graph(latest_by_id(revs)))
     ranks = pagerank.iterate(g, variants.articles_at(g), n, prepared=True, single_precision=True)
     lines = ranks.select(
@@ -61,36 +61,37 @@ def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
 
 
 def rank_as_of(spark: SparkSession, data_dir: str, cutoff=None, rounds=10,
-               out_dir: str | None = None) -> DataFrame:
+               out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """Ranks of the graph as it stood at ``cutoff`` (default: now), written
     as ``title score`` lines from the highest score down."""
     n = parse_rounds(rounds)
     at = parse_cutoff(cutoff, now_utc())
     out = output_dir(spark, out_dir, "rank_as_of")
-    ranks = variants.rank_as_of(parse_and_quarantine(spark, data_dir, out).revisions, at, n)
+    ranks = variants.rank_as_of(parse_and_quarantine(spark, data_dir, out, parsed).revisions, at, n)
     write_ranks(ranks, f"{out}/ranks", order="rank")
     return ranks
 
 
 def rank_voted_only(spark: SparkSession, data_dir: str, rounds=10,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """Ranks of raw latest link lists where a page keeps a score only while
     voted for; written as unordered ``(title,score)`` lines to a new folder."""
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_voted_only")
-    ranks = variants.rank_voted_only(parse_and_quarantine(spark, data_dir, out).revisions, n)
+    ranks = variants.rank_voted_only(parse_and_quarantine(spark, data_dir, out, parsed).revisions, n)
     write_pairs(ranks, "title", "rank", f"{out}/pairs")
     return ranks
 
 
 def rank_multigraph(spark: SparkSession, data_dir: str, rounds=20, damping: float = 0.85,
-                    initial: float = 1.0, out_dir: str | None = None) -> DataFrame:
+                    initial: float = 1.0, out_dir: str | None = None,
+                    parsed: str | None = None) -> DataFrame:
     """Ranks where repeated links weigh more and every page starts at
     ``initial``; exports the adjacency lists as JSON lines and the scores as
     ``title score`` lines, both ordered by title."""
     n = parse_rounds(rounds, 20)
     out = output_dir(spark, out_dir, "rank_multigraph")
-    revs = parse_and_quarantine(spark, data_dir, out).revisions
+    revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
     write_adjacency_json(variants.multigraph_graph(latest_by_id(revs)), f"{out}/adjacency")
     ranks = variants.rank_multigraph(revs, n, damping, initial)
     write_ranks(ranks, f"{out}/ranks", order="title")
@@ -271,12 +272,12 @@ def rank_state_of(ranks: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def checkpoint_rank_state(spark: SparkSession, data_dir: str, rounds=10,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """Rank the latest graph (the dedup rule) and save a state that
     :func:`resume_ranking` continues from, as tab-and-pipe lines."""
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "checkpoint_rank_state")
-    revs = parse_and_quarantine(spark, data_dir, out).revisions
+    revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
     g = pagerank.prepare_graph(variants.dedup_graph(latest_by_id(revs)))
     ranks = pagerank.iterate(g, variants.articles_at(g), n, prepared=True)
     state = rank_state_of(ranks, g)

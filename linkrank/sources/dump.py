@@ -174,8 +174,12 @@ def write_parsed(records: DataFrame, out_dir: str) -> ParsedDump:
         F.when(~ok, F.col("record")).alias("record"),
         "title", "rev_id", "rev_ts", "links")
         .write.mode("errorifexists").parquet(out_dir))
-    spark = records.sparkSession
-    stored = spark.read.parquet(out_dir)
+    return read_parsed(records.sparkSession, out_dir)
+
+
+def read_parsed(spark: SparkSession, path: str) -> ParsedDump:
+    """The revisions and quarantine of a table written by :func:`write_parsed`."""
+    stored = spark.read.parquet(path)
     return ParsedDump(
         stored.where(F.col("outcome") == F.lit("ok")).select("title", "rev_id", "rev_ts", "links"),
         stored.where(F.col("outcome") != F.lit("ok")).select("dump_file", "record", "outcome"),

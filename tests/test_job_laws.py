@@ -98,3 +98,16 @@ def test_incremental_merge_equals_full_snapshot_for_any_boundary(spark, small):
     snap = graph_jobs.latest_snapshot(spark, small)
     again = graph_jobs.merge_into_snapshot(snap, revisions(spark, small))
     assert sorted(tuple(r) for r in again.collect()) == full
+
+
+def test_ranking_from_an_earlier_parse_equals_parsing_again(spark, small, scratch):
+    from linkrank.plans import dump_jobs
+    from linkrank.sources.sinks import latest_version
+    dump_jobs.parse_dump(spark, small, out_dir=scratch)
+    parsed = latest_version(spark, f"{scratch}/parsed")
+    a = ranking_jobs.rank_as_of(spark, small, cutoff="2006-01-01T00:00:00Z", rounds=3,
+                                parsed=parsed)
+    b = ranking_jobs.rank_as_of(spark, small, cutoff="2006-01-01T00:00:00Z", rounds=3)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    written = latest_version(spark, f"{scratch}/parsed")
+    assert written == parsed
