@@ -15,7 +15,6 @@ from linkrank.plans.common import (output_dir, parse_and_quarantine, parse_cutof
                                    revisions, table_path)
 from linkrank.plans.dump_jobs import VALID_REVISIONS_SQL
 from linkrank.plans.graph_jobs import LATEST_SNAPSHOT_SQL, YEAR_CUTOFFS, snapshot_as_of_sql
-from linkrank.sources.dump import read_dump_table, valid_revisions
 from linkrank.sources.results import load_rank_results, load_rank_state
 from linkrank.sources.sinks import (new_version, state_lines, write_adjacency_json, write_pairs,
                                     write_rank_state, write_ranks)
@@ -348,14 +347,28 @@ def run_ranking_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     valid = requests.where(F.col("problem").isNull()).select(
         "request_id", "variant", "iterations", "cutoff", "damping", "initial", "output_dir"
     ).orderBy("request_id").collect()
-    revs = valid_revisions(read_dump_table(spark, table_path(data_dir, "dump_records")))
+    revs = parse_and_quarantine(spark, data_dir, out).revisions
     start = now_utc()
+    ranked: dict[int, DataFrame] = {}
+    # Point-in-time requests with the same round count share one loop keyed
+    # by cutoff; the other rules run one request at a time.
+    as_of: dict[int, list] = {}
+    for req in valid:
+        if req["variant"] == "as_of":
+            as_of.setdefault(int(req["iterations"]), []).append(req)
+    for n, reqs in as_of.items():
+        cuts = {req["request_id"]: parse_cutoff(req["cutoff"], start) for req in reqs}
+        many = variants.rank_as_of_many(revs, sorted(set(cuts.values())), n)
+        for rid, cut in cuts.items():
+            ranked[rid] = many.where(F.col("cutoff") == F.lit(cut)).select("title", "rank")
+    for req in valid:
+        if req["variant"] != "as_of":
+            ranked[req["request_id"]] = variants.rank_variant(
+                revs, req["variant"], int(req["iterations"]), damping=req["damping"],
+                initial=req["initial"])
     results = []
     for req in valid:
-        ranks = variants.rank_variant(
-            revs, req["variant"], int(req["iterations"]),
-            cutoff=parse_cutoff(req["cutoff"], start), damping=req["damping"],
-            initial=req["initial"])
+        ranks = ranked[req["request_id"]]
         write_ranks(ranks, f"{out}/{req['output_dir'].strip('/')}",
                     order="rank" if req["variant"] == "as_of" else None)
         results.append(ranks.select(F.lit(req["request_id"]).cast("bigint").alias("request_id"),

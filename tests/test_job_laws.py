@@ -111,3 +111,25 @@ def test_ranking_from_an_earlier_parse_equals_parsing_again(spark, small, scratc
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     written = latest_version(spark, f"{scratch}/parsed")
     assert written == parsed
+
+
+def test_requests_equal_running_each_rule_directly(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = ranking_jobs.run_ranking_requests(spark, folder).collect()
+    by_request: dict[int, dict[str, float]] = {}
+    for r in got:
+        by_request.setdefault(r["request_id"], {})[r["title"]] = r["rank"]
+    table = spark.read.parquet(f"{folder}/run_requests.parquet")
+    valid = ranking_jobs.request_problems(table).where("problem IS NULL").collect()
+    assert set(by_request) <= {r["request_id"] for r in valid}
+    revs = revisions(spark, folder)
+    from linkrank.plans.common import parse_cutoff, parse_rounds
+    from linkrank.functions.times import now_utc
+    for req in valid:
+        expected = {r["title"]: r["rank"] for r in variants.rank_variant(
+            revs, req["variant"], parse_rounds(req["iterations"]),
+            cutoff=parse_cutoff(req["cutoff"], now_utc()), damping=req["damping"],
+            initial=req["initial"]).collect()}
+        mine = by_request.get(req["request_id"], {})
+        assert mine.keys() == expected.keys(), req["request_id"]
+        assert all(mine[k] == pytest.approx(expected[k], abs=1e-12) for k in mine)
