@@ -69,13 +69,15 @@ def snapshots_at_cutoffs(revisions: DataFrame, cutoffs: Sequence[_dt.datetime])
     if not ordered:
         raise ValueError("at least one cutoff is needed")
     cut_lits = [F.lit(c) for c in ordered]
-    # Index of the first cutoff at or after the revision; null when after all.
-    bucket = F.lit(None).cast("int")
-    for i in reversed(range(len(ordered))):
-        bucket = F.when(F.col("rev_ts") <= cut_lits[i], F.lit(i)).otherwise(bucket)
-    staged = revisions.select("*", bucket.alias("_bucket")).where(F.col("_bucket").isNotNull())
-    per_bucket = staged.groupBy("_bucket", "title").agg(F.max(_by_time_order()).alias("w"))
     all_cuts = F.array(*cut_lits)
+    # Index of the first cutoff at or after the revision (len(cutoffs) when it
+    # is after all of them). The time is read once and nothing filters on the
+    # index: a filter would be pushed below the projection and repeat the
+    # time parsing of an unwritten revisions table for every comparison.
+    bucket = F.size(F.filter(all_cuts, lambda c: c < F.col("rev_ts")))
+    staged = revisions.select("title", "rev_id", "rev_ts", "links", bucket.alias("_bucket"))
+    per_bucket = staged.groupBy("_bucket", "title").agg(F.max(_by_time_order()).alias("w"))
+    # Winners of the interval after the last cutoff explode to no rows.
     copies = per_bucket.select(
         "title", "w",
         F.explode(F.slice(all_cuts, F.col("_bucket") + 1, len(ordered))).alias("cutoff"))

@@ -143,12 +143,20 @@ def parse_dump(records: DataFrame) -> ParsedDump:
     ``revisions``: ``title, rev_id, rev_ts, links`` for every valid record;
     a repeated record gives repeated rows. ``quarantine``: ``dump_file,
     record, outcome`` for every record that breaks a rule.
+
+    The split is a generator (``inline`` of a zero- or one-element array),
+    not a filter. Spark pushes filters below projections and copies the
+    projected expressions into them, which would run the record check twice,
+    and once more for every later filter on a derived column such as
+    ``rev_ts``. Filters are not pushed below a generator, so every record is
+    checked exactly once.
     """
     classified = classify_records(records)
-    revisions = (classified.where(F.col("outcome") == F.lit("ok"))
-                 .select("title", "rev_id", "rev_ts", "links"))
-    quarantine = (classified.where(F.col("outcome") != F.lit("ok"))
-                  .select("dump_file", "record", "outcome"))
+    ok = F.col("outcome") == F.lit("ok")
+    revisions = classified.select(F.inline(F.when(ok, F.array(F.struct(
+        "title", "rev_id", "rev_ts", "links")))))
+    quarantine = classified.select(F.inline(F.when(~ok, F.array(F.struct(
+        "dump_file", "record", "outcome")))))
     return ParsedDump(revisions, quarantine)
 
 
