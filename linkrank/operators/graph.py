@@ -67,8 +67,13 @@ def dead_end_articles(snapshot: DataFrame) -> DataFrame:
 
 
 def orphan_articles(snapshot: DataFrame, edges: DataFrame) -> DataFrame:
-    """Articles that are no edge's target (a self-link counts as an in-link)."""
-    targets = edges.select(F.col("dst").alias("title"))
+    """Articles that are no edge's target (a self-link counts as an in-link).
+
+    Targets are made distinct before the anti-join; the distinct is
+    aggregated partially in every map task, so a page linked from
+    everywhere sends one row per task rather than all its in-links to one
+    join task."""
+    targets = edges.select(F.col("dst").alias("title")).distinct()
     return (snapshot.join(targets, "title", "left_anti")
             .select("title", F.size("links").alias("out_degree")))
 

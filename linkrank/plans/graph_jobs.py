@@ -143,7 +143,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("pages").alias("m"), F.col("pages").alias("v")),
             F.struct(F.lit("link_only").alias("m"), F.col("link_only").alias("v")))).alias("s"))
         .select("s.m", "s.v"),
-        snap.join(edges.select(F.col("dst").alias("title")), "title", "left_anti")
+        G.orphan_articles(snap, edges)
         .agg(F.count(F.lit(1)).alias("v")).select(F.lit("unreferenced").alias("m"), "v"),
     ]
     links, title = F.col("links"), F.col("title")
