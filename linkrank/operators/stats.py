@@ -57,7 +57,8 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
     local_rank = Window.partitionBy("pid", "g").orderBy("v")
     numbered = chosen.select("pid", "g", "v",
                              (F.row_number().over(local_rank) - 1).cast("bigint").alias("local"))
-    picked = numbered.join(F.broadcast(located), ["pid", "g", "local"]).select("g", "q", "pos", "k", "v")
+    picked = (numbered.join(F.broadcast(located), ["pid", "g", "local"])
+              .select("g", "q", "pos", "k", "v"))
     lo = F.min_by("v", "k")
     hi = F.max_by("v", "k")
     frac = F.first("pos") - F.floor(F.first("pos"))

@@ -13,7 +13,6 @@ from linkrank.operators.stats import approx_quantiles, describe
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import (output_dir, parse_and_quarantine, parse_cutoff, parse_rounds,
                                    revisions, table_path)
-from linkrank.plans.dump_jobs import VALID_REVISIONS_SQL
 from linkrank.plans.graph_jobs import LATEST_SNAPSHOT_SQL, YEAR_CUTOFFS, snapshot_as_of_sql
 from linkrank.sources.results import load_rank_results, load_rank_state
 from linkrank.sources.sinks import (new_version, state_lines, write_adjacency_json, write_pairs,
@@ -77,7 +76,8 @@ def rank_voted_only(spark: SparkSession, data_dir: str, rounds=10,
     voted for; written as unordered ``(title,score)`` lines to a new folder."""
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_voted_only")
-    ranks = variants.rank_voted_only(parse_and_quarantine(spark, data_dir, out, parsed).revisions, n)
+    revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
+    ranks = variants.rank_voted_only(revs, n)
     write_pairs(ranks, "title", "rank", f"{out}/pairs")
     return ranks
 
@@ -327,12 +327,14 @@ def request_problems(requests: DataFrame) -> DataFrame:
               F.lit("cutoff not a real ISO 8601 instant"))
         .when(is_multi & damping.isNotNull() & ((damping < 0) | (damping > 1) | F.isnan(damping)),
               F.lit("damping outside [0, 1]"))
-        .when(is_multi & initial.isNotNull() & (F.isnan(initial) | (F.abs(initial) == F.lit(float("inf")))),
+        .when(is_multi & initial.isNotNull()
+              & (F.isnan(initial) | (F.abs(initial) == F.lit(float("inf")))),
               F.lit("initial not finite")))
     return requests.withColumn("problem", problem)
 
 
-def run_ranking_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_ranking_requests(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
     """Run every valid ranking request and reject the rest with a reason.
 
     The request table is a short list of job arguments, so its valid rows

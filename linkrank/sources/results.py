@@ -114,5 +114,6 @@ def load_rank_state(lines: DataFrame) -> LoadedState:
              .select("title", "s.rank", "s.out_degree", "s.links"))
     conflicted = (valid.join(per_title.where(F.col("n") > 1).select("title"), "title", "left_semi")
                   .select("line", F.lit("conflicting_lines").alias("problem")))
-    rejected = c.where(F.col("problem").isNotNull()).select("line", "problem").unionByName(conflicted)
+    rejected = (c.where(F.col("problem").isNotNull()).select("line", "problem")
+                .unionByName(conflicted))
     return LoadedState(state, rejected)

@@ -114,7 +114,8 @@ def run_latest_snapshot(records: DataFrame, paths: StreamPaths) -> None:
     records go to the quarantine folder. Runs until the available files are
     read."""
     q1 = _quarantine(records, paths)
-    q2 = _start(_winners(records), "snapshot", paths, _upsert_sink(paths.table, SNAPSHOT_SCHEMA, ["title"]))
+    sink = _upsert_sink(paths.table, SNAPSHOT_SCHEMA, ["title"])
+    q2 = _start(_winners(records), "snapshot", paths, sink)
     _run(q1)
     _run(q2)
 

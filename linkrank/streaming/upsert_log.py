@@ -109,8 +109,8 @@ def read_part(spark: SparkSession, table: str, part: str, schema: str,
     start = -1
     if bases:
         start = max(bases)
-        frames.append(spark.read.schema(schema).parquet(_base_path(table, part, start, bases[start]))
-                      .withColumn("_epoch", F.lit(start)))
+        base = _base_path(table, part, start, bases[start])
+        frames.append(spark.read.schema(schema).parquet(base).withColumn("_epoch", F.lit(start)))
     attempts = committed_attempts(spark, table)
     frames += [spark.read.schema(schema).parquet(attempt_path(table, part, e, a))
                .withColumn("_epoch", F.lit(e))
