@@ -207,6 +207,8 @@ def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.
         ranks = new
         if done:
             break
+    if not prepared:
+        g.unpersist()
     return ranks
 
 

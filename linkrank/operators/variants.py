@@ -54,17 +54,23 @@ def pages_of(graph: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return graph.select(*keys, "title")
 
 
+def _done(graph: DataFrame, ranks: DataFrame) -> DataFrame:
+    # Scores are checkpointed, so the cached graph is no longer needed.
+    graph.unpersist()
+    return ranks
+
+
 def rank_dedup(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Latest revision by id, one vote per distinct target, self-links vote."""
     g = pagerank.prepare_graph(dedup_graph(latest_by_id(revisions)))
-    return pagerank.iterate(g, articles_at(g), rounds, damping, True, prepared=True)
+    return _done(g, pagerank.iterate(g, articles_at(g), rounds, damping, True, prepared=True))
 
 
 def rank_as_of(revisions: DataFrame, cutoff: _dt.datetime, rounds: int = 10,
                damping: float = 0.85) -> DataFrame:
     """Graph as it stood at ``cutoff``; self-links dropped, targets once."""
     g = pagerank.prepare_graph(as_of_graph(snapshot_as_of(revisions, cutoff)))
-    return pagerank.iterate(g, articles_at(g), rounds, damping, True, prepared=True)
+    return _done(g, pagerank.iterate(g, articles_at(g), rounds, damping, True, prepared=True))
 
 
 def rank_as_of_many(revisions: DataFrame, cutoffs: Sequence[_dt.datetime], rounds: int = 10,
@@ -73,14 +79,14 @@ def rank_as_of_many(revisions: DataFrame, cutoffs: Sequence[_dt.datetime], round
     ``cutoff``: each round is one job for all cutoffs together."""
     keys = ("cutoff",)
     g = pagerank.prepare_graph(as_of_graph(snapshots_at_cutoffs(revisions, cutoffs), keys), keys)
-    return pagerank.iterate(g, articles_at(g, 1.0, keys), rounds, damping, True, keys,
-                            prepared=True)
+    return _done(g, pagerank.iterate(g, articles_at(g, 1.0, keys), rounds, damping, True, keys,
+                                     prepared=True))
 
 
 def rank_voted_only(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Raw latest links; a page keeps a score only while it receives votes."""
     g = pagerank.prepare_graph(latest_by_id(revisions).select("title", "links"))
-    return pagerank.iterate(g, articles_at(g), rounds, damping, False, prepared=True)
+    return _done(g, pagerank.iterate(g, articles_at(g), rounds, damping, False, prepared=True))
 
 
 def rank_multigraph(revisions: DataFrame, rounds: int = 20, damping: float = 0.85,
@@ -88,7 +94,7 @@ def rank_multigraph(revisions: DataFrame, rounds: int = 20, damping: float = 0.8
     """Repeated links weigh more; every page starts at ``initial``."""
     g = pagerank.prepare_graph(multigraph_graph(latest_by_id(revisions)))
     start = pages_of(g).select("title", F.lit(float(initial)).alias("rank"))
-    return pagerank.iterate(g, start, rounds, damping, True, prepared=True)
+    return _done(g, pagerank.iterate(g, start, rounds, damping, True, prepared=True))
 
 
 def rank_variant(revisions: DataFrame, variant: str, rounds: int, *,
