@@ -13,16 +13,24 @@ aggregates, and the log skips micro-batches it already committed.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkrank.functions.tokens import record_tokens
 from linkrank.sources.dump import DUMP_SCHEMA, classify_records
 from linkrank.streaming import upsert_log as log
 
+# Ship this module's code with the tasks that run it, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SNAPSHOT_SCHEMA = "title string, rev_id bigint, rev_ts timestamp, links array<string>"
 COUNTS_SCHEMA = "title string, records bigint, last_ts timestamp"
 WORDS_SCHEMA = "word string, count bigint"
@@ -149,48 +157,62 @@ def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return log.current(rows, ["word"]).select("word", "count")
 
 
-def _in_degree_sink(table: str):
-    """Writes the epoch's new winners and the in-link changes they cause.
-
-    For every title whose winner changed, the links of its previous winner
-    (from committed epochs) count -1 and the new links +1, summed per target.
-    Both parts of the epoch are committed by one marker.
-    """
-    def sink(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if not log.is_committed(spark, table, epoch):
-            write(batch, epoch)
-        if (epoch + 1) % COMPACT_EVERY == 0:
-            log.compact(spark, table, "rows", SNAPSHOT_SCHEMA, ["title"], epoch)
-            log.compact(spark, table, "deltas", DELTA_SCHEMA, ["title"], epoch, how="sum")
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        attempt = log.new_attempt()
-        updates = batch.select("title", "rev_id", "rev_ts", "links")
-        log.write_epoch(updates, table, "rows", epoch, attempt)
-        stored = log.read_part(spark, table, "rows", SNAPSHOT_SCHEMA, before_epoch=epoch)
-        before = (log.current(stored.join(updates.select("title"), "title", "left_semi"), ["title"])
-                  .select("title", F.col("links").alias("old_links")))
-        fresh = spark.read.parquet(log.attempt_path(table, "rows", epoch, attempt))
-        changed = (fresh.join(before, "title", "left")
-                   .where(F.col("old_links").isNull() | (F.col("old_links") != F.col("links"))))
-        plus = changed.select(F.explode("links").alias("title"), F.lit(1).alias("d"))
-        minus = changed.select(F.explode("old_links").alias("title"), F.lit(-1).alias("d"))
-        deltas = (plus.unionByName(minus).groupBy("title")
-                  .agg(F.sum("d").cast("bigint").alias("delta")).where(F.col("delta") != 0))
-        log.write_epoch(deltas, table, "deltas", epoch, attempt)
-        log.commit(spark, table, epoch, attempt)
-    return sink
+WINNER_STATE_SCHEMA = "rev_id long, links array<string>"
+
+
+def _better(a: tuple, b: tuple | None) -> bool:
+    # Greater rev_id, then greater links list (element-wise, longer wins on
+    # a common prefix); Python list order is exactly that.
+    return b is None or (a[0], a[1]) > (b[0], b[1])
+
+
+def _track_in_links(key, frames, state):
+    """Per title: keep the winning revision's id and links as state, and emit
+    the in-link changes when a new winner replaces it (+1 for each of its
+    links, -1 for each link of the one it replaces). Rows arrive in pandas
+    batches, so a heavily edited title is never held whole."""
+    old = None
+    if state.exists:
+        rev_id, links = state.get
+        old = (int(rev_id), list(links))
+    best = old
+    for pdf in frames:
+        top = pdf[pdf["rev_id"] == pdf["rev_id"].max()]
+        for rev_id, links in zip(top["rev_id"], top["links"]):
+            cand = (int(rev_id), list(links))
+            if _better(cand, best):
+                best = cand
+    if best is None or best == old:
+        return
+    state.update((best[0], best[1]))
+    if old is not None and old[1] == best[1]:
+        return
+    plus = pd.Series(best[1], dtype=object).value_counts()
+    minus = pd.Series(old[1] if old else [], dtype=object).value_counts()
+    change = plus.sub(minus, fill_value=0)
+    change = change[change != 0]
+    if len(change):
+        yield pd.DataFrame({"title": change.index.astype(object),
+                            "delta": change.values.astype("int64")})
 
 
 def run_in_degrees(records: DataFrame, paths: StreamPaths) -> None:
     """In-link counts of the current graph, kept up to date as winners are
-    replaced."""
-    _run(_start(_winners(records), "in_degrees", paths, _in_degree_sink(paths.table)))
+    replaced: a stateful operator keyed by title emits in-link changes,
+    appended exactly once to a Parquet folder by the file sink."""
+    changes = _valid(records).select("title", "rev_id", "links").groupBy("title") \
+        .applyInPandasWithState(_track_in_links, DELTA_SCHEMA, WINNER_STATE_SCHEMA,
+                                "append", GroupStateTimeout.NoTimeout)
+    query = (changes.writeStream.format("parquet").outputMode("append")
+             .option("path", f"{paths.table}/in_link_changes")
+             .option("checkpointLocation", f"{paths.checkpoint}/in_degrees")
+             .trigger(availableNow=True).start())
+    _run(query)
 
 
 def read_in_degrees(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    deltas = log.read_part(spark, paths.table, "deltas", DELTA_SCHEMA)
+    """Current in-degrees: the in-link changes summed per page (partial sums
+    per task, so a hub page costs one row per task)."""
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{paths.table}/in_link_changes")
     return (deltas.groupBy("title").agg(F.sum("delta").cast("bigint").alias("in_degree"))
             .where(F.col("in_degree") > 0))
