@@ -42,26 +42,32 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of articles (titles with a valid revision) in the current graph."""
     return G.article_count(current_snapshot(spark, data_dir))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's number of links as written, repeats and self-links counted."""
     return G.out_degrees(current_snapshot(spark, data_dir))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each linked page's number of incoming links, repeats and self-links counted."""
     return G.in_degrees(G.link_edges(current_snapshot(spark, data_dir)))
 
 
 def backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked page, the sorted sources of all links to it, one per link."""
     return G.backlinks(G.link_edges(current_snapshot(spark, data_dir)))
 
 
 def all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article and every link target once, flagged by whether it has a revision."""
     return G.all_pages(current_snapshot(spark, data_dir))
 
 
 def link_only_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link targets without a revision, with their in-links and distinct linking articles."""
     snap = current_snapshot(spark, data_dir)
     return G.link_only_pages(snap, G.link_edges(snap))
 
@@ -85,20 +91,24 @@ def most_linked_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 
 
 def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages have each in-degree; pages nobody links to count at 0."""
     snap = current_snapshot(spark, data_dir)
     return G.in_degree_distribution(G.all_pages(snap), G.in_degrees(G.link_edges(snap)))
 
 
 def dead_end_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles whose current revision links nowhere, with its id and time."""
     return G.dead_end_articles(current_snapshot(spark, data_dir))
 
 
 def orphan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles no page links to (a self-link counts), with their out-degree."""
     snap = current_snapshot(spark, data_dir)
     return G.orphan_articles(snap, G.link_edges(snap))
 
 
 def link_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article, its link count raw, distinct, without self-links, and its self and pipe links."""
     return G.link_cleaning_report(current_snapshot(spark, data_dir))
 
 
