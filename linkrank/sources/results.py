@@ -62,6 +62,13 @@ def load_rank_results(lines: DataFrame) -> LoadedResults:
 STATE_SCHEMA = "title string, rank double, out_degree int, links array<string>"
 
 
+def read_state_files(spark: SparkSession, path: str) -> DataFrame:
+    """Saved state text files (one folder or a glob) as ``(state_file, line)``
+    rows, ready for :func:`load_rank_state`."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("state_file"), F.col("value").alias("line"))
+
+
 @dataclass
 class LoadedState:
     state: DataFrame

@@ -73,3 +73,20 @@ def test_adjacency_json_is_ordered_by_title(spark, folder, scratch):
     titles = [o["title"] for o in objs]
     assert titles == sorted(titles, key=lambda t: t.encode("utf-8"))
     assert {o["title"]: o["links"] for o in objs} == {r["title"]: r["links"] for r in rows}
+
+
+def test_text_readers_for_results_and_state(spark, scratch):
+    from linkrank.sources.results import (load_rank_results, read_result_files,
+                                          read_state_files)
+    # Made-up result and state files.
+    with open(f"{scratch}/ranks_demo_r3.txt", "w", encoding="utf-8") as fh:
+        fh.write("NaN 1.5\nB\t2.0\n\nbroken\n")
+    os.makedirs(f"{scratch}/state", exist_ok=True)
+    with open(f"{scratch}/state/part-00000", "w", encoding="utf-8") as fh:
+        fh.write("A\t1.0|2|B C\nC\t0.5|0|\n")
+    loaded = load_rank_results(read_result_files(spark, f"{scratch}/ranks_*.txt"))
+    assert sorted(tuple(r) for r in loaded.scores.collect()) == [
+        ("demo_r3", "B", 2.0), ("demo_r3", "NaN", 1.5)]
+    assert loaded.rejected.count() == 2
+    state = load_rank_state(read_state_files(spark, f"{scratch}/state")).state
+    assert sorted(r["title"] for r in state.collect()) == ["A", "C"]
