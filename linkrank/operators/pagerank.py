@@ -74,21 +74,30 @@ def stable_checkpoint(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
 
-def prepare_graph(graph: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def prepare_graph(graph: DataFrame, keys: Sequence[str] = (),
+                  link_only_pages: bool = True) -> DataFrame:
     """The page table the loop runs on: ``(keys..., title, links, article)``.
 
-    Every article of ``graph`` keeps its links; every link target without a
-    row of its own is added with no links and ``article`` false. One
-    aggregation keyed by page does both, and its output is already
-    hash-partitioned by the page key; it is written once to the checkpoint
+    Every article of ``graph`` keeps its links. With ``link_only_pages``
+    every link target without a row of its own is added with no links and
+    ``article`` false, so that a left join from this table reaches every
+    page. The page list is a hash aggregation over titles only; the links
+    are attached by one left join, whose output keeps the page list's hash
+    partitioning by page key. The table is written once to the checkpoint
     folder with that partitioning and kept cached.
     """
-    articles = graph.select(*keys, "title", F.struct(
-        F.lit(True).alias("article"), F.col("links")).alias("p"))
-    targets = graph.select(*keys, F.explode("links").alias("title"), F.struct(
-        F.lit(False).alias("article"), F.array().cast("array<string>").alias("links")).alias("p"))
-    pages = articles.unionByName(targets).groupBy(*keys, "title").agg(F.max("p").alias("p"))
-    table = pages.select(*keys, "title", "p.links", "p.article")
+    on = [*keys, "title"]
+    articles = graph.select(*on, "links")
+    if link_only_pages:
+        names = (articles.select(*on, F.lit(True).alias("article"))
+                 .unionByName(articles.select(*keys, F.explode("links").alias("title"),
+                                              F.lit(False).alias("article"))))
+        pages = names.groupBy(*on).agg(F.max("article").alias("article"))
+        table = pages.join(articles, on, "left").select(
+            *on, F.coalesce("links", F.array().cast("array<string>")).alias("links"), "article")
+    else:
+        n = default_parallelism(graph.sparkSession)
+        table = articles.select(*on, "links", F.lit(True).alias("article")).repartition(n, *on)
     return stable_checkpoint(table).persist(StorageLevel.MEMORY_AND_DISK)
 
 

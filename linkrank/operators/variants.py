@@ -85,7 +85,9 @@ def rank_as_of_many(revisions: DataFrame, cutoffs: Sequence[_dt.datetime], round
 
 def rank_voted_only(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Raw latest links; a page keeps a score only while it receives votes."""
-    g = pagerank.prepare_graph(latest_by_id(revisions).select("title", "links"))
+    # Pages nobody votes for lose their score, so link-only rows are not needed.
+    g = pagerank.prepare_graph(latest_by_id(revisions).select("title", "links"),
+                               link_only_pages=False)
     return _done(g, pagerank.iterate(g, articles_at(g), rounds, damping, False, prepared=True))
 
 
