@@ -100,3 +100,8 @@ def test_text_dump_reader_keeps_every_record_at_tiny_split_sizes(spark, scratch)
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
             spark.conf.unset("spark.sql.files.openCostInBytes")
         assert got == sorted(recs), split
+
+
+def test_main_followed_by_a_tab_is_not_a_main_line(spark):
+    base = dump_text(1, "A", "2006-01-01T00:00:00Z", [])
+    assert _outcomes(spark, [base.replace("\nMAIN\n", "\nMAIN\tB\n")]) == ["bad_main"]
