@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.text import word_count_records
+from linkrank.operators.text import word_count_lines, word_count_records
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import dump_records, output_dir
+from linkrank.sources.dump import read_lines
 from linkrank.sources.sinks import write_pairs
 
 
@@ -20,6 +21,15 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return counts
 
 
+def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Counts of space-separated tokens over plain text files (a file, a
+    folder or a glob), one line at a time, written as ``(word,count)`` lines
+    to ``out_dir``, which must not exist yet."""
+    counts = word_count_lines(read_lines(spark, path))
+    write_pairs(counts, "word", "count", out_dir)
+    return counts
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens, ties by token; the empty token counts."""
     counts = word_count_records(dump_records(spark, data_dir))

@@ -90,3 +90,22 @@ def test_text_readers_for_results_and_state(spark, scratch):
     assert loaded.rejected.count() == 2
     state = load_rank_state(read_state_files(spark, f"{scratch}/state")).state
     assert sorted(r["title"] for r in state.collect()) == ["A", "C"]
+
+
+def test_word_count_of_text_files_matches_java_style_split(spark, scratch):
+    from collections import Counter
+
+    from linkrank.plans.text_jobs import word_count_files
+    # Made-up text with leading, doubled and trailing spaces, tabs and blank lines.
+    lines = ["a  b ", "", "   ", "A a\tb", " x"]
+    with open(f"{scratch}/made-up.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r["word"]: r["count"] for r in
+           word_count_files(spark, f"{scratch}/made-up.txt", f"{scratch}/pairs").collect()}
+    want = Counter()
+    for line in lines:
+        if line == "":
+            want[""] += 1
+        elif line.strip(" "):
+            want.update(line.rstrip(" ").split(" "))
+    assert got == dict(want)
