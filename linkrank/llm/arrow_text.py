@@ -68,3 +68,19 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         coded_words = coded.dictionary.filter(pa.array(full))
         return index, starts, coded_words
     return index, starts, coded.dictionary
+
+
+STEP = np.uint64(0x9E3779B97F4A7C13)
+OF_BYTE = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
+
+
+def hash_strings(texts: pa.Array) -> np.ndarray:
+    """A 64-bit number for each text, the same in every task."""
+    data, offsets = bytes_of(texts)
+    length = np.diff(offsets)
+    powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, STEP))
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], length)
+    total = np.r_[np.uint64(0), np.cumsum(OF_BYTE[data] * powers[place])]
+    mixed = total[offsets[1:]] - total[offsets[:-1]]
+    mixed = (mixed ^ mixed >> np.uint64(31)) * STEP
+    return mixed ^ mixed >> np.uint64(29)

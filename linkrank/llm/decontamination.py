@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrow_text import bytes_of, chunks, words_of
+from linkrank.llm.arrow_text import chunks, hash_strings, words_of
 
 #: Positions of a window that count (1) or don't (0).
 SEEDS = ("1101100011", "1010011101", "1110010101", "1011101001")
@@ -29,24 +29,13 @@ MIN_EQUAL = 0.8
 BLOCK_BYTES = 8 << 20
 
 
-def _odd_numbers(count: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 2**63, count, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
-
-
-OF_BYTE, STEP, OF_PLACE = _odd_numbers(256, 1), np.uint64(0x9E3779B97F4A7C13), _odd_numbers(len(SEEDS[0]), 2)
+OF_PLACE = np.random.default_rng(2).integers(0, 2**63, len(SEEDS[0]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit number for each word, the same in every task. Case and
     punctuation at either end don't matter."""
-    plain = pc.utf8_trim(pc.utf8_lower(words), ".,;:!?\"'()[]*#$%&|")
-    data, offsets = bytes_of(plain)
-    length = np.diff(offsets)
-    powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, STEP))
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], length)
-    total = np.r_[np.uint64(0), np.cumsum(OF_BYTE[data] * powers[place])]
-    mixed = (total[offsets[1:]] - total[offsets[:-1]]) * STEP
-    return mixed ^ mixed >> np.uint64(29)
+    return hash_strings(pc.utf8_trim(pc.utf8_lower(words), ".,;:!?\"'()[]*#$%&|"))
 
 
 def seed_keys(words: np.ndarray, seed: int) -> np.ndarray:
