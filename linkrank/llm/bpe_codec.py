@@ -109,9 +109,9 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: number of tokens, and SHA-256 of its ids and of what they
-    decode to. Both steps run in one pass, so neither ids nor decoded texts,
-    which are larger than the texts, travel between tasks."""
+    """Per document: its ids, their number, and SHA-256 of the ids and of what they
+    decode to. Both steps run in one pass, so the decoded texts, which are
+    larger than the texts, stay in their task."""
     vocabulary = Vocabulary.from_file(tokenizer_file)
     lexicon = compile_lexicon(vocabulary)
 
@@ -121,17 +121,19 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in chunks(batches, "text"):
             index, starts, words = words_of(batch.column("text"))
             coded = np.array([*encoder.encode_words(words), b""], object)[:-1]
-            counts, of_ids, of_text = [], [], []
+            encoded, counts, of_ids, of_text = [], [], [], []
             for a, b in zip(starts, starts[1:]):
                 ids = b"".join(coded[index[a:b]].tolist())
+                encoded.append(ids)
                 counts.append(len(ids) // 4)
                 of_ids.append(hashlib.sha256(ids).hexdigest())
                 of_text.append(hashlib.sha256(decode_ids(names, ids).encode()).hexdigest())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(encoded, pa.binary()),
+                                   "n_tokens": pa.array(counts, pa.int64()),
                                    "ids_sha256": of_ids, "decoded_sha256": of_text})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, n_tokens long, "
              "ids_sha256 string, decoded_sha256 string")
 
 
@@ -140,4 +142,4 @@ def document_encodings(spark: SparkSession, data_dir: str,
     """Encode and decode every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return encoding_digests(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                            os.path.join(folder, "word_bpe_49k.json"))
+                            os.path.join(folder, "word_bpe_49k.json")).drop("ids")

@@ -139,6 +139,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return result.withColumnRenamed("id", id_col)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that share no passage with the benchmark."""
+    found = contaminated(docs, benchmark).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return contaminated(spark.read.parquet(f"{data_dir}/documents.parquet"),

@@ -186,7 +186,7 @@ def _compare(table: pa.Table):
 def repeated_ranges(source: DataFrame, buckets: int) -> DataFrame:
     """``id`` and ``ranges`` (begin and end in bytes, perhaps overlapping) of the
     documents that lose something. ``source`` has ``id`` (long) and ``text``."""
-    shared = source.join(_shared_anchors(source, buckets), "id", "left").select("id", "text", "keys")
+    shared = source.join(_shared_anchors(source, buckets), "id", "left")
     pieces = shared.mapInArrow(lambda batches: _shared_fragments(batches, buckets), FRAGMENT)
     return (pieces.repartition("key").sortWithinPartitions("key")
             .mapInArrow(_ranges, "id long, begin long, end long")
@@ -210,8 +210,9 @@ def _kept(text: bytes, ranges: list) -> tuple[list[bytes], int, int]:
     return kept, removed, gaps
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``kept`` (binary: the bytes left), ``n_bytes``, ``n_removed`` and
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col``, the columns in ``keep``, ``kept`` (binary: the bytes left), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (gaps) of every row.
 
     Ids are whole numbers and name a document: rows with the same id are one
@@ -220,9 +221,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    # Both joins with the texts are by id, so Spark moves the texts once.
-    joined = source.join(repeated_ranges(source, buckets), "id", "left").select("id", "text", "ranges")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                         *(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)))
+    # Both joins take the same columns by id, so Spark moves the texts once.
+    joined = source.join(repeated_ranges(source, buckets), "id", "left")
+    kept_columns = [f"keep_{i}" for i in range(len(keep))]
 
     def cut(batches):
         for batch in chunks(batches, "text"):
@@ -232,11 +235,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 kept, removed, gaps = _kept(text, ranges) if ranges else ([text], 0, 0)
                 rows.append((b"".join(kept), len(text), removed, gaps))
             kept, size, removed, gaps = zip(*rows)
-            yield pa.record_batch({"id": batch.column("id"), "kept": pa.array(kept, pa.binary()),
+            yield pa.record_batch({"id": batch.column("id"), **{c: batch.column(c) for c in kept_columns},
+                                   "kept": pa.array(kept, pa.binary()),
                                    "n_bytes": size, "n_removed": removed, "n_spans": gaps})
 
-    return joined.mapInArrow(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
-                             ).withColumnRenamed("id", id_col)
+    kinds = "".join(f", {c} {source.schema[c].dataType.simpleString()}" for c in kept_columns)
+    return joined.mapInArrow(cut, f"id long{kinds}, kept binary, n_bytes long, n_removed long, n_spans long"
+                             ).withColumnsRenamed({"id": id_col, **dict(zip(kept_columns, keep))})
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages taken out of ``text`` and ``n_chars``
+    counted anew. A letter of which only some bytes are left goes too."""
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = without_repeats(docs, keep=others).withColumn("text", text)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

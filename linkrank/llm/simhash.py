@@ -169,6 +169,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that a document with a smaller id stands for."""
+    others = near_duplicates(docs, id_col, text_col).where(F.col("component_id") != F.col(id_col))
+    return docs.join(others.select(id_col), id_col, "left_anti").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

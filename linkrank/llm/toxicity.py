@@ -151,6 +151,18 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id",
     return source.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", cutoff: float = CUTOFF) -> DataFrame:
+    """The rows whose text scores under ``cutoff``, all columns as they were."""
+    limit = np.log(cutoff / (1 - cutoff))
+
+    def harmless(batches):
+        for batch in chunks(batches, text_col):
+            worst = worst_words(batch.column(text_col), model.table, model.offset)
+            yield batch.filter(pa.array(worst @ model.curve[:2] + model.curve[2] < limit))
+
+    return docs.mapInArrow(harmless, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled documents outside the held-out fifth, score all."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
