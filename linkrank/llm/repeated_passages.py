@@ -3,9 +3,11 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. Three steps keep the data that moves small:
 
-1. Anchors (see ``anchors``) meet by hash, which shows those in several documents.
-2. Only fragments around these travel, to tasks that sort their suffixes column
-   by column (see ``suffix_columns``) and so find equal strings exactly.
+1. Fragments (see ``anchors``) meet by the hash of their anchor. Where a smaller
+   document has the very same fragment, all of it goes.
+2. Where fragments around an anchor differ, the first document of each travels
+   with its bytes to tasks that sort their suffixes column by column (see
+   ``suffix_columns``), and so find the strings that they share.
 3. What was found returns to the documents as byte ranges.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ SORTED_TOGETHER = 100_000
 
 def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and 32 more bits of each anchor's hash. Two anchors that agree by
-    chance only cost a comparison later."""
+    chance only cost a comparison later, as fragments have a hash of their own."""
     high = (keys >> np.uint64(32)) % np.uint64(buckets)
     return (high << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
@@ -37,8 +40,8 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _anchors_by_bucket(source: DataFrame, buckets: int) -> DataFrame:
-    """A row per bucket and few megabytes of text: the anchors' hashes, document
-    by document."""
+    """A row per bucket and few megabytes of text: hashes of anchors and of whole
+    fragments, document by document."""
 
     def collect(batches):
         for batch in chunks(batches, "text", CHUNK_BYTES):
@@ -48,7 +51,7 @@ def _anchors_by_bucket(source: DataFrame, buckets: int) -> DataFrame:
                 continue
             short = _short(found.key, buckets)
             order = np.argsort(short >> 32, kind="stable")
-            short, owner = short[order], found.owner[order]
+            short, owner, whole = short[order], found.owner[order], found.whole[order]
             bucket = short >> 32
             row = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
             part = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])])
@@ -56,76 +59,84 @@ def _anchors_by_bucket(source: DataFrame, buckets: int) -> DataFrame:
             yield pa.record_batch({
                 "bucket": bucket[row], "ids": _lists(ids[owner[part]], at),
                 "sizes": _lists(np.diff(np.r_[part, len(short)]).astype(np.int32), at),
-                "keys": _lists((short & 0xFFFFFFFF).astype(np.uint32).view(np.int32), row)})
+                "keys": _lists((short & 0xFFFFFFFF).astype(np.uint32).view(np.int32), row),
+                "wholes": _lists(whole.view(np.int64), row)})
 
-    return source.mapInArrow(collect, "bucket long, ids array<long>, sizes array<int>, keys array<int>")
+    return source.mapInArrow(collect, "bucket long, ids array<long>, sizes array<int>, keys array<int>, "
+                                      "wholes array<long>")
 
 
 def _shared_anchors(source: DataFrame, buckets: int) -> DataFrame:
-    """``id`` and the short hashes of its anchors that other documents have too."""
+    """``id`` and hashes of fragments: those that are ``settled``, as a smaller
+    document has the same, and those ``open``, to be compared with others."""
 
     def share(batches):
-        ids, keys = [], []
+        parts = []
         for batch in batches:
-            flat = {name: batch.column(name).flatten().to_numpy() for name in ("ids", "sizes", "keys")}
+            flat = {name: batch.column(name).flatten().to_numpy() for name in ("ids", "sizes", "keys", "wholes")}
             bucket = np.repeat(batch.column("bucket").to_numpy(),
                                batch.column("keys").value_lengths().to_numpy())
-            ids.append(np.repeat(flat["ids"], flat["sizes"]))
-            keys.append(bucket << 32 | flat["keys"].view(np.uint32))
-        if not ids:
+            parts.append((np.repeat(flat["ids"], flat["sizes"]), bucket << 32 | flat["keys"].view(np.uint32),
+                          flat["wholes"]))
+        if not parts:
             return
-        doc, key = np.concatenate(ids), np.concatenate(keys)
-        order = np.argsort(key)
-        doc, key = doc[order], key[order]
-        group = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        several = np.minimum.reduceat(doc, group) != np.maximum.reduceat(doc, group)
-        kept = np.repeat(several, np.diff(np.r_[group, len(key)]))
-        doc, key = doc[kept], key[kept]
-        order = np.argsort(doc, kind="stable")
-        doc, key = doc[order], key[order]
-        if len(doc):
-            row = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+        doc, key, whole = (np.concatenate(column) for column in zip(*parts))
+        order = np.lexsort((whole, key))
+        doc, key, whole = doc[order], key[order], whole[order]
+        new_key = np.r_[True, key[1:] != key[:-1]]
+        new_whole = new_key | np.r_[True, whole[1:] != whole[:-1]]
+        group, anchor = np.flatnonzero(new_whole), np.flatnonzero(new_key)
+        first = np.repeat(np.minimum.reduceat(doc, group), np.diff(np.r_[group, len(doc)]))
+        sizes = np.diff(np.r_[anchor, len(doc)])
+        compared = np.repeat((np.add.reduceat(new_whole, anchor, dtype=np.int64) > 1)
+                             & (np.minimum.reduceat(doc, anchor) != np.maximum.reduceat(doc, anchor)), sizes)
+        settled = doc != first
+        for name, chosen in (("settled", settled), ("open", compared & ~settled)):
+            ids, hashes = doc[chosen], whole[chosen]
+            order = np.argsort(ids, kind="stable")
+            ids, hashes = ids[order], hashes[order]
+            row = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else []
             for at in range(0, len(row), 10_000):
                 part = row[at:at + 10_000]
-                stop = row[at + 10_000] if at + 10_000 < len(row) else len(doc)
-                yield pa.record_batch({"id": doc[part], "keys": _lists(key[part[0]:stop], part - part[0])})
+                stop = row[at + 10_000] if at + 10_000 < len(row) else len(ids)
+                lists = _lists(hashes[part[0]:stop], part - part[0])
+                none = pa.nulls(len(part), lists.type)
+                yield pa.record_batch({"id": ids[part], "settled": lists if name == "settled" else none,
+                                       "open": lists if name == "open" else none})
 
     found = (_anchors_by_bucket(source, buckets).repartition(buckets, "bucket")
-             .mapInArrow(share, "id long, keys array<long>"))
-    return found.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+             .mapInArrow(share, "id long, settled array<long>, open array<long>"))
+    return found.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("settled", "open")))
 
 
-def _shared_fragments(batches, buckets: int):
-    """Fragments around shared anchors. Where several documents of a slice have
-    the same fragment, only the first sends it; for the others it is settled."""
+def _listed(batch: pa.RecordBatch, column: str, found) -> np.ndarray:
+    """Numbers of the fragments whose hash stands in the list of their text."""
+    lists = batch.column(column)
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    known = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    factor = np.int64(0x5851F42D4C957F2D)
+    return np.flatnonzero(np.isin(found.whole.view(np.int64) ^ found.owner * factor, known ^ owner * factor))
+
+
+def _shared_fragments(batches):
+    """The bytes of open fragments, and the ranges of settled ones."""
     for batch in chunks(batches, "text", CHUNK_BYTES):
+        if not any(pc.any(pc.greater(pc.list_value_length(batch.column(c)), 0)).as_py() for c in ("open", "settled")):
+            continue
         data, offsets = bytes_of(batch.column("text"))
         found = fragments(data, offsets)
-        ids = batch.column("id").to_numpy()
-        lists = batch.column("keys")
-        of_list = np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        known = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        factor = np.int64(0x5851F42D4C957F2D)
-        short = _short(found.key, buckets)
-        shared = np.flatnonzero(np.isin(short ^ found.owner * factor, known ^ of_list * factor))
-        if not len(shared):
-            continue
-        doc, whole = ids[found.owner[shared]], found.whole[shared]
-        order = np.lexsort((doc, whole))
-        group = np.flatnonzero(np.r_[True, whole[order][1:] != whole[order][:-1]])
-        first = np.empty(len(shared), np.int64)
-        first[order] = np.repeat(doc[order][group], np.diff(np.r_[group, len(order)]))
-        base = offsets[found.owner]
-        sent, settled = shared[doc == first], shared[doc != first]
-        length = found.end[sent] + SPAN - 1 - found.begin[sent]
-        ends = np.cumsum(length)
-        at = np.arange(ends[-1]) + np.repeat(found.begin[sent] - ends + length, length)
-        pieces = pa.Array.from_buffers(pa.binary(), len(sent), [
-            None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(data[at])])
-        yield pa.record_batch({
-            "key": found.key[sent].view(np.int64), "id": doc[doc == first],
-            "begin": found.begin[sent] - base[sent], "end": found.end[sent] - base[sent],
-            "lead": found.anchor[sent] - found.begin[sent], "piece": pieces})
+        ids, base = batch.column("id").to_numpy(), offsets[found.owner]
+        sent, settled = _listed(batch, "open", found), _listed(batch, "settled", found)
+        if len(sent):
+            length = found.end[sent] + SPAN - 1 - found.begin[sent]
+            ends = np.cumsum(length)
+            at = np.arange(ends[-1]) + np.repeat(found.begin[sent] - ends + length, length)
+            pieces = pa.Array.from_buffers(pa.binary(), len(sent), [
+                None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(data[at])])
+            yield pa.record_batch({
+                "key": found.key[sent].view(np.int64), "id": ids[found.owner[sent]],
+                "begin": found.begin[sent] - base[sent], "end": found.end[sent] - base[sent],
+                "lead": found.anchor[sent] - found.begin[sent], "piece": pieces})
         if len(settled):
             begin, end = found.begin[settled], found.end[settled] + SPAN - 1
             owner = found.owner[settled]
@@ -187,7 +198,7 @@ def repeated_ranges(source: DataFrame, buckets: int) -> DataFrame:
     """``id`` and ``ranges`` (begin and end in bytes, perhaps overlapping) of the
     documents that lose something. ``source`` has ``id`` (long) and ``text``."""
     shared = source.join(_shared_anchors(source, buckets), "id", "left")
-    pieces = shared.mapInArrow(lambda batches: _shared_fragments(batches, buckets), FRAGMENT)
+    pieces = shared.mapInArrow(_shared_fragments, FRAGMENT)
     return (pieces.repartition("key").sortWithinPartitions("key")
             .mapInArrow(_ranges, "id long, begin long, end long")
             .groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
