@@ -23,9 +23,9 @@ from linkrank.llm.anchors import CHOICE, SPAN, fragments
 from linkrank.llm.arrow_text import bytes_of, chunks
 from linkrank.llm.suffix_columns import COLUMNS, NOTHING, repeated_starts
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Fragments whose suffixes are sorted together; all of one anchor stay together.
-SORTED_TOGETHER = 100_000
+SORTED_TOGETHER = 30_000
 
 
 def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -66,21 +66,20 @@ def _anchors_by_bucket(source: DataFrame, buckets: int) -> DataFrame:
                                       "wholes array<long>")
 
 
+FOUND = pa.schema([("id", pa.int64()), ("settled", pa.list_(pa.int64())), ("open", pa.list_(pa.int64()))])
+
+
 def _shared_anchors(source: DataFrame, buckets: int) -> DataFrame:
     """``id`` and hashes of fragments: those that are ``settled``, as a smaller
     document has the same, and those ``open``, to be compared with others."""
 
-    def share(batches):
-        parts = []
-        for batch in batches:
-            flat = {name: batch.column(name).flatten().to_numpy() for name in ("ids", "sizes", "keys", "wholes")}
-            bucket = np.repeat(batch.column("bucket").to_numpy(),
-                               batch.column("keys").value_lengths().to_numpy())
-            parts.append((np.repeat(flat["ids"], flat["sizes"]), bucket << 32 | flat["keys"].view(np.uint32),
-                          flat["wholes"]))
-        if not parts:
-            return
-        doc, key, whole = (np.concatenate(column) for column in zip(*parts))
+    def share(table):
+        table = table.combine_chunks()
+        flat = {name: table[name].chunk(0).flatten().to_numpy() for name in ("ids", "sizes", "keys", "wholes")}
+        return pa.Table.from_batches(list(compare(
+            np.repeat(flat["ids"], flat["sizes"]), flat["keys"], flat["wholes"])), FOUND)
+
+    def compare(doc, key, whole):
         order = np.lexsort((whole, key))
         doc, key, whole = doc[order], key[order], whole[order]
         new_key = np.r_[True, key[1:] != key[:-1]]
@@ -104,8 +103,8 @@ def _shared_anchors(source: DataFrame, buckets: int) -> DataFrame:
                 yield pa.record_batch({"id": ids[part], "settled": lists if name == "settled" else none,
                                        "open": lists if name == "open" else none})
 
-    found = (_anchors_by_bucket(source, buckets).repartition(buckets, "bucket")
-             .mapInArrow(share, "id long, settled array<long>, open array<long>"))
+    found = _anchors_by_bucket(source, buckets).groupBy("bucket").applyInArrow(
+        share, "id long, settled array<long>, open array<long>")
     return found.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("settled", "open")))
 
 
@@ -231,7 +230,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (which count as empty) and first occurrences stay whole. Other columns are
     ignored.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task takes its buckets one by one, so more of them need less memory.
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                          *(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)))
     # Both joins take the same columns by id, so Spark moves the texts once.
