@@ -87,7 +87,9 @@ def prepare_graph(graph: DataFrame, keys: Sequence[str] = (),
     folder with that partitioning and kept cached.
     """
     on = [*keys, "title"]
-    articles = graph.select(*on, "links")
+    # Written once: the graph is read several times below, its source only here.
+    checkpoint_root(graph.sparkSession)
+    articles = graph.select(*on, "links").checkpoint()
     if link_only_pages:
         names = (articles.select(*on, F.lit(True).alias("article"))
                  .unionByName(articles.select(*keys, F.explode("links").alias("title"),
@@ -114,7 +116,7 @@ def vote_sums(ranks: DataFrame, graph: DataFrame, keys: Sequence[str] = ()) -> D
     """
     on = [*keys, "title"]
     voters = graph.where(F.size("links") > 0)
-    joined = ranks.hint("shuffle_hash").join(voters, on, "inner")
+    joined = ranks.hint("merge").join(voters, on, "inner")
     votes = joined.select(
         *keys,
         (F.col("rank") / F.size("links")).alias("share"),
@@ -149,7 +151,7 @@ def step(ranks: DataFrame, graph: DataFrame, damping: float = 0.85, keep_article
     if keep_articles:
         pages = graph.select(*on)
         # A left join keeps the graph's partitioning for the next round.
-        joined = pages.join(sums.hint("shuffle_hash"), on, "left")
+        joined = pages.join(sums.hint("merge"), on, "left")
         return joined.select(*on, (base + d * F.coalesce("votes", F.lit(0.0))).alias("rank"))
     return sums.select(*on, (base + d * F.col("votes")).alias("rank"))
 
@@ -165,14 +167,14 @@ def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0
     in arrival order may differ from that in the last bit.
     """
     voters = graph.where(F.size("links") > 0)
-    joined = ranks.hint("shuffle_hash").join(voters, "title", "inner")
+    joined = ranks.hint("merge").join(voters, "title", "inner")
     share = (F.col("rank").cast("double") / F.size("links")).cast("float")
     votes = joined.select(share.alias("share"), F.explode("links").alias("title"))
     sums = votes.groupBy("title").agg(F.sum(F.col("share").cast("double")).cast("float").alias("v"))
     d = F.lit(damping).cast("float").cast("double")
     base = (F.lit(1.0) - d).cast("float").cast("double")
     update = (d * F.coalesce(F.col("v"), F.lit(0.0).cast("float")).cast("double")).cast("float")
-    joined_pages = graph.select("title").join(sums.hint("shuffle_hash"), "title", "left")
+    joined_pages = graph.select("title").join(sums.hint("merge"), "title", "left")
     return joined_pages.select("title", (base + update.cast("double")).cast("float").alias("rank"))
 
 

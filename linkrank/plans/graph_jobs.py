@@ -189,9 +189,11 @@ def graph_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = (snaps.select("cutoff", "title")
              .unionByName(snaps.select("cutoff", F.explode("links").alias("title")))
              .distinct().groupBy("cutoff").agg(F.count(F.lit(1)).alias("pages")))
-    return per_cut.join(pages, "cutoff").select(
-        "cutoff", F.col("articles").cast("bigint"), F.col("pages").cast("bigint"), "edges",
-        F.col("dangling").cast("bigint"))
+    # Years before the first revision have an empty graph, not a missing row.
+    years = spark.range(1).select(F.explode(F.array(*map(F.lit, YEAR_CUTOFFS))).alias("cutoff"))
+    return years.join(per_cut, "cutoff", "left").join(pages, "cutoff", "left").select("cutoff", *(
+        F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c)
+        for c in ("articles", "pages", "edges", "dangling")))
 
 
 def edge_diff_between_cutoffs(spark: SparkSession, data_dir: str, before=None,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import runs as R
 from linkrank.operators.stats import describe
-from linkrank.plans.common import table_path
+from linkrank.plans.common import output_dir, table_path
 from linkrank.sources.results import load_rank_results as parse_results
+from linkrank.sources.sinks import new_version
 
 # Runs recorded in the result table, in the order their columns appear.
 RESULT_RUNS = ("mr_r10", "spark_r10", "asof_2005", "orig_r10", "nb_r20")
@@ -17,9 +18,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "rank_results")).select("file_name", "line")
 
 
-def load_rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(run, title, rank)`` for every readable result line."""
-    return parse_results(_lines(spark, data_dir)).scores
+def load_rank_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(run, title, rank)`` for every readable result line. The other lines go
+    to ``out_dir/rejected``, each with its problem."""
+    loaded = parse_results(_lines(spark, data_dir))
+    out = output_dir(spark, out_dir, "load_rank_results")
+    loaded.rejected.write.mode("errorifexists").parquet(new_version(f"{out}/rejected"))
+    return loaded.scores
 
 
 def compare_runs(spark: SparkSession, data_dir: str, runs=RESULT_RUNS) -> DataFrame:

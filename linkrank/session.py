@@ -55,8 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """A sortable, unique name for one run of a job."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """A unique name for one run of a job; later runs sort after earlier ones."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 

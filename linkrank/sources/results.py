@@ -32,12 +32,12 @@ def classify_result_lines(lines: DataFrame) -> DataFrame:
     title, and the rest reads as a double.
     """
     line = F.col("line")
-    sep = F.regexp_instr(line, F.lit(r"[ \t]"))
-    title = F.when(sep > 0, F.substring(line, F.lit(1), sep - 1))
-    rest = F.when(sep > 0, F.substring(line, sep + 1, F.lit(1 << 30)))
+    separated = line.rlike(r"[ \t]")
+    title = F.when(separated, F.regexp_extract(line, r"^([^ \t]*)", 1))
+    rest = F.when(separated, F.regexp_extract(line, r"(?s)^[^ \t]*[ \t](.*)$", 1))
     rank = rest.try_cast("double")
     problem = (F.when(line == F.lit(""), F.lit("empty"))
-               .when(sep == 0, F.lit("no_separator"))
+               .when(~separated, F.lit("no_separator"))
                .when(title == F.lit(""), F.lit("empty_title"))
                .when(rank.isNull(), F.lit("bad_score")))
     return lines.select("file_name", "line", run_label(F.col("file_name")).alias("run"),

@@ -20,15 +20,18 @@ def new_version(out_dir: str) -> str:
 
 
 def latest_version(spark: SparkSession, out_dir: str) -> str | None:
-    """The greatest ``v-*`` folder under ``out_dir``, or None."""
+    """The newest finished ``v-*`` folder under ``out_dir``, or None. A run that
+    stopped half-way leaves no ``_SUCCESS`` file and doesn't count."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("v-"))
-    return f"{out_dir.rstrip('/')}/{versions[-1]}" if versions else None
+    for name in sorted((n for n in names if n.startswith("v-")), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{out_dir.rstrip('/')}/{name}"
+    return None
 
 
 def score_lines(ranks: DataFrame, order: str | None = None) -> DataFrame:

@@ -59,11 +59,12 @@ class StreamPaths:
 def dump_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Dump files arriving in ``folder`` as a stream of ``(dump_file,
-    record)`` rows; ``file_glob`` picks the files that hold dump records."""
-    reader = spark.readStream.schema(DUMP_SCHEMA).option("pathGlobFilter", file_glob)
+    record)`` rows; ``file_glob`` picks the files, or folders of part files,
+    that hold dump records."""
+    reader = spark.readStream.schema(DUMP_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def _run(query: StreamingQuery) -> None:
