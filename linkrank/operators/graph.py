@@ -6,7 +6,9 @@ pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,22 +45,36 @@ def backlinks(edges: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("src")).alias("sources"))
 
 
-def all_pages(snapshot: DataFrame) -> DataFrame:
-    """Every article and every link target once, flagged by whether it has a
-    revision."""
-    articles = snapshot.select("title", F.lit(True).alias("is_article"))
-    targets = snapshot.select(F.explode("links").alias("title"), F.lit(False).alias("is_article"))
-    return articles.unionByName(targets).groupBy("title").agg(
-        F.max("is_article").alias("is_article"))
+def _page_mentions(snapshot: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per page an article names: itself first (``own``), then its links."""
+    return snapshot.select(
+        *columns, F.posexplode(F.concat(F.array("title"), "links")).alias("pos", "page")
+    ).withColumn("own", F.col("pos") == 0)
+
+
+def page_table(snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every article and every link target once (per key), as ``(title,
+    is_article, out_degree, in_degree)``; ``out_degree`` is null without a revision.
+
+    One pass over the snapshot and one partially aggregated shuffle, no join."""
+    rows = _page_mentions(snapshot, *keys, F.size("links").alias("n_links"))
+    return rows.groupBy(*keys, F.col("page").alias("title")).agg(
+        F.max("own").alias("is_article"),
+        F.max(F.when(F.col("own"), F.col("n_links"))).alias("out_degree"),
+        F.count(F.when(~F.col("own"), True)).alias("in_degree"))
 
 
-def link_only_pages(snapshot: DataFrame, edges: DataFrame) -> DataFrame:
+def link_only_pages(snapshot: DataFrame) -> DataFrame:
     """Targets without a revision, with in-degree and distinct linking
-    articles."""
-    counts = edges.groupBy(F.col("dst").alias("title")).agg(
-        F.count(F.lit(1)).alias("in_degree"),
-        F.count_distinct("src").alias("linking_articles"))
-    return counts.join(snapshot.select("title"), "title", "left_anti")
+    articles. Links are first counted per page and source, which spreads a
+    heavily linked page over many tasks."""
+    rows = _page_mentions(snapshot, F.col("title").alias("src"))
+    per_source = rows.groupBy("page", "src").agg(
+        F.count(F.lit(1)).alias("links"), F.max("own").alias("own"))
+    per_page = per_source.groupBy(F.col("page").alias("title")).agg(
+        F.sum("links").alias("in_degree"), F.count(F.lit(1)).alias("linking_articles"),
+        F.max("own").alias("is_article"))
+    return per_page.where(~F.col("is_article")).drop("is_article")
 
 
 def dead_end_articles(snapshot: DataFrame) -> DataFrame:
@@ -66,18 +82,6 @@ def dead_end_articles(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.size("links") == 0).select("title", "rev_id", "rev_ts")
 
 
-def orphan_articles(snapshot: DataFrame, edges: DataFrame) -> DataFrame:
-    """Articles that are no edge's target (a self-link counts as an in-link).
-
-    Targets are made distinct before the anti-join; the distinct is
-    aggregated partially in every map task, so a page linked from
-    everywhere sends one row per task rather than all its in-links to one
-    join task."""
-    targets = edges.select(F.col("dst").alias("title")).distinct()
-    return (snapshot.join(targets, "title", "left_anti")
-            .select("title", F.size("links").alias("out_degree")))
-
-
 def link_cleaning_report(snapshot: DataFrame) -> DataFrame:
     """How each cleaning rule changes an article's out-degree."""
     links, title = F.col("links"), F.col("title")
@@ -90,13 +94,6 @@ def link_cleaning_report(snapshot: DataFrame) -> DataFrame:
         F.size(F.filter(links, lambda x: F.instr(x, "|") > 0)).alias("pipe_links"))
 
 
-def in_degree_distribution(pages: DataFrame, degrees: DataFrame) -> DataFrame:
-    """How many pages have each in-degree; pages without in-links count at 0."""
-    joined = pages.join(degrees, "title", "left")
-    return (joined.groupBy(F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"))
-            .agg(F.count(F.lit(1)).alias("pages")))
-
-
 def clean_edges_at(snapshots: DataFrame, keys: tuple[str, ...] = ("cutoff",)) -> DataFrame:
     """Edges of keyed snapshots after point-in-time cleaning (self-links
     dropped, each target once)."""

@@ -163,8 +163,8 @@ def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0
 
     Each float operation is done exactly in double and rounded once to float,
     which gives the correctly rounded float result. The votes of a page are
-    summed exactly in double and rounded once; a job adding floats one by one
-    in arrival order may differ from that in the last bit.
+    summed in double and rounded once; a job adding floats one by one differs
+    from that in the last digits, which there depend on the order of arrival.
     """
     voters = graph.where(F.size("links") > 0)
     joined = ranks.hint("merge").join(voters, "title", "inner")
@@ -181,8 +181,7 @@ def single_precision_step(ranks: DataFrame, graph: DataFrame, damping: float = 0
 def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.85,
             keep_articles: bool = True, keys: Sequence[str] = (),
             observe: Observer | None = None, stop: Stopper | None = None,
-            prepared: bool = False, single_precision: bool = False,
-            checkpoint_every: int = 1) -> DataFrame:
+            prepared: bool = False, single_precision: bool = False) -> DataFrame:
     """Run ``rounds`` rounds from ``start`` and return ``(keys..., title, rank)``.
 
     ``graph`` holds one row per article with its cleaned ``links``, or is
@@ -202,24 +201,20 @@ def iterate(graph: DataFrame, start: DataFrame, rounds: int, damping: float = 0.
         if keys or not keep_articles:
             raise ValueError("single precision runs the unkeyed keep_articles rule only")
         ranks = ranks.select("title", F.col("rank").cast("float").alias("rank"))
-    if checkpoint_every < 1:
-        raise ValueError("checkpoint_every must be 1 or more")
-    every = 1 if (observe is not None or stop is not None) else checkpoint_every
     for i in range(1, rounds + 1):
         if single_precision:
             new = single_precision_step(ranks, g, damping)
         else:
             new = step(ranks, g, damping, keep_articles, keys)
-        if i % every == 0 or i == rounds:
-            new = stable_checkpoint(new)
+        new = stable_checkpoint(new)
         if observe is not None:
             observe(i, ranks, new)
         done = stop is not None and stop(i, ranks, new)
         ranks = new
         if done:
             break
-    if not prepared:
-        g.unpersist()
+    # The scores are checkpointed, and so is the graph for whoever reads it again.
+    g.unpersist()
     return ranks
 
 

@@ -1,72 +1,28 @@
-"""One-pass heavy hitters with a mergeable Misra-Gries summary.
-
-Each partition keeps at most ``k`` counters; when more are needed every
-counter drops by the ``(k+1)``-th largest count and the non-positive ones go.
-Summaries merge by adding counters and reducing again. Estimates never
-exceed the true count and undercount by at most ``E / (k + 1)`` for ``E``
-items in all, however the items are spread over partitions.
-"""
+"""Heavy hitters from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Ship this module's code with the tasks that run it, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = "item string, weight long, total long"
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _partition_summary(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            total += len(items)
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            counters = _reduce(counters, k)
-        out = pd.DataFrame({"item": counters.index.astype(object), "weight": counters.values,
-                            "total": 0})
-        marker = pd.DataFrame({"item": [None], "weight": [0], "total": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
-    return run
-
-
-def heavy_hitters(items: DataFrame, column: str, k: int) -> DataFrame:
-    """``(item, estimate, total)``: Misra-Gries estimates of the items that
-    survive a ``k``-counter summary, with the total number of items seen.
+def heavy_hitters(items: DataFrame, column: str, share: float) -> DataFrame:
+    """``(item, estimate)`` of the frequent values of ``column``.
 
-    Each partition emits at most ``k + 1`` rows, so the shuffle and the final
-    merge are bounded by ``k`` times the number of partitions.
+    Of ``E`` non-null values, every item occurring more than ``2 * share * E``
+    times is returned and none occurring less than ``share * E`` times; each
+    estimate is within ``share * E`` of the truth, and at most ``1 / share``
+    rows come back. The sketch tracks at least ``25 / share`` items, which keeps
+    its error below a fifth of ``share * E``, and the cut lies between the bounds.
     """
-    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(
-        _partition_summary(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"),
-                                           F.sum("total").alias("total")).persist()
-    counters = merged.where(F.col("item").isNotNull()).select("item", "weight")
-    # Two scalars reach the driver: the number of items and the (k+1)-th
-    # largest merged counter, which the final reduction subtracts.
-    total = merged.agg(F.sum("total")).first()[0] or 0
-    top = counters.orderBy(F.desc("weight")).limit(k + 1).agg(
-        F.count(F.lit(1)), F.min("weight")).first()
-    cut = top[1] if top[0] > k else 0
-    return (counters.select("item", (F.col("weight") - F.lit(cut)).alias("estimate"),
-                            F.lit(total).cast("bigint").alias("total"))
-            .where(F.col("estimate") > 0))
+    k = math.ceil(1 / share)
+    tracked = max(10_000, 25 * k)
+    name = F.col(column).alias("item")
+    sketch = items.select(name).where(F.col("item").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(item, {k}, {tracked})").alias("top"))
+    return (sketch.select("total", F.inline("top").alias("item", "estimate"))
+            .where(F.col("estimate") >= F.col("total") * F.lit(1.5 * share))
+            .select("item", "estimate"))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.folding import fold_title
 from linkrank.functions.links import clean_for_as_of
 from linkrank.functions.times import utc
 from linkrank.operators import graph as G
+from linkrank.operators.distances import distances_from
+from linkrank.operators.history import link_spans
+from linkrank.operators.pagerank import prepare_graph
 from linkrank.operators.sketches import heavy_hitters
-from linkrank.operators.snapshot import latest_by_id, latest_by_time, snapshots_at_cutoffs
+from linkrank.operators.snapshot import latest_by_id, snapshots_at_cutoffs
 from linkrank.operators.snapshot import snapshot_as_of as choose_as_of
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import (current_snapshot, dump_records, output_dir, parse_cutoff,
                                    revisions)
 from linkrank.plans.dump_jobs import DUMP_OUTCOMES_SQL, VALID_REVISIONS_SQL
-from linkrank.sources.dump import parse_dump as split_records
+from linkrank.session import checkpoint_root
+from linkrank.sources.dump import classify_records, valid_revisions, write_parsed
 from linkrank.sources.sinks import new_version, write_adjacency_json, write_table
 
 YEAR_CUTOFFS = tuple(utc(y) for y in range(2002, 2009))
@@ -63,13 +67,12 @@ def backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article and every link target once, flagged by whether it has a revision."""
-    return G.all_pages(current_snapshot(spark, data_dir))
+    return G.page_table(current_snapshot(spark, data_dir)).select("title", "is_article")
 
 
 def link_only_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets without a revision, with their in-links and distinct linking articles."""
-    snap = current_snapshot(spark, data_dir)
-    return G.link_only_pages(snap, G.link_edges(snap))
+    return G.link_only_pages(current_snapshot(spark, data_dir))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -82,18 +85,15 @@ def wanted_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 def most_linked_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` pages with the most in-links, ties by title."""
-    snap = current_snapshot(spark, data_dir)
-    degrees = G.in_degrees(G.link_edges(snap))
-    top = top_k(degrees, k, [F.desc("in_degree"), F.asc("title")])
-    flagged = top.join(snap.select("title", F.lit(True).alias("is_article")), "title", "left")
-    return flagged.select("position", "title", "in_degree",
-                          F.coalesce("is_article", F.lit(False)).alias("is_article"))
+    linked = G.page_table(current_snapshot(spark, data_dir)).where(F.col("in_degree") > 0)
+    return top_k(linked, k, [F.desc("in_degree"), F.asc("title")]).select(
+        "position", "title", "in_degree", "is_article")
 
 
 def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages have each in-degree; pages nobody links to count at 0."""
-    snap = current_snapshot(spark, data_dir)
-    return G.in_degree_distribution(G.all_pages(snap), G.in_degrees(G.link_edges(snap)))
+    pages = G.page_table(current_snapshot(spark, data_dir))
+    return pages.groupBy("in_degree").agg(F.count(F.lit(1)).alias("pages"))
 
 
 def dead_end_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def dead_end_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles no page links to (a self-link counts), with their out-degree."""
-    snap = current_snapshot(spark, data_dir)
-    return G.orphan_articles(snap, G.link_edges(snap))
+    pages = G.page_table(current_snapshot(spark, data_dir))
+    return pages.where(F.col("is_article") & (F.col("in_degree") == 0)).select("title", "out_degree")
 
 
 def link_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +114,13 @@ def link_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose titles fold (NFC, then full case folding) to the same form
-    as another page's."""
-    pages = G.all_pages(current_snapshot(spark, data_dir)).select(
-        "title", "is_article", fold_title(F.col("title")).alias("folded"))
-    shared = (pages.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
-              .where(F.col("variants") > 1))
-    return pages.join(shared, "folded").select("folded", "title", "is_article", "variants")
+    as another page's. A group holds only spellings of one title, so it is
+    counted in a window rather than by a second read of the dump."""
+    pages = G.page_table(current_snapshot(spark, data_dir)).select(
+        fold_title(F.col("title")).alias("folded"), "title", "is_article")
+    same = Window.partitionBy("folded")
+    return (pages.withColumn("variants", F.count(F.lit(1)).over(same))
+            .where(F.col("variants") > 1))
 
 
 def export_adjacency_json(spark: SparkSession, data_dir: str,
@@ -133,69 +134,117 @@ def export_adjacency_json(spark: SparkSession, data_dir: str,
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row profile of the dump and its current graph.
-
-    Each figure is a one-row aggregate in long form; a single final
-    aggregation turns them into columns, so no join is needed.
-    """
-    records = dump_records(spark, data_dir)
-    parsed = split_records(records)
-    snap = latest_by_id(parsed.revisions).persist()
-    edges = G.link_edges(snap)
-    counts = [
-        records.agg(F.count(F.lit(1)).alias("v")).select(F.lit("records").alias("m"), "v"),
-        parsed.quarantine.agg(F.count(F.lit(1)).alias("v")).select(F.lit("malformed").alias("m"), "v"),
-        parsed.revisions.agg(F.count(F.lit(1)).alias("v")).select(F.lit("revisions").alias("m"), "v"),
-        G.all_pages(snap).agg(
-            F.count(F.lit(1)).alias("pages"),
-            F.count(F.when(~F.col("is_article"), True)).alias("link_only"))
-        .select(F.explode(F.array(
-            F.struct(F.lit("pages").alias("m"), F.col("pages").alias("v")),
-            F.struct(F.lit("link_only").alias("m"), F.col("link_only").alias("v")))).alias("s"))
-        .select("s.m", "s.v"),
-        G.orphan_articles(snap, edges)
-        .agg(F.count(F.lit(1)).alias("v")).select(F.lit("unreferenced").alias("m"), "v"),
-    ]
-    links, title = F.col("links"), F.col("title")
-    per_snap = snap.agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.coalesce(F.sum(F.size(links)), F.lit(0)).alias("edges"),
-        F.count(F.when(F.size(links) == 0, True)).alias("dangling"),
-        F.count(F.when(F.size(F.array_distinct(links)) < F.size(links), True)).alias("rep"),
-        F.count(F.when(F.array_contains(links, title), True)).alias("selfl"))
-    counts.append(per_snap.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("m"), F.col(c).cast("bigint").alias("v"))
-        for m, c in [("articles", "articles"), ("edges", "edges"), ("dangling", "dangling"),
-                     ("repeated_link_articles", "rep"), ("self_link_articles", "selfl")]
-    ])).alias("s")).select("s.m", "s.v"))
-    long = counts[0]
-    for c in counts[1:]:
-        long = long.unionByName(c.select("m", F.col("v").cast("bigint").alias("v")))
-    names = ["records", "malformed", "revisions", "articles", "pages", "edges", "dangling",
-             "link_only", "unreferenced", "repeated_link_articles", "self_link_articles"]
-    return long.agg(*[F.max(F.when(F.col("m") == F.lit(n), F.col("v"))).cast("bigint").alias(n)
-                      for n in names])
+    """One-row profile of the dump and its current graph, from one check of
+    every record.
+
+    Records are grouped by title, malformed ones under a null title, keeping
+    each title's record count and latest revision; the page table built from
+    that holds everything the figures need."""
+    classified = classify_records(dump_records(spark, data_dir))
+    per_title = classified.groupBy("title").agg(
+        F.count(F.lit(1)).alias("records"), F.max(F.struct("rev_id", "links", "rev_ts")).alias("w"))
+    links, title = F.coalesce("w.links", F.array().cast("array<string>")), F.col("title")
+    snap = per_title.select("records", title, links.alias("links"))
+    links = F.col("links")
+    mentions = snap.select(
+        "records", F.size(links).alias("n_links"),
+        (F.size(F.array_distinct(links)) < F.size(links)).alias("repeats"),
+        F.coalesce(F.array_contains(links, title), F.lit(False)).alias("self_links"),
+        F.posexplode(F.concat(F.array(title), links)).alias("pos", "page"))
+    own = F.col("pos") == 0
+    pages = mentions.groupBy("page").agg(
+        F.max(own).alias("article"), F.max(~own).alias("linked"),
+        *(F.max(F.when(own, F.col(c))).alias(c)
+          for c in ("records", "n_links", "repeats", "self_links")))
+    real, article = F.col("page").isNotNull(), F.col("article") & F.col("page").isNotNull()
+
+    def count(condition: Column) -> Column:
+        return F.count(F.when(condition, True))
+
+    def total(column: str, condition: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("bigint")
+
+    return pages.agg(
+        total("records").alias("records"), total("records", ~real).alias("malformed"),
+        total("records", real).alias("revisions"), count(article).alias("articles"),
+        count(real).alias("pages"), total("n_links").alias("edges"),
+        count(article & (F.col("n_links") == 0)).alias("dangling"),
+        count(real & ~F.col("article")).alias("link_only"),
+        count(article & ~F.col("linked")).alias("unreferenced"),
+        count(article & F.col("repeats")).alias("repeated_link_articles"),
+        count(article & F.col("self_links")).alias("self_link_articles"))
+
+
+def cleaned_yearly_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page tables of the cleaned point-in-time graphs at each new year 2002
+    to 2008, keyed by ``cutoff``, from one pass over the dump."""
+    snaps = snapshots_at_cutoffs(revisions(spark, data_dir), YEAR_CUTOFFS).select(
+        "cutoff", "title", clean_for_as_of(F.col("links"), F.col("title")).alias("links"))
+    return G.page_table(snaps, ["cutoff"])
 
 
 def graph_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, pages, cleaned edges and dangling articles of the
-    point-in-time graph at each new year 2002 to 2008, from one pass."""
-    snaps = snapshots_at_cutoffs(revisions(spark, data_dir), YEAR_CUTOFFS).select(
-        "cutoff", "title", clean_for_as_of(F.col("links"), F.col("title")).alias("links"))
-    per_cut = snaps.groupBy("cutoff").agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("bigint").alias("edges"),
-        F.count(F.when(F.size("links") == 0, True)).alias("dangling"))
-    pages = (snaps.select("cutoff", "title")
-             .unionByName(snaps.select("cutoff", F.explode("links").alias("title")))
-             .distinct().groupBy("cutoff").agg(F.count(F.lit(1)).alias("pages")))
+    point-in-time graph at each new year 2002 to 2008."""
+    sizes = cleaned_yearly_pages(spark, data_dir).groupBy("cutoff").agg(
+        F.count(F.when(F.col("is_article"), True)).alias("articles"),
+        F.count(F.lit(1)).alias("pages"), F.sum("in_degree").alias("edges"),
+        F.count(F.when(F.col("out_degree") == 0, True)).alias("dangling"))
     # Years before the first revision have an empty graph, not a missing row.
     years = spark.range(1).select(F.explode(F.array(*map(F.lit, YEAR_CUTOFFS))).alias("cutoff"))
-    return years.join(per_cut, "cutoff", "left").join(pages, "cutoff", "left").select("cutoff", *(
+    return years.join(sizes, "cutoff", "left").select("cutoff", *(
         F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c)
         for c in ("articles", "pages", "edges", "dangling")))
 
 
+def hub_pages_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pages whose share of all cleaned links grew since the new year before,
+    2003 to 2008; written by cutoff, fastest growing first.
+
+    Each share is counted once for its own year and once as the next year's
+    earlier share, so a page missing in one of the two years counts as 0."""
+    checkpoint_root(spark)
+    pages = cleaned_yearly_pages(spark, data_dir).where(F.col("in_degree") > 0).select(
+        "cutoff", "title", "in_degree").checkpoint()
+    totals = pages.groupBy("cutoff").agg(F.sum("in_degree").alias("links"))
+    # One total per cutoff, seven at most.
+    share = pages.join(F.broadcast(totals), "cutoff").withColumn(
+        "share", F.col("in_degree") / F.col("links"))
+    years = F.array(*map(F.lit, YEAR_CUTOFFS))
+    following = F.get(years, F.array_position(years, F.col("cutoff")).cast("int"))
+    none = F.lit(0.0)
+    both = share.select("title", F.inline(F.array(
+        F.struct("cutoff", "in_degree", "share", none.alias("previous_share")),
+        F.struct(following.alias("cutoff"), F.lit(0).cast("bigint").alias("in_degree"),
+                 none.alias("share"), F.col("share").alias("previous_share")))))
+    grown = both.groupBy("cutoff", "title").agg(
+        *(F.sum(c).alias(c) for c in ("in_degree", "share", "previous_share"))).where(
+        (F.col("cutoff") > F.lit(YEAR_CUTOFFS[0])) & (F.col("share") > F.col("previous_share")))
+    ordered = grown.withColumn("share_growth", F.col("share") - F.col("previous_share")).orderBy(
+        "cutoff", F.desc("share_growth"), "title")
+    out = output_dir(spark, out_dir, "hub_pages_by_year")
+    return spark.read.parquet(write_table(ordered, f"{out}/hubs"))
+
+
+def link_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cleaned link with the time span in which its article held it
+    (``valid_to`` is null while it still does); written as a table."""
+    out = output_dir(spark, out_dir, "link_history")
+    return spark.read.parquet(write_table(link_spans(revisions(spark, data_dir)), f"{out}/links"))
+
+
+def click_distances(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Links to follow from ``start`` (default: the most linked page) to every
+    page of the current graph, null where no path leads."""
+    graph = prepare_graph(current_snapshot(spark, data_dir).select(
+        "title", F.array_distinct("links").alias("links")))
+    if start is None:
+        # The repeated links count for the default, so it comes from the snapshot as written.
+        top = most_linked_pages(spark, data_dir, 1).first()
+        start = top["title"] if top else None
+    return distances_from(graph, start)
+
+
 def edge_diff_between_cutoffs(spark: SparkSession, data_dir: str, before=None,
                               after=None) -> DataFrame:
     """Cleaned links present at exactly one of two instants (defaults
@@ -233,16 +282,16 @@ def incremental_snapshot_merge(spark: SparkSession, data_dir: str,
     snapshot table built from the files before it.
 
     The base table is written first (as an earlier run would have left it);
-    the new files are checked, their malformed records written aside, and
-    the merged table written as a new version of the table folder.
+    the new files are checked once, which also sets their malformed records
+    aside, and the merged table is written as a new version of the table folder.
     """
     out = output_dir(spark, out_dir, "incremental_snapshot_merge")
     records = dump_records(spark, data_dir)
-    base = split_records(records.where(F.col("dump_file") < F.lit(boundary))).revisions
+    base = valid_revisions(records.where(F.col("dump_file") < F.lit(boundary)))
     table = f"{out}/snapshot"
     base_path = write_table(latest_by_id(base), table)
-    fresh = split_records(records.where(F.col("dump_file") >= F.lit(boundary)))
-    fresh.quarantine.write.mode("errorifexists").parquet(new_version(f"{out}/quarantine"))
+    fresh = write_parsed(records.where(F.col("dump_file") >= F.lit(boundary)),
+                         new_version(f"{out}/parsed"))
     merged = merge_into_snapshot(spark.read.parquet(base_path), fresh.revisions)
     return spark.read.parquet(write_table(merged, table))
 
@@ -250,25 +299,17 @@ def incremental_snapshot_merge(spark: SparkSession, data_dir: str,
 def approx_distinct_pages(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct pages (articles and link targets) from a
     HyperLogLog++ sketch with relative standard deviation ``rsd``."""
-    snap = current_snapshot(spark, data_dir)
-    names = snap.select("title").unionByName(snap.select(F.explode("links").alias("title")))
+    names = current_snapshot(spark, data_dir).select(
+        F.explode(F.concat(F.array("title"), "links")).alias("title"))
     return names.agg(F.approx_count_distinct("title", rsd).cast("bigint").alias("pages"))
 
 
 def approx_most_linked(spark: SparkSession, data_dir: str, share: float = 0.0025) -> DataFrame:
     """Heavily linked pages with estimated in-degrees, from one pass over
-    the links with a Misra-Gries summary of ``1 / share`` counters.
-
-    Every estimate undercounts by less than ``share * E`` for ``E`` links; a
-    page is reported when its estimate reaches ``share * E``, so every page
-    above twice that is found, no page below it is, and at most ``1 / share``
-    rows come back."""
-    k = int(round(1.0 / share))
+    the links: every page above ``2 * share`` of all links, none below ``share``."""
     edges = G.link_edges(current_snapshot(spark, data_dir))
-    hh = heavy_hitters(edges, "dst", k)
-    return (hh.where(F.col("estimate") >= F.col("total") * F.lit(share))
-            .select(F.col("item").alias("title"),
-                    F.col("estimate").cast("bigint").alias("in_degree_estimate")))
+    return heavy_hitters(edges, "dst", share).select(
+        F.col("item").alias("title"), F.col("estimate").alias("in_degree_estimate"))
 
 
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,11 +317,6 @@ def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.reciprocal_links(current_snapshot(spark, data_dir))
 
 
-def snapshot_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest revision by time per title over all revisions (no cutoff)."""
-    return latest_by_time(revisions(spark, data_dir))
-
-
 # Reference SQL (DuckDB, over the input tables as views of the same names).
 LATEST_SNAPSHOT_SQL = f"""
 SELECT title, rev_id, rev_ts, links FROM (
