@@ -2,8 +2,9 @@
 gathering a group into one task.
 
 ``percentile`` and a window over the whole group would both hold every value
-of a group in one task. Instead the values are range-partitioned by
-``(group, value)`` and checkpointed, so every partition holds a contiguous,
+of a group in one task. Instead equal values are counted first, so a value that
+repeats without end is one row, and the distinct values are range-partitioned by
+``(group, value)`` and checkpointed: every partition holds a contiguous,
 stable slice of the sorted order. Per-partition counts (one row per partition
 and group) give each slice's starting position; a wanted position then falls
 in exactly one slice, and only those few slices are ranked locally.
@@ -35,10 +36,10 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
     spark = values.sparkSession
     n = default_parallelism(spark)
     base = values.select(F.col(group).alias("g"), F.col(value).alias("v")).where(
-        F.col("v").isNotNull())
+        F.col("v").isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("copies"))
     ranked = stable_checkpoint(base.repartitionByRange(n, "g", "v"))
-    tagged = ranked.select(F.spark_partition_id().alias("pid"), "g", "v")
-    slices = tagged.groupBy("pid", "g").agg(F.count(F.lit(1)).alias("cnt"))
+    tagged = ranked.select(F.spark_partition_id().alias("pid"), "g", "v", "copies")
+    slices = tagged.groupBy("pid", "g").agg(F.sum("copies").alias("cnt"))
     by_group = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("pid", "g", "cnt",
                            F.coalesce(F.sum("cnt").over(by_group), F.lit(0)).alias("start"),
@@ -54,10 +55,12 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
     located = stable_checkpoint(located)
     needed = located.select("pid", "g").distinct()
     chosen = tagged.join(F.broadcast(needed), ["pid", "g"], "left_semi")
-    local_rank = Window.partitionBy("pid", "g").orderBy("v")
-    numbered = chosen.select("pid", "g", "v",
-                             (F.row_number().over(local_rank) - 1).cast("bigint").alias("local"))
-    picked = (numbered.join(F.broadcast(located), ["pid", "g", "local"])
+    so_far = Window.partitionBy("pid", "g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = chosen.select("pid", "g", "v", "copies", F.sum("copies").over(so_far).alias("upto"))
+    # A value's copies take the positions from upto - copies to upto - 1.
+    picked = (numbered.join(F.broadcast(located), ["pid", "g"])
+              .where((F.col("local") < F.col("upto"))
+                     & (F.col("local") >= F.col("upto") - F.col("copies")))
               .select("g", "q", "pos", "k", "v"))
     lo = F.min_by("v", "k")
     hi = F.max_by("v", "k")

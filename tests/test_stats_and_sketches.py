@@ -75,17 +75,27 @@ def test_approx_quantiles_are_actual_values_near_the_position(spark):
 
 def test_heavy_hitters_guarantees_on_skewed_items(spark):
     rnd = random.Random(3)
-    items = (["hub"] * 3000 + ["warm"] * 600 + [f"p{rnd.randint(0, 5000)}" for _ in range(6400)])
+    items = (["hub"] * 3000 + ["warm"] * 600 + ["mild"] * 30
+             + [f"p{rnd.randint(0, 50000)}" for _ in range(16400)])
     rnd.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "dst string").repartition(6)
-    k = 400
-    got = {r["item"]: (r["estimate"], r["total"]) for r in heavy_hitters(df, "dst", k).collect()}
-    e = len(items)
+    df = spark.createDataFrame([(x,) for x in [*items, None]], "dst string").repartition(6)
+    share = 0.0025
+    got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "dst", share).collect()}
+    bound = share * len(items)
     truth = pd.Series(items).value_counts()
-    for item, (est, total) in got.items():
-        assert total == e
-        assert truth[item] - e / (k + 1) <= est <= truth[item]
-    assert "hub" in got and "warm" in got
+    assert set(truth[truth > 2 * bound].index) <= set(got)
+    assert len(got) <= 1 / share
+    for item, estimate in got.items():
+        assert truth[item] >= bound and abs(estimate - truth[item]) <= bound
+
+
+def test_quantiles_when_half_of_all_values_are_equal(spark):
+    rnd = random.Random(5)
+    values = [0.15] * 500 + [rnd.uniform(0, 1) for _ in range(499)]
+    df = spark.createDataFrame([("all", v) for v in values], "g string, v double").repartition(5)
+    qs = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
+    got = {r["q"]: r["quantile"] for r in exact_quantiles(df, "g", "v", qs).collect()}
+    assert got == {q: pytest.approx(np.quantile(values, q), abs=1e-12) for q in qs}
 
 
 def test_top_k_positions_and_ties(spark):
