@@ -14,10 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "linkrank",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: adaptive execution on,
-    the UI off and times in UTC. Cluster deployments set these in their own
+    the UI off, times in UTC, checkpoints removed once nothing refers to them,
+    and running results of streams kept on disk instead of the heap. Cluster deployments set these in their own
     configuration instead."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -26,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "linkrank",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -13,24 +13,17 @@ aggregates, and the log skips micro-batches it already committed.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkrank.functions.tokens import record_tokens
+from linkrank.operators.snapshot import latest_by_id
 from linkrank.sources.dump import DUMP_SCHEMA, classify_records
 from linkrank.streaming import upsert_log as log
 
-# Ship this module's code with the tasks that run it, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SNAPSHOT_SCHEMA = "title string, rev_id bigint, rev_ts timestamp, links array<string>"
 COUNTS_SCHEMA = "title string, records bigint, last_ts timestamp"
 WORDS_SCHEMA = "word string, count bigint"
@@ -158,54 +151,42 @@ def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return log.current(rows, ["word"]).select("word", "count")
 
 
-WINNER_STATE_SCHEMA = "rev_id long, links array<string>"
-
-
-def _better(a: tuple, b: tuple | None) -> bool:
-    # Greater rev_id, then greater links list (element-wise, longer wins on
-    # a common prefix); Python list order is exactly that.
-    return b is None or (a[0], a[1]) > (b[0], b[1])
-
-
-def _track_in_links(key, frames, state):
-    """Per title: keep the winning revision's id and links as state, and emit
-    the in-link changes when a new winner replaces it (+1 for each of its
-    links, -1 for each link of the one it replaces). Rows arrive in pandas
-    batches, so a heavily edited title is never held whole."""
-    old = None
-    if state.exists:
-        rev_id, links = state.get
-        old = (int(rev_id), list(links))
-    best = old
-    for pdf in frames:
-        top = pdf[pdf["rev_id"] == pdf["rev_id"].max()]
-        for rev_id, links in zip(top["rev_id"], top["links"]):
-            cand = (int(rev_id), list(links))
-            if _better(cand, best):
-                best = cand
-    if best is None or best == old:
-        return
-    state.update((best[0], best[1]))
-    if old is not None and old[1] == best[1]:
-        return
-    plus = pd.Series(best[1], dtype=object).value_counts()
-    minus = pd.Series(old[1] if old else [], dtype=object).value_counts()
-    change = plus.sub(minus, fill_value=0)
-    change = change[change != 0]
-    if len(change):
-        yield pd.DataFrame({"title": change.index.astype(object),
-                            "delta": change.values.astype("int64")})
+def _in_degree_sink(table: str):
+    """Compare a micro-batch's winning revisions with the stored ones; store those
+    that win, and the links they add and take away, under one commit."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if not log.is_committed(spark, table, epoch):
+            attempt = log.new_attempt()
+            stored = log.current(log.read_part(spark, table, "winners", SNAPSHOT_SCHEMA,
+                                               before_epoch=epoch), ["title"])
+            old = stored.select("title", F.struct("rev_id", "links", "rev_ts").alias("old"))
+            fresh = latest_by_id(batch).join(old, "title", "left")
+            won = fresh.where(F.col("old").isNull()
+                              | (F.struct("rev_id", "links", "rev_ts") > F.col("old")))
+            log.write_epoch(won.select("title", "rev_id", "rev_ts", "links",
+                                       F.col("old.links").alias("replaced")),
+                            table, "winners", epoch, attempt)
+            written = spark.read.schema(f"{SNAPSHOT_SCHEMA}, replaced array<string>").parquet(
+                log.attempt_path(table, "winners", epoch, attempt))
+            changes = (written.select(F.explode("links").alias("title"), F.lit(1).alias("delta"))
+                       .unionByName(written.select(F.explode("replaced").alias("title"),
+                                                   F.lit(-1).alias("delta")))
+                       .groupBy("title").agg(F.sum("delta").alias("delta"))
+                       .where(F.col("delta") != 0))
+            log.write_epoch(changes, table, "changes", epoch, attempt)
+            log.commit(spark, table, epoch, attempt)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            log.compact(spark, table, "winners", SNAPSHOT_SCHEMA, ["title"], epoch)
+            log.compact(spark, table, "changes", DELTA_SCHEMA, ["title"], epoch, how="sum")
+    return sink
 
 
 def run_in_degrees(records: DataFrame, paths: StreamPaths) -> None:
-    """In-link counts of the current graph, kept up to date as winners are
-    replaced: a stateful operator keyed by title emits in-link changes,
-    appended exactly once to a Parquet folder by the file sink."""
-    changes = _valid(records).select("title", "rev_id", "links").groupBy("title") \
-        .applyInPandasWithState(_track_in_links, DELTA_SCHEMA, WINNER_STATE_SCHEMA,
-                                "append", GroupStateTimeout.NoTimeout)
-    query = (changes.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{paths.table}/in_link_changes")
+    """In-link counts of the current graph, kept up to date as winning revisions
+    are replaced. A title's revisions are reduced to one within each task before
+    the shuffle, so a heavily edited title costs one row per task."""
+    query = (_valid(records).writeStream.foreachBatch(_in_degree_sink(paths.table))
              .option("checkpointLocation", f"{paths.checkpoint}/in_degrees")
              .trigger(availableNow=True).start())
     _run(query)
@@ -214,6 +195,6 @@ def run_in_degrees(records: DataFrame, paths: StreamPaths) -> None:
 def read_in_degrees(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current in-degrees: the in-link changes summed per page (partial sums
     per task, so a hub page costs one row per task)."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{paths.table}/in_link_changes")
+    deltas = log.read_part(spark, paths.table, "changes", DELTA_SCHEMA)
     return (deltas.groupBy("title").agg(F.sum("delta").cast("bigint").alias("in_degree"))
             .where(F.col("in_degree") > 0))
