@@ -35,3 +35,37 @@ def long_form(comparison: DataFrame, runs: Sequence[str], prefix: str = "pr_",
     return (comparison.select("title", stacked.alias("s"))
             .select(F.col(f"s.{run_col}").alias(run_col), "title", "s.rank")
             .where(F.col("rank").isNotNull()))
+
+
+def agreement(scores: DataFrame) -> DataFrame:
+    """One row per pair of different runs in ``(run, title, rank)``, the smaller
+    name first: titles in both and in one only, how many scores agree to single
+    precision, and the mean and greatest difference.
+
+    A title's list has one entry per run, as a repeated title counts with its
+    greatest score, so its pairs grow with the number of runs only. A run paired
+    with itself gives its number of titles."""
+    per_title = (scores.groupBy("run", "title").agg(F.max("rank").alias("rank"))
+                 .groupBy("title").agg(F.sort_array(F.collect_list(F.struct("run", "rank"))).alias("s")))
+    pairs = per_title.select("s", F.posexplode("s").alias("i", "a")).select(
+        "a", F.explode(F.slice("s", F.col("i") + 1, F.size("s"))).alias("b"))
+    a, b = F.col("a.rank"), F.col("b.rank")
+    gap = F.abs(a - b)
+    met = pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("in_both"),
+        F.count(F.when(gap <= 1e-5 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)), True))
+        .alias("agreeing"),
+        F.avg(gap).alias("mean_difference"), F.max(gap).alias("max_difference")).checkpoint()
+    runs = met.where(F.col("run_a") == F.col("run_b")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("run_a").alias("run"), F.col("in_both").alias("n"))))
+        .alias("s"))
+    every = runs.select("s", F.posexplode("s").alias("i", "a")).select(
+        "a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("b")).select(
+        F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"),
+        F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+    both = F.coalesce("in_both", F.lit(0).cast("bigint"))
+    return every.join(met, ["run_a", "run_b"], "left").select(
+        "run_a", "run_b", both.alias("in_both"), (F.col("n_a") - both).alias("only_a"),
+        (F.col("n_b") - both).alias("only_b"),
+        F.coalesce("agreeing", F.lit(0).cast("bigint")).alias("agreeing"),
+        "mean_difference", "max_difference")

@@ -14,8 +14,8 @@ def parse_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Typed revisions ``(title, rev_id, rev_ts, links)`` of every valid
     record; malformed records are written aside with their reason.
 
-    The dump is checked in one pass and written partitioned by outcome under
-    ``out_dir/parsed``; the returned table reads the valid partition.
+    The dump is checked in one pass and written with each record's outcome under
+    ``out_dir/parsed``; the returned table reads the valid rows of it.
     """
     out = output_dir(spark, out_dir, "parse_dump")
     return parse_and_quarantine(spark, data_dir, out).revisions

@@ -11,12 +11,17 @@ from linkrank.operators.runs import compare_runs, long_form
 from linkrank.operators.snapshot import latest_by_id, latest_by_time, snapshot_as_of
 from linkrank.operators.stats import approx_quantiles, describe
 from linkrank.operators.topk import top_k
-from linkrank.plans.common import (output_dir, parse_and_quarantine, parse_cutoff, parse_rounds,
-                                   revisions, table_path)
-from linkrank.plans.graph_jobs import LATEST_SNAPSHOT_SQL, YEAR_CUTOFFS, snapshot_as_of_sql
-from linkrank.sources.results import load_rank_results, load_rank_state
-from linkrank.sources.sinks import (new_version, state_lines, write_adjacency_json, write_pairs,
-                                    write_rank_state, write_ranks)
+from linkrank.plans.common import (dump_records, output_dir, parse_and_quarantine, parse_cutoff,
+                                   parse_rounds, revisions, table_path)
+from linkrank.plans.graph_jobs import (LATEST_SNAPSHOT_SQL, YEAR_CUTOFFS, merge_into_snapshot,
+                                       snapshot_as_of_sql)
+from linkrank.session import checkpoint_root
+from linkrank.sources.dump import (classify_records, read_dump_text, record_categories,
+                                   write_parsed)
+from linkrank.sources.results import (LoadedState, load_rank_results, load_rank_state,
+                                      read_state_files)
+from linkrank.sources.sinks import (latest_version, new_version, write_adjacency_json, write_pairs,
+                                    write_rank_state, write_ranks, write_table)
 
 VARIANT_COLUMNS = {"dedup": "pr_dedup", "as_of": "pr_as_of", "voted_only": "pr_voted_only",
                    "multigraph": "pr_multigraph"}
@@ -38,12 +43,12 @@ def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
                            out_dir: str | None = None, parsed: str | None = None) -> DataFrame:
     """The dedup rule in 32-bit floats, printed as a cluster job that keeps
     scores as floats prints them: ``title score`` with the float's shortest
-    decimal form (``0.14999998``, ``1.0E-5``).
+    decimal form (``0.14999998``, ``1.0E-5``). The last digits may differ from
+    that job's: its own depend on the order in which votes arrive.
 
     Returns ``title``, ``rank`` (the float score, widened exactly to double)
     and ``line`` (the output line), and writes the lines as a new version of
-    ``out_dir/ranks``. Votes are summed exactly and rounded once, so the
-    result does not depend on the order votes arrive in.
+    ``out_dir/ranks``. Votes are summed in double precision and rounded once.
     """
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_dedup_float_exact")
@@ -286,15 +291,38 @@ def checkpoint_rank_state(spark: SparkSession, data_dir: str, rounds=10,
 
 def resume_ranking(spark: SparkSession, data_dir: str, more_rounds=3,
                    out_dir: str | None = None) -> DataFrame:
-    """Continue a stopped ranking from saved state lines for more rounds.
+    """Continue a stopped ranking from the state lines of the ``rank_state``
+    table for more rounds; see :func:`continue_ranking`."""
+    lines = spark.read.parquet(table_path(data_dir, "rank_state"))
+    return continue_ranking(load_rank_state(lines), parse_rounds(more_rounds, 3),
+                            output_dir(spark, out_dir, "resume_ranking"))
+
+
+def resume_from_files(spark: SparkSession, state_path: str, more_rounds=3,
+                      out_dir: str | None = None) -> DataFrame:
+    """Continue from the state files :func:`checkpoint_rank_state` saved (a
+    folder or a glob). Titles may hold tabs there, as links never do."""
+    loaded = load_rank_state(read_state_files(spark, state_path), tabs_in_titles=True)
+    return continue_ranking(loaded, parse_rounds(more_rounds, 3),
+                            output_dir(spark, out_dir, "resume_from_files"))
+
+
+def rank_across_restart(spark: SparkSession, data_dir: str, first_rounds=7, more_rounds=3,
+                        out_dir: str | None = None) -> DataFrame:
+    """Rank the latest graph in two runs: the first saves its state and stops,
+    the second knows only the saved files. Scores equal those of one long run."""
+    out = output_dir(spark, out_dir, "rank_across_restart")
+    checkpoint_rank_state(spark, data_dir, first_rounds, f"{out}/first")
+    return resume_from_files(spark, latest_version(spark, f"{out}/first/state"), more_rounds,
+                             f"{out}/second")
+
+
+def continue_ranking(loaded: LoadedState, n: int, out: str) -> DataFrame:
+    """Run ``n`` more rounds from a loaded state.
 
     Invalid lines and titles with conflicting lines are written aside. The
     new state goes out in the same format, and the last round's scores as
     ``title score`` lines."""
-    n = parse_rounds(more_rounds, 3)
-    out = output_dir(spark, out_dir, "resume_ranking")
-    lines = spark.read.parquet(table_path(data_dir, "rank_state")).select("line")
-    loaded = load_rank_state(lines)
     loaded.rejected.write.mode("errorifexists").parquet(new_version(f"{out}/rejected"))
     g = pagerank.prepare_graph(loaded.state.select("title", "links"))
     ranks = pagerank.iterate(g, loaded.state.select("title", "rank"), n, prepared=True)
@@ -304,6 +332,88 @@ def resume_ranking(spark: SparkSession, data_dir: str, more_rounds=3,
     return state
 
 
+def merge_and_settle(records: DataFrame, state_dir: str, tolerance: float = 5e-4) -> DataFrame:
+    """Merge new dump records into the snapshot kept in ``state_dir`` and carry
+    on from its saved scores until every score is settled.
+
+    ``tolerance`` bounds each score's relative error. A page's score is what
+    flows to it when every page gives off ``1 - d``; when no score moved by more than
+    ``tolerance * (1 - d)`` in a round, all that can still flow to it is
+    at most ``tolerance`` times its score. New pages start at 1.0. The snapshot and
+    the scores are saved as new versions for the next call."""
+    spark, damping = records.sparkSession, 0.85
+    fresh = write_parsed(records, new_version(f"{state_dir}/parsed")).revisions
+    old = latest_version(spark, f"{state_dir}/snapshot")
+    snapshot = latest_by_id(fresh) if old is None else merge_into_snapshot(
+        spark.read.parquet(old), fresh)
+    snapshot = spark.read.parquet(write_table(snapshot, f"{state_dir}/snapshot"))
+    g = pagerank.prepare_graph(variants.dedup_graph(snapshot))
+    start = variants.pages_of(g).withColumn("rank", F.lit(1.0))
+    saved = latest_version(spark, f"{state_dir}/scores")
+    if saved is not None:
+        scores = spark.read.parquet(saved).withColumnRenamed("rank", "saved")
+        start = start.join(scores, "title", "left").select(
+            "title", F.coalesce("saved", "rank").alias("rank"))
+
+    def settled(i: int, before: DataFrame, after: DataFrame) -> bool:
+        moved = pagerank.round_residuals(before, after).select("max_change").first()[0]
+        return moved <= tolerance * (1 - damping)
+
+    # Changes shrink by the damping factor each round, so the loop always ends.
+    ranks = pagerank.iterate(g, start, 1000, damping, stop=settled, prepared=True)
+    return spark.read.parquet(write_table(ranks, f"{state_dir}/scores"))
+
+
+def refresh_ranking(spark: SparkSession, data_dir: str, boundary: str = "histdump-p000-c001.txt",
+                    out_dir: str | None = None) -> DataFrame:
+    """Bring a settled ranking of the latest graph up to date with the dump
+    files sorting at or after ``boundary``.
+
+    The first run over ``out_dir`` ranks the files before it; later runs find
+    that snapshot and its scores there and only add the new files."""
+    out = output_dir(spark, out_dir, "refresh_ranking")
+    records = dump_records(spark, data_dir)
+    if latest_version(spark, f"{out}/scores") is None:
+        merge_and_settle(records.where(F.col("dump_file") < F.lit(boundary)), out)
+    return merge_and_settle(records.where(F.col("dump_file") >= F.lit(boundary)), out)
+
+
+def rank_text_dump(spark: SparkSession, dump_path: str, cutoff=None, rounds=10,
+                   out_dir: str | None = None) -> DataFrame:
+    """Dump text files in, rank file out: the point-in-time ranking (default
+    cutoff 2007-01-01T00:00:00Z) of the files at ``dump_path`` (a file, a folder or
+    a glob). Malformed records are set aside with their reason."""
+    n = parse_rounds(rounds)
+    out = output_dir(spark, out_dir, "rank_text_dump")
+    parsed = write_parsed(read_dump_text(spark, dump_path), new_version(f"{out}/parsed"))
+    ranks = variants.rank_as_of(parsed.revisions, parse_cutoff(cutoff, utc(2007)), n)
+    write_ranks(ranks, f"{out}/ranks", order="rank")
+    return ranks
+
+
+def category_ranks(spark: SparkSession, data_dir: str, cutoff=None, rounds=10) -> DataFrame:
+    """Point-in-time scores (default cutoff 2007-01-01T00:00:00Z) summed up by
+    article category: which topics hold the most score.
+
+    An article counts fully in each category of its chosen revision; should
+    records tie for that choice, in the categories of all of them."""
+    at = parse_cutoff(cutoff, utc(2007))
+    checkpoint_root(spark)
+    revs = classify_records(dump_records(spark, data_dir)).select(F.inline(F.when(
+        F.col("outcome") == F.lit("ok"), F.array(F.struct(
+            "title", "rev_id", "rev_ts", "links",
+            record_categories(F.col("record")).alias("categories")))))).checkpoint()
+    ranks = variants.rank_as_of(revs.drop("categories"), at, parse_rounds(rounds))
+    # Articles without a category need no row, and repeated records give one.
+    held = revs.select("title", "rev_id", "rev_ts", "links", F.explode("categories").alias("category"))
+    chosen = snapshot_as_of(revs, at)
+    members = held.join(chosen, ["title", "rev_id", "rev_ts", "links"], "left_semi").select(
+        "title", "category").distinct()
+    return members.join(ranks, "title").groupBy("category").agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("rank").alias("total_rank"),
+        F.max("rank").alias("top_rank"))
+
+
 # Ranking rules a request may name, exactly as typed.
 REQUEST_VARIANTS = ("dedup", "as_of", "voted_only", "multigraph")
 
@@ -400,11 +510,6 @@ def check_run_against_file(spark: SparkSession, data_dir: str, run: str = "mr_r1
     return joined.select("title", "computed", "recorded", status.alias("status"))
 
 
-def state_text(state: DataFrame) -> DataFrame:
-    """State rows rendered as the tab-and-pipe lines they are saved as."""
-    return state_lines(state)
-
-
 # Reference SQL (DuckDB, over the input tables as views of the same names).
 # Scores differ from Spark's only by floating-point summation order, so these
 # are compared within a tolerance.

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import runs as R
 from linkrank.operators.stats import describe
 from linkrank.plans.common import output_dir, table_path
+from linkrank.session import checkpoint_root
 from linkrank.sources.results import load_rank_results as parse_results
+from linkrank.sources.results import read_result_files
 from linkrank.sources.sinks import new_version
 
 # Runs recorded in the result table, in the order their columns appear.
@@ -43,6 +45,17 @@ def comparison_tail(spark: SparkSession, data_dir: str, n: int = 60, runs=RESULT
     return R.comparison_tail(compare_runs(spark, data_dir, runs), n)
 
 
+def compare_result_files(spark: SparkSession, pattern: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """How far the runs agree whose result files match ``pattern``: one row per
+    pair of runs. Unreadable lines go to ``out_dir/rejected`` with their file."""
+    loaded = parse_results(read_result_files(spark, pattern), finite=True)
+    out = output_dir(spark, out_dir, "compare_result_files")
+    loaded.rejected.write.mode("errorifexists").parquet(new_version(f"{out}/rejected"))
+    checkpoint_root(spark)
+    return R.agreement(loaded.scores)
+
+
 # Reference SQL (DuckDB, over the input tables as views of the same names).
 LOAD_RANK_RESULTS_SQL = r"""
 WITH parsed AS (

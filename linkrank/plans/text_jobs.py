@@ -9,14 +9,16 @@ from linkrank.operators.text import word_count_lines, word_count_records
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import dump_records, output_dir
 from linkrank.sources.dump import read_lines
-from linkrank.sources.sinks import write_pairs
+from linkrank.sources.sinks import write_pairs, write_table
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of space-separated tokens over every record's text, written as
     ``(word,count)`` lines to a new folder."""
     out = output_dir(spark, out_dir, "word_count")
-    counts = word_count_records(dump_records(spark, data_dir))
+    # Counted once: the lines and the returned table both come from the written one.
+    counts = spark.read.parquet(
+        write_table(word_count_records(dump_records(spark, data_dir)), f"{out}/counts"))
     write_pairs(counts, "word", "count", f"{out}/pairs")
     return counts
 

@@ -34,14 +34,16 @@ def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
     blank-line-terminated record.
 
     ``lineSep`` makes the text source split files at blank lines, so big dumps
-    are read in parallel splits without losing or repeating a record. Empty
-    pieces, which stray extra blank lines leave, are skipped; a record's own
-    leading newline stays and the check below deals with it.
+    are read in parallel splits without losing or repeating a record. Extra blank
+    lines leave pieces without text, which are skipped, or newlines around a record:
+    those after it are removed here, those before it by the record check. Where a
+    file is divided within several empty lines, the record after them may come twice,
+    which changes no snapshot or ranking, as dumps hold repeated records anyway.
     """
     text = spark.read.option("lineSep", "\n\n").text(path)
-    return (text.where(F.col("value") != F.lit(""))
-            .select(F.col("_metadata.file_name").alias("dump_file"),
-                    F.col("value").alias("record")))
+    return (text.select(F.col("_metadata.file_name").alias("dump_file"),
+                        F.rtrim("value", F.lit("\n")).alias("record"))
+            .where(F.col("record") != F.lit("")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,36 +90,16 @@ def _checked(records: DataFrame) -> DataFrame:
     return s4.select("*", outcome.alias("outcome"))
 
 
-def record_outcome(record: Column) -> Column:
-    """The first rule a record breaks, or ``ok``, as one column expression.
+def classify_records(records: DataFrame) -> DataFrame:
+    """Adds ``outcome``, the first rule a record breaks or ``ok``, and the typed
+    revision columns, which are null unless the outcome is ``ok``.
 
     Leading newlines are removed first. Rules, in order: no carriage return
     (``crlf``); at least four lines (``too_few_lines``); line 0 has at least
     five space-separated tokens with a non-empty token 3 (``bad_header``);
     token 2 is a decimal 64-bit integer (``bad_rev_id``); token 4 is a real
     ISO 8601 instant with ``Z`` or an offset (``bad_time``); line 3 is ``MAIN``
-    or starts with ``MAIN `` (``bad_main``). :func:`classify_records` applies
-    the same rules to a whole table more cheaply.
-    """
-    body = F.ltrim(record, F.lit("\n"))
-    line0 = F.substring_index(body, "\n", 1)
-    line3 = F.substring_index(F.substring_index(body, "\n", 4), "\n", -1)
-    tokens = F.split(line0, " ", -1)
-    rev_text = F.get(tokens, 2)
-    return (F.when(F.instr(body, "\r") > 0, F.lit("crlf"))
-            .when(F.octet_length(F.substring_index(body, "\n", 3)) >= F.octet_length(body),
-                  F.lit("too_few_lines"))
-            .when((F.size(tokens) < 5) | (F.get(tokens, 3) == F.lit("")), F.lit("bad_header"))
-            .when(~rev_text.rlike(r"^-?[0-9]+$") | rev_text.try_cast("bigint").isNull(),
-                  F.lit("bad_rev_id"))
-            .when(parse_instant(F.get(tokens, 4)).isNull(), F.lit("bad_time"))
-            .when(~((line3 == F.lit("MAIN")) | line3.startswith("MAIN ")), F.lit("bad_main"))
-            .otherwise(F.lit("ok")))
-
-
-def classify_records(records: DataFrame) -> DataFrame:
-    """Adds ``outcome`` (see :func:`record_outcome`) and the typed revision
-    columns, which are null unless the outcome is ``ok``."""
+    or starts with ``MAIN `` (``bad_main``)."""
     c = _checked(records)
     ok = F.col("outcome") == F.lit("ok")
     return c.select(
@@ -198,3 +180,10 @@ def first_line_title(record: Column) -> Column:
     """Token 3 of the first line after leading newlines are removed, or null."""
     line0 = F.substring_index(F.regexp_replace(record, r"^\n+", ""), "\n", 1)
     return F.get(F.split(line0, " ", -1), 3)
+
+
+def record_categories(record: Column) -> Column:
+    """Categories named in a record's second line, ``CATEGORY`` and names
+    separated by spaces or tabs; none if the line has another form."""
+    line = F.get(F.split(F.ltrim(record, F.lit("\n")), "\n", 3), 1)
+    return F.when(line.startswith("CATEGORY "), split_links(F.substring(line, 10, 1 << 30)))

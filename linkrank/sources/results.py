@@ -19,9 +19,14 @@ def run_label(file_name: Column) -> Column:
 
 
 def read_result_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Raw result text files as ``(file_name, line)`` rows."""
-    return spark.read.text(pattern).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    """Raw result text as ``(file_name, line)`` rows. ``pattern`` may match files
+    or folders of part files; ``file_name`` is the name that it matched."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    depth = fs.makeQualified(path).toUri().getPath().count("/")
+    local = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    name = F.url_decode(F.replace(F.get(F.split(local, "/"), depth), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(pattern).select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def classify_result_lines(lines: DataFrame) -> DataFrame:
@@ -50,10 +55,14 @@ class LoadedResults:
     rejected: DataFrame
 
 
-def load_rank_results(lines: DataFrame) -> LoadedResults:
+def load_rank_results(lines: DataFrame, finite: bool = False) -> LoadedResults:
     """``(run, title, rank)`` for every readable line, repeats kept; the rest
-    set aside with the reason."""
+    set aside with the reason. With ``finite``, so are infinite and NaN scores."""
     c = classify_result_lines(lines)
+    if finite:
+        # A finite number minus itself is 0; the others give NaN.
+        c = c.withColumn("problem", F.when(F.isnan(F.col("rank") - F.col("rank")), F.lit("not_finite"))
+                         .otherwise(F.col("problem")))
     return LoadedResults(
         c.where(F.col("problem").isNull()).select("run", "title", "rank"),
         c.where(F.col("problem").isNotNull()).select("file_name", "line", "problem"))
@@ -75,17 +84,19 @@ class LoadedState:
     rejected: DataFrame
 
 
-def classify_state_lines(lines: DataFrame) -> DataFrame:
+def classify_state_lines(lines: DataFrame, tabs_in_titles: bool = False) -> DataFrame:
     """Parses state lines into typed columns plus ``problem``.
 
-    Title is the text before the first tab; the rest splits at '|' into at
+    Title is the text before the first tab, or the last one if titles may
+    hold tabs; the rest splits at '|' into at
     most three parts: a finite decimal rank, a non-negative integer
     out-degree, and links split at single spaces with empty strings dropped
     (a '|' after the second stays inside a target). The out-degree must
     equal the number of links.
     """
     line = F.col("line")
-    tab = F.instr(line, "\t")
+    tab = (F.length(line) - F.length(F.substring_index(line, "\t", -1)) if tabs_in_titles
+           else F.instr(line, "\t"))
     title = F.when(tab > 0, F.substring(line, F.lit(1), tab - 1))
     rest = F.when(tab > 0, F.substring(line, tab + 1, F.lit(1 << 30)))
     parts = F.split(rest, r"\|", 3)
@@ -106,14 +117,14 @@ def classify_state_lines(lines: DataFrame) -> DataFrame:
                         degree.alias("out_degree"), links.alias("links"), problem.alias("problem"))
 
 
-def load_rank_state(lines: DataFrame) -> LoadedState:
+def load_rank_state(lines: DataFrame, tabs_in_titles: bool = False) -> LoadedState:
     """Valid state, one row per title, and the lines set aside.
 
     Identical lines count once. Invalid lines are set aside, and so are all
     lines of a title that has two different valid lines (the state would be
     ambiguous). The title-level check is one aggregation keyed by title.
     """
-    c = classify_state_lines(lines.select("line").distinct())
+    c = classify_state_lines(lines.select("line").distinct(), tabs_in_titles)
     valid = c.where(F.col("problem").isNull())
     per_title = valid.groupBy("title").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct("rank", "out_degree", "links")).alias("s"))

@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from golden import dump_text
-from pyspark.sql import functions as F
 
-from linkrank.sources.dump import (classify_records, parse_dump, read_dump_text,
-                                   record_outcome)
+from linkrank.sources.dump import classify_records, parse_dump, read_dump_text
 
 UTC = dt.timezone.utc
 
@@ -19,8 +17,8 @@ def _records(spark, texts):
 
 
 def _outcomes(spark, texts):
-    df = _records(spark, texts).select(record_outcome(F.col("record")).alias("o"))
-    return [r["o"] for r in df.collect()]
+    outcomes = {r["record"]: r["outcome"] for r in classify_records(_records(spark, texts)).collect()}
+    return [outcomes[t] for t in texts]
 
 
 def test_valid_record_is_typed(spark):
