@@ -45,11 +45,14 @@ def backlinks(edges: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("src")).alias("sources"))
 
 
-def _page_mentions(snapshot: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per page an article names: itself first (``own``), then its links."""
-    return snapshot.select(
-        *columns, F.posexplode(F.concat(F.array("title"), "links")).alias("pos", "page")
-    ).withColumn("own", F.col("pos") == 0)
+def page_mentions(snapshot: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per page an article names, itself first (``own``), then its links,
+    beside ``columns`` of the article. These are worked out before the links are
+    spread, once per article, so no row carries or rereads the whole list."""
+    listed = snapshot.select(*columns, F.concat(F.array("title"), "links").alias("_pages"))
+    kept = [c for c in listed.columns if c != "_pages"]
+    return listed.select(*kept, F.posexplode("_pages").alias("pos", "page")).select(
+        *kept, "page", (F.col("pos") == 0).alias("own"))
 
 
 def page_table(snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +60,7 @@ def page_table(snapshot: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     is_article, out_degree, in_degree)``; ``out_degree`` is null without a revision.
 
     One pass over the snapshot and one partially aggregated shuffle, no join."""
-    rows = _page_mentions(snapshot, *keys, F.size("links").alias("n_links"))
+    rows = page_mentions(snapshot, *keys, F.size("links").alias("n_links"))
     return rows.groupBy(*keys, F.col("page").alias("title")).agg(
         F.max("own").alias("is_article"),
         F.max(F.when(F.col("own"), F.col("n_links"))).alias("out_degree"),
@@ -68,7 +71,7 @@ def link_only_pages(snapshot: DataFrame) -> DataFrame:
     """Targets without a revision, with in-degree and distinct linking
     articles. Links are first counted per page and source, which spreads a
     heavily linked page over many tasks."""
-    rows = _page_mentions(snapshot, F.col("title").alias("src"))
+    rows = page_mentions(snapshot, F.col("title").alias("src"))
     per_source = rows.groupBy("page", "src").agg(
         F.count(F.lit(1)).alias("links"), F.max("own").alias("own"))
     per_page = per_source.groupBy(F.col("page").alias("title")).agg(

@@ -140,18 +140,19 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are grouped by title, malformed ones under a null title, keeping
     each title's record count and latest revision; the page table built from
     that holds everything the figures need."""
-    classified = classify_records(dump_records(spark, data_dir))
+    # A generator keeps the record check from being copied into each use of its columns.
+    classified = classify_records(dump_records(spark, data_dir)).select(
+        F.inline(F.array(F.struct("title", "rev_id", "rev_ts", "links"))))
     per_title = classified.groupBy("title").agg(
         F.count(F.lit(1)).alias("records"), F.max(F.struct("rev_id", "links", "rev_ts")).alias("w"))
     links, title = F.coalesce("w.links", F.array().cast("array<string>")), F.col("title")
     snap = per_title.select("records", title, links.alias("links"))
     links = F.col("links")
-    mentions = snap.select(
-        "records", F.size(links).alias("n_links"),
+    mentions = G.page_mentions(
+        snap, "records", F.size(links).alias("n_links"),
         (F.size(F.array_distinct(links)) < F.size(links)).alias("repeats"),
-        F.coalesce(F.array_contains(links, title), F.lit(False)).alias("self_links"),
-        F.posexplode(F.concat(F.array(title), links)).alias("pos", "page"))
-    own = F.col("pos") == 0
+        F.coalesce(F.array_contains(links, title), F.lit(False)).alias("self_links"))
+    own = F.col("own")
     pages = mentions.groupBy("page").agg(
         F.max(own).alias("article"), F.max(~own).alias("linked"),
         *(F.max(F.when(own, F.col(c))).alias(c)
