@@ -33,12 +33,12 @@ class Forest:
         return 1 / (1 + np.exp(-total))
 
 
-def train(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4,
+def train(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, trees: int = 60, depth: int = 4,
           bins: int = 64, rate: float = 0.15, smoothing: float = 5.0) -> Forest:
-    """Fit a forest. With a single label, or no row at all, every prediction is
-    the smoothed share of label 1."""
+    """Fit a forest; a row counts as often as its weight says. With a single label,
+    or no row at all, every prediction is the smoothed share of label 1."""
     n, width = rows.shape
-    share = (labels.sum() + 0.5) / (n + 1)
+    share = (weights @ labels + 0.5) / (weights.sum() + 1)
     base = float(np.log(share / (1 - share)))
     inner = 2**depth - 1
     feature = np.zeros((trees, inner), np.int64)
@@ -51,7 +51,7 @@ def train(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4,
     score = np.full(n, base)
     for tree in range(trees):
         p = 1 / (1 + np.exp(-score))
-        slope, curve = labels - p, p * (1 - p)
+        slope, curve = weights * (labels - p), weights * p * (1 - p)
         node = np.zeros(n, np.int64)
         for level in range(depth):
             count = 2**level

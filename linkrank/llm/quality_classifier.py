@@ -61,12 +61,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
         for batch in chunks(batches, "text"):
             yield pa.record_batch({
                 "id": batch.column("id").cast(pa.string()), "label": batch.column("label"),
+                "weight": batch.column("weight"),
                 "row": pa.array(text_statistics(batch.column("text")).tolist(), pa.list_(pa.float64()))})
 
-    rows = sorted(map(tuple, sample.mapInArrow(describe, "id string, label int, row array<double>").collect()))
+    rows = sorted(map(tuple, sample.mapInArrow(describe, "id string, label int, weight double, row array<double>").collect()))
     width = text_statistics(pa.array([""])).shape[1]
-    return train(np.array([r[2] for r in rows], float).reshape(-1, width),
-                 np.array([r[1] for r in rows], float))
+    return train(np.array([r[3] for r in rows], float).reshape(-1, width),
+                 np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float))
 
 
 def score_quality(docs: DataFrame, forest: Forest, id_col: str = "doc_id",

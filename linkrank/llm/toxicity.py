@@ -118,20 +118,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     def worst(batches):
         for batch in chunks(batches, "text"):
             two = worst_words(batch.column("text"), table, offset)
-            yield pa.record_batch({"label": batch.column("label"), "first": two[:, 0], "second": two[:, 1]})
+            yield pa.record_batch({"label": batch.column("label"), "weight": batch.column("weight"),
+                                   "first": two[:, 0], "second": two[:, 1]})
 
-    rows = np.array(sample.mapInArrow(worst, "label int, first double, second double").collect(), float)
-    return Model(table, offset, _fit_curve(rows[:, 1:], rows[:, 0]))
+    rows = np.array(sample.mapInArrow(
+        worst, "label int, weight double, first double, second double").collect(), float)
+    return Model(table, offset, _fit_curve(rows[:, 2:], rows[:, 0], rows[:, 1]))
 
 
-def _fit_curve(values: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Logistic regression with a small penalty, by Newton steps."""
+def _fit_curve(values: np.ndarray, labels: np.ndarray, counted: np.ndarray, rounds: int = 25) -> np.ndarray:
+    """Logistic regression with a small penalty, by Newton steps; a row counts as
+    often as ``counted`` says."""
     rows = np.column_stack([values, np.ones(len(values))])
     weights = np.zeros(rows.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-rows @ weights))
-        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
-        weights += np.linalg.solve(bend, rows.T @ (labels - p) - 0.1 * weights)
+        bend = (rows * (counted * p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
+        weights += np.linalg.solve(bend, rows.T @ (counted * (labels - p)) - 0.1 * weights)
     return weights
 
 

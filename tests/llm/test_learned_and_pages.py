@@ -24,6 +24,20 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert _accuracy(spark, folder, document_toxicity(spark, folder), "toxic") > 0.9
 
 
+def test_scores_keep_the_share_of_labels_in_a_cut_sample(spark):
+    # Made-up texts: "grumblefex" stands in 5 of 10 toxic ones and in 5 of 90 others,
+    # so half of the texts with it are toxic.
+    rows = [(i, f"plain words here {i} " + "grumblefex" * (5 <= i % 100 < 15), int(i % 100 < 10)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    scores = [score_toxicity(docs, train_toxicity(docs, labels, per_class=150)),
+              score_quality(docs, train_quality(docs, labels, "toxic", per_class=150))]
+    for scored in scores:
+        found = {r.doc_id: r.score for r in scored.collect()}
+        assert 0.3 < found[5] < 0.7
+        assert 150 < sum(found.values()) < 250
+
+
 def test_classifiers_without_labels_and_with_null_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words"), (3, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
