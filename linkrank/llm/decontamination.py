@@ -24,7 +24,8 @@ SEEDS = ("1101100011", "1010011101", "1110010101", "1011101001")
 MIN_WORDS = 13
 #: Items with fewer words than a seed is long can't be told from everyday phrases.
 SHORTEST_ITEM = len(SEEDS[0])
-MIN_EQUAL = 0.8
+#: So many equal words make up for one that differs: four in five are equal.
+EQUAL_FOR_OTHER = 4
 #: Benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 
@@ -86,19 +87,23 @@ class Items:
             a, b = self.starts[of_item], self.starts[of_item + 1]
             first, last = max(a, starts[of_text] - shift), min(b, starts[of_text + 1] - shift)
             begin, end, equal = longest_overlap(text[first + shift:last + shift] == self.words[first:last])
-            if end - begin >= min(MIN_WORDS, b - a) and equal >= MIN_EQUAL * (end - begin):
+            if end - begin >= min(MIN_WORDS, b - a):
                 found = (end - begin, equal, int(first + shift + begin - starts[of_text]))
                 best[of_text, of_item] = max(best.get((of_text, of_item), found), found)
         return [(*pair, *found) for pair, found in sorted(best.items())]
 
 
 def longest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
-    """Begin, end and number of equal words of the stretch in which equal words
-    most outweigh the others, which count three times."""
-    total = np.r_[0, np.cumsum(np.where(equal, 1, -3))]
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    begin = int(end - total[:end + 1][::-1].argmin())
+    """Begin, end and number of equal words of the longest stretch of which four
+    in five words are equal; of several, the one with most equal words."""
+    total = np.r_[0, np.cumsum(np.where(equal, 1, -EQUAL_FOR_OTHER))]
+    # A stretch will do if the total doesn't fall over it. The lowest total so far
+    # only falls, so the first place where it is low enough can be looked up.
+    begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+    length = np.arange(len(total)) - begins
+    longest = np.flatnonzero(length == length.max())
+    end = int(longest[(total[longest] - total[begins[longest]]).argmax()])
+    begin = int(begins[end])
     return begin, end, int(equal[begin:end].sum())
 
 

@@ -16,7 +16,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe_codec import decode, encode, encoding_digests
-from linkrank.llm.decontamination import contaminated
+from linkrank.llm.decontamination import contaminated, longest_overlap
 from linkrank.llm.language_model import score_texts
 from linkrank.llm.quality_rules import apply_quality_rules
 from linkrank.llm.repeated_passages import without_repeats
@@ -125,6 +125,25 @@ def test_passages_are_found_despite_replaced_words(spark, docs):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, k) for i in holding for k in (1, 4)}
 
 
+def test_longest_overlap_is_the_longest():
+    pick = np.random.default_rng(3)
+    for n in [0, 1, *pick.integers(2, 30, 200)]:
+        equal = pick.random(n) < 0.8
+        fits = [(e - b, equal[b:e].sum()) for b in range(n + 1) for e in range(b, n + 1)
+                if 5 * equal[b:e].sum() >= 4 * (e - b)]
+        begin, end, count = longest_overlap(equal)
+        assert (end - begin, count) == max(fits) and count == equal[begin:end].sum()
+
+
+def test_an_item_is_found_wherever_a_word_is_replaced(spark):
+    item = [f"word{i}" for i in range(15)]
+    rows = [(k, " ".join(["before", *item[:k], "other", *item[k + 1:], "after"])) for k in range(15)]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                         spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.overlap_words, r.equal_words, r.first_word) for r in found) == [
+        (k, 15, 14, 1) for k in range(15)]
+
+
 def test_empty_tables(docs, vocabulary_file):
     none = docs.limit(0)
     for result in (count_tokens(none, vocabulary_file), encoding_digests(none, vocabulary_file), without_repeats(none),
