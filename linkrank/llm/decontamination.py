@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.arrow_text import chunks, hash_strings, words_of
 
-#: Positions of a window that count (1) or don't (0).
-SEEDS = ("1101100011", "1010011101", "1110010101", "1011101001")
+#: Positions of a window that count (1) or don't (0). Wherever two of ten words are
+#: replaced, one of the seeds ignores both; so every passage of which a fifth is
+#: replaced shares a window with its source.
+SEEDS = ("1110001110", "0100111011", "0001011111", "0011101011", "0111110100",
+         "1010110101", "1101100101", "1001111010", "1111010001")
 #: An overlap counts from so many words on, or if it is the whole of a shorter item.
 MIN_WORDS = 13
 #: Items with fewer words than a seed is long can't be told from everyday phrases.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import string
@@ -16,7 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe_codec import decode, encode, encoding_digests
-from linkrank.llm.decontamination import contaminated, longest_overlap
+from linkrank.llm.decontamination import SEEDS, contaminated, longest_overlap
 from linkrank.llm.language_model import score_texts
 from linkrank.llm.quality_rules import apply_quality_rules
 from linkrank.llm.repeated_passages import without_repeats
@@ -135,6 +136,14 @@ def test_longest_overlap_is_the_longest():
         assert (end - begin, count) == max(fits) and count == equal[begin:end].sum()
 
 
+def test_seeds_meet_every_placement_of_replaced_words():
+    # From 20 words on, one of the ten-word parts has two replaced words at most.
+    for n in range(10, 23):
+        for replaced in map(set, itertools.combinations(range(n), n // 5)):
+            assert any(all(seed[i] == "0" or at + i not in replaced for i in range(10))
+                       for at in range(n - 9) for seed in SEEDS), (n, replaced)
+
+
 def test_an_item_is_found_wherever_a_word_is_replaced(spark):
     item = [f"word{i}" for i in range(15)]
     rows = [(k, " ".join(["before", *item[:k], "other", *item[k + 1:], "after"])) for k in range(15)]
