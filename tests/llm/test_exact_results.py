@@ -118,6 +118,17 @@ def test_word_statistics_of_the_language_model(docs):
         assert row.score < 0
 
 
+def test_contexts_are_learned_from_all_blocks(spark):
+    # Made-up texts that all hold the same few phrases, in an order of their own.
+    pick = np.random.default_rng(4)
+    phrases = [" ".join(f"w{int(pick.zipf(1.3)) % 5000}" for _ in range(6)) for _ in range(300)]
+    rows = [(i, " ".join(pick.choice(phrases, 12))) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, parts = (score_texts(texts, block_bytes=size).where("held_out").agg({"score": "sum"}).first()[0]
+                    for size in (1 << 23, 1 << 13))
+    assert parts == pytest.approx(whole, rel=0.03)
+
+
 def test_passages_are_found_despite_replaced_words(spark, docs):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "a b"), (4, PASSAGE)], "item_id long, text string")
     holding = {i for i, t in enumerate(TEXTS) if t and "quick" in t}
