@@ -255,12 +255,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                              ).withColumnsRenamed({"id": id_col, **dict(zip(kept_columns, keep))})
 
 
+def _whole_letters(text: bytes) -> bytes:
+    return text.decode("utf-8", "ignore").encode()
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages taken out of ``text`` and ``n_chars``
-    counted anew. A letter of which only some bytes are left goes too."""
+    counted anew. A letter of which only some bytes are left goes too; texts
+    without repeats stay as they are."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = without_repeats(docs, keep=others).withColumn("text", text)
+
+    def whole_letters(batches):
+        for batch in chunks(batches, "kept"):
+            kept = zip(batch.column("kept").to_pylist(), batch.column("n_removed").to_pylist())
+            text = pa.array([_whole_letters(k) if removed else k for k, removed in kept], pa.binary())
+            yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", *others)}, "kept": text})
+
+    cut = without_repeats(docs, keep=others).select("doc_id", *others, "kept", "n_removed")
+    cut = cut.mapInArrow(whole_letters, cut.drop("n_removed").schema).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

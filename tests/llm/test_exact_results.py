@@ -20,7 +20,7 @@ from linkrank.llm.bpe_codec import decode, encode, encoding_digests
 from linkrank.llm.decontamination import SEEDS, contaminated, longest_overlap
 from linkrank.llm.language_model import score_texts
 from linkrank.llm.quality_rules import apply_quality_rules
-from linkrank.llm.repeated_passages import without_repeats
+from linkrank.llm.repeated_passages import cut_repeats, without_repeats
 from linkrank.llm.simhash import near_duplicates
 from linkrank.llm.token_counts import count_tokens
 
@@ -75,6 +75,14 @@ def test_repeated_bytes_go_from_later_documents(docs):
         assert (found[i].n_removed, found[i].n_spans) == (sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_replacement_characters_stay_in_texts(spark):
+    # Made-up texts with characters that a crawler couldn't read; the last one's "é" is cut in half.
+    rows = [(1, "caf\ufffd " + PASSAGE + "è", 0), (2, "no repeat \ufffd here", 0), (3, "th\ufffd. " + PASSAGE + "é", 0)]
+    found = by_id(cut_repeats(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")))
+    assert [found[i].text for i in (1, 2, 3)] == [rows[0][1], rows[1][1], "th\ufffd."]
+    assert found[3].n_chars == 4
+
+
 def test_fingerprints_and_groups(docs):
     prints = []
     for text in TEXTS:
