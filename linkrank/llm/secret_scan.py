@@ -226,9 +226,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets each pattern finds, a digest of their places,
     and the places of all secrets, confirmed keys and tokens included."""
     found = scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    spans = F.col("spans")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
     return found.select(
-        "doc_id", *(F.size(F.filter(spans, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in PATTERNS),
-        F.sha2(written_out(F.filter(spans, lambda s: s.kind.isin(*PATTERNS))), 256).alias("base_sha256"),
-        written_out(spans).alias("spans"))
+        "doc_id", *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(written_out(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        written_out(F.col("spans")).alias("spans"))
