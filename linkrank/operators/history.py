@@ -43,3 +43,26 @@ def link_spans(revisions: DataFrame) -> DataFrame:
     turns = Window.partitionBy("src", "c.dst").orderBy("rev_ts")
     return (changes.withColumn("valid_to", F.lead("rev_ts").over(turns)).where(F.col("c.comes"))
             .select("src", "c.dst", F.col("rev_ts").alias("valid_from"), "valid_to"))
+
+
+def monthly_gains(first_links: DataFrame) -> DataFrame:
+    """``(month, title, new_links, previous_links, place)`` from ``(article, page,
+    since)``: how many articles start linking to a page in a UTC month, how many did in
+    the month before, and the page's place in that month; ties share one."""
+    month = F.trunc("since", "month")
+    gains = first_links.groupBy(month.alias("month"), F.col("page").alias("title")).agg(
+        F.count(F.lit(1)).alias("new"))
+    # Every count stands for its own month and for the month after as the one before.
+    zero = F.lit(0).cast("long")
+    counts = gains.select("title", F.inline(F.array(
+        F.struct("month", F.col("new").alias("new_links"), zero.alias("previous_links")),
+        F.struct(F.add_months("month", 1).alias("month"), zero.alias("new_links"),
+                 F.col("new").alias("previous_links")))))
+    ranked = counts.groupBy("month", "title").agg(
+        F.sum("new_links").alias("new_links"), F.sum("previous_links").alias("previous_links")).where("new_links > 0")
+    # Places are worked out over the few different counts of a month, not its pages.
+    levels = ranked.groupBy("month", "new_links").agg(F.count(F.lit(1)).alias("pages"))
+    above = F.sum("pages").over(Window.partitionBy("month").orderBy(F.desc("new_links"))) - F.col("pages")
+    places = levels.select("month", "new_links", (above + 1).alias("place"))
+    return ranked.join(places, ["month", "new_links"]).select(
+        "month", "title", "new_links", "previous_links", "place")

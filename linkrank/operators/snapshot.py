@@ -49,6 +49,13 @@ def latest_by_time(revisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return w.select(*keys, "title", "w.rev_id", "w.rev_ts", "w.links")
 
 
+def both_latest(revisions: DataFrame) -> DataFrame:
+    """Per title, its latest revision ``by_id`` and ``by_time``, each a struct of
+    ``rev_id``, ``rev_ts`` and ``links``, from one aggregation."""
+    return revisions.groupBy("title").agg(
+        F.max(_by_id_order()).alias("by_id"), F.max(_by_time_order()).alias("by_time"))
+
+
 def snapshot_as_of(revisions: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """The graph as it stood at ``cutoff``: per title its latest revision by
     time among those at or before it. Titles with none by then are absent."""

@@ -79,16 +79,26 @@ def rank_as_of_many(revisions: DataFrame, cutoffs: Sequence[_dt.datetime], round
 
 def rank_voted_only(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Raw latest links; a page keeps a score only while it receives votes."""
+    return rank_voted_snapshot(latest_by_id(revisions), rounds, damping)
+
+
+def rank_voted_snapshot(snapshot: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
+    """The ``voted_only`` rule on a snapshot already chosen."""
     # Pages nobody votes for lose their score, so link-only rows are not needed.
-    g = pagerank.prepare_graph(latest_by_id(revisions).select("title", "links"),
-                               link_only_pages=False)
+    g = pagerank.prepare_graph(snapshot.select("title", "links"), link_only_pages=False)
     return pagerank.iterate(g, articles_at(g), rounds, damping, False, prepared=True)
 
 
 def rank_multigraph(revisions: DataFrame, rounds: int = 20, damping: float = 0.85,
                     initial: float = 1.0) -> DataFrame:
     """Repeated links weigh more; every page starts at ``initial``."""
-    g = pagerank.prepare_graph(multigraph_graph(latest_by_id(revisions)))
+    return rank_all_links(pagerank.prepare_graph(multigraph_graph(latest_by_id(revisions))),
+                          rounds, damping, initial)
+
+
+def rank_all_links(g: DataFrame, rounds: int, damping: float = 0.85,
+                   initial: float = 1.0) -> DataFrame:
+    """The ``multigraph`` rule on a prepared graph."""
     start = pages_of(g).select("title", F.lit(float(initial)).alias("rank"))
     return pagerank.iterate(g, start, rounds, damping, True, prepared=True)
 

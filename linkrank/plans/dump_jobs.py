@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import format_utc
+from linkrank.operators.snapshot import both_latest
 from linkrank.plans.common import dump_records, output_dir, parse_and_quarantine, revisions
 from linkrank.sources.dump import classify_records, first_line_title
 
@@ -95,9 +96,7 @@ def snapshot_choice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose latest revision by id is not their latest by time.
 
     Both choices come from one aggregation over the revisions."""
-    both = revisions(spark, data_dir).groupBy("title").agg(
-        F.max(F.struct("rev_id", "links", "rev_ts")).alias("by_id"),
-        F.max(F.struct("rev_ts", "rev_id", "links")).alias("by_time"))
+    both = both_latest(revisions(spark, data_dir))
     return both.where(F.col("by_id.rev_id") != F.col("by_time.rev_id")).select(
         "title", F.col("by_id.rev_id").alias("by_id_rev_id"),
         F.col("by_id.rev_ts").alias("by_id_ts"),

@@ -237,11 +237,10 @@ def link_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def click_distances(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
     """Links to follow from ``start`` (default: the most linked page) to every
     page of the current graph, null where no path leads."""
-    graph = prepare_graph(current_snapshot(spark, data_dir).select(
-        "title", F.array_distinct("links").alias("links")))
+    # Repeated links count for the default start, so the stored graph keeps them.
+    graph = prepare_graph(current_snapshot(spark, data_dir).select("title", "links"))
     if start is None:
-        # The repeated links count for the default, so it comes from the snapshot as written.
-        top = most_linked_pages(spark, data_dir, 1).first()
+        top = top_k(G.in_degrees(G.link_edges(graph)), 1, [F.desc("in_degree"), F.asc("title")]).first()
         start = top["title"] if top else None
     return distances_from(graph, start)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.times import now_utc, parse_instant, utc
 from linkrank.operators import pagerank, variants
 from linkrank.operators.runs import compare_runs, long_form
-from linkrank.operators.snapshot import latest_by_id, latest_by_time, snapshot_as_of
+from linkrank.operators.snapshot import both_latest, latest_by_id, latest_by_time, snapshot_as_of
 from linkrank.operators.stats import approx_quantiles, describe
 from linkrank.operators.topk import top_k
 from linkrank.plans.common import (dump_records, output_dir, parse_and_quarantine, parse_cutoff,
@@ -46,21 +46,17 @@ def rank_dedup_float_exact(spark: SparkSession, data_dir: str, rounds=10,
     decimal form (``0.14999998``, ``1.0E-5``). The last digits may differ from
     that job's: its own depend on the order in which votes arrive.
 
-    Returns ``title``, ``rank`` (the float score, widened exactly to double)
-    and ``line`` (the output line), and writes the lines as a new version of
-    ``out_dir/ranks``. Votes are summed in double precision and rounded once.
+    Returns ``title`` and ``rank`` as a float, and writes the lines as a new version
+    of ``out_dir/ranks``. Votes are summed in double precision and rounded once.
     """
     n = parse_rounds(rounds)
     out = output_dir(spark, out_dir, "rank_dedup_float_exact")
     revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
     g = pagerank.prepare_graph(variants.dedup_graph(latest_by_id(revs)))
     ranks = pagerank.iterate(g, variants.articles_at(g), n, prepared=True, single_precision=True)
-    lines = ranks.select(
-        "title", F.col("rank").cast("double").alias("rank"),
-        F.concat_ws(" ", "title", F.col("rank").cast("float").cast("string")).alias("line"))
-    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(
-        new_version(f"{out}/ranks"))
-    return lines
+    ranks.select(F.concat_ws(" ", "title", F.col("rank").cast("string"))).write.mode(
+        "errorifexists").text(new_version(f"{out}/ranks"))
+    return ranks
 
 
 def rank_as_of(spark: SparkSession, data_dir: str, cutoff=None, rounds=10,
@@ -96,8 +92,10 @@ def rank_multigraph(spark: SparkSession, data_dir: str, rounds=20, damping: floa
     n = parse_rounds(rounds, 20)
     out = output_dir(spark, out_dir, "rank_multigraph")
     revs = parse_and_quarantine(spark, data_dir, out, parsed).revisions
-    write_adjacency_json(variants.multigraph_graph(latest_by_id(revs)), f"{out}/adjacency")
-    ranks = variants.rank_multigraph(revs, n, damping, initial)
+    # The prepared graph is stored, so the snapshot is chosen once for both outputs.
+    g = pagerank.prepare_graph(variants.multigraph_graph(latest_by_id(revs)))
+    write_adjacency_json(g.where(F.col("article")).select("title", "links"), f"{out}/adjacency")
+    ranks = variants.rank_all_links(g, n, damping, initial)
     write_ranks(ranks, f"{out}/ranks", order="title")
     return ranks
 
@@ -234,13 +232,15 @@ def all_variants(revs: DataFrame, rounds: int) -> DataFrame:
     """``(variant, title, rank)`` of the four rules on one revisions table
     (``as_of`` without a cutoff).
 
-    The three rules that keep unvoted articles share damping and the update,
-    so they run as one loop keyed by rule name; ``voted_only`` runs on its
-    own."""
-    by_id = latest_by_id(revs)
+    Both snapshots come from one pass over the revisions and are stored. The three
+    rules that keep unvoted articles share damping and the update, so they run as one
+    loop keyed by rule name; ``voted_only`` runs on its own."""
+    checkpoint_root(revs.sparkSession)
+    both = both_latest(revs).checkpoint()
+    by_id, by_time = (both.select("title", f"{choice}.links") for choice in ("by_id", "by_time"))
     keys = ("variant",)
     graphs = (variants.dedup_graph(by_id).select(F.lit("dedup").alias("variant"), "title", "links")
-              .unionByName(variants.as_of_graph(latest_by_time(revs))
+              .unionByName(variants.as_of_graph(by_time)
                            .select(F.lit("as_of").alias("variant"), "title", "links"))
               .unionByName(variants.multigraph_graph(by_id)
                            .select(F.lit("multigraph").alias("variant"), "title", "links")))
@@ -248,7 +248,7 @@ def all_variants(revs: DataFrame, rounds: int) -> DataFrame:
     start = g.where((F.col("variant") == F.lit("multigraph")) | F.col("article")).select(
         "variant", "title", F.lit(1.0).alias("rank"))
     kept = pagerank.iterate(g, start, rounds, 0.85, True, keys, prepared=True)
-    voted = variants.rank_voted_only(revs, rounds).select(
+    voted = variants.rank_voted_snapshot(by_id, rounds).select(
         F.lit("voted_only").alias("variant"), "title", "rank")
     return kept.select("variant", "title", "rank").unionByName(voted)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.operators.history import monthly_gains
 from linkrank.plans.common import output_dir
 from linkrank.streaming import dump_streams as S
 
@@ -50,3 +51,11 @@ def stream_in_degrees(spark: SparkSession, data_dir: str, out_dir: str | None =
     paths = _paths(spark, out_dir, "stream_in_degrees")
     S.run_in_degrees(S.dump_stream(spark, data_dir, file_glob), paths)
     return S.read_in_degrees(spark, paths)
+
+
+def trending_pages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          file_glob: str = DUMP_FILES) -> DataFrame:
+    """Pages by the number of articles that start linking to them, per month."""
+    paths = _paths(spark, out_dir, "trending_pages_stream")
+    S.run_first_links(S.dump_stream(spark, data_dir, file_glob), paths)
+    return monthly_gains(S.read_first_links(spark, paths))

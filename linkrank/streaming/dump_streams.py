@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.functions.links import clean_for_as_of
 from linkrank.functions.tokens import record_tokens
 from linkrank.operators.snapshot import latest_by_id
 from linkrank.sources.dump import DUMP_SCHEMA, classify_records
@@ -27,6 +28,7 @@ from linkrank.streaming import upsert_log as log
 SNAPSHOT_SCHEMA = "title string, rev_id bigint, rev_ts timestamp, links array<string>"
 COUNTS_SCHEMA = "title string, records bigint, last_ts timestamp"
 WORDS_SCHEMA = "word string, count bigint"
+FIRST_LINKS_SCHEMA = "article string, page string, since timestamp"
 DELTA_SCHEMA = "title string, delta bigint"
 
 
@@ -151,6 +153,26 @@ def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return log.current(rows, ["word"]).select("word", "count")
 
 
+def run_first_links(records: DataFrame, paths: StreamPaths) -> None:
+    """Since when each article has linked to each page: the least time of its
+    revisions that list it. A revision that arrives late but is earlier moves that
+    time back. Malformed records go to the quarantine folder."""
+    q1 = _quarantine(records, paths)
+    links = _valid(records).select(
+        F.col("title").alias("article"), "rev_ts",
+        F.explode(clean_for_as_of(F.col("links"), F.col("title"))).alias("page"))
+    since = links.groupBy("article", "page").agg(F.min("rev_ts").alias("since"))
+    q2 = _start(since, "first_links", paths,
+                _upsert_sink(paths.table, FIRST_LINKS_SCHEMA, ["article", "page"]))
+    _run(q1)
+    _run(q2)
+
+
+def read_first_links(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    rows = log.read_part(spark, paths.table, "rows", FIRST_LINKS_SCHEMA)
+    return log.current(rows, ["article", "page"]).select("article", "page", "since")
+
+
 def _in_degree_sink(table: str):
     """Compare a micro-batch's winning revisions with the stored ones; store those
     that win, and the links they add and take away, under one commit."""

@@ -11,7 +11,8 @@ import pytest
 
 from linkrank.functions.times import utc
 from linkrank.operators import variants
-from linkrank.plans import dump_jobs, graph_jobs, ranking_jobs, results_jobs, text_jobs
+from linkrank.plans import (dump_jobs, graph_jobs, network_jobs, ranking_jobs, results_jobs,
+                            stream_jobs, text_jobs)
 from linkrank.plans.common import revisions
 
 TABLES = ("dump_records", "rank_results", "rank_state", "run_requests")
@@ -51,6 +52,11 @@ EXACT = {
                                   graph_jobs.EDGE_DIFF_BETWEEN_CUTOFFS_SQL),
     "incremental_snapshot_merge": (graph_jobs.incremental_snapshot_merge,
                                    graph_jobs.INCREMENTAL_SNAPSHOT_MERGE_SQL),
+    "similar_pages": (network_jobs.similar_pages, network_jobs.SIMILAR_PAGES_SQL),
+    "link_loops": (network_jobs.link_loops, network_jobs.LINK_LOOPS_SQL),
+    "edit_sessions": (network_jobs.edit_sessions, network_jobs.EDIT_SESSIONS_SQL),
+    "undone_edits": (network_jobs.undone_edits, network_jobs.UNDONE_EDITS_SQL),
+    "trending_pages_stream": (stream_jobs.trending_pages_stream, network_jobs.TRENDING_PAGES_SQL),
     "load_rank_results": (results_jobs.load_rank_results, results_jobs.LOAD_RANK_RESULTS_SQL),
     "compare_runs": (results_jobs.compare_runs, results_jobs.COMPARE_RUNS_SQL),
     "comparison_tail": (results_jobs.comparison_tail, results_jobs.COMPARISON_TAIL_SQL),
