@@ -56,7 +56,12 @@ def pages_of(graph: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def rank_dedup(revisions: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Latest revision by id, one vote per distinct target, self-links vote."""
-    g = pagerank.prepare_graph(dedup_graph(latest_by_id(revisions)))
+    return rank_dedup_snapshot(latest_by_id(revisions), rounds, damping)
+
+
+def rank_dedup_snapshot(snapshot: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
+    """The ``dedup`` rule on a snapshot already chosen."""
+    g = pagerank.prepare_graph(dedup_graph(snapshot))
     return pagerank.iterate(g, articles_at(g), rounds, damping, True, prepared=True)
 
 

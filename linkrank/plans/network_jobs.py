@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.folding import fold_title
 from linkrank.functions.links import clean_for_as_of
-from linkrank.operators import edits, loops, reach, similarity
-from linkrank.plans.common import current_snapshot, revisions
+from linkrank.operators import density, edits, graph, local_ranks, loops, reach, similarity, spelling, variants
+from linkrank.operators.topk import top_k
+from linkrank.plans.common import current_snapshot, output_dir, parse_rounds, revisions
 from linkrank.plans.dump_jobs import VALID_REVISIONS_SQL
-from linkrank.plans.graph_jobs import LATEST_SNAPSHOT_SQL
+from linkrank.plans.graph_jobs import ALL_PAGES_SQL, LATEST_SNAPSHOT_SQL
+from linkrank.session import checkpoint_root
+from linkrank.sources.sinks import write_table
 
 
 def clean_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,63 @@ def undone_edits(spark: SparkSession, data_dir: str, within_hours: int = 24) ->
     return edits.undone_edits(revisions(spark, data_dir), within_hours * 3600)
 
 
+def _stored_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current graph as written, stored for jobs that read it more than once."""
+    checkpoint_root(spark)
+    return current_snapshot(spark, data_dir).select("title", "links").checkpoint()
+
+
+def graph_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page sits in the densely linked heart of the graph."""
+    snapshot = _stored_snapshot(spark, data_dir)
+    return density.graph_cores(graph.link_edges(snapshot), graph.page_table(snapshot))
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each page's neighbours are linked with each other, to tell tightly
+    knit topics from pages that merely collect links."""
+    snapshot = _stored_snapshot(spark, data_dir)
+    return density.link_triangles(graph.link_edges(snapshot), graph.page_table(snapshot))
+
+
+def misspelt_wanted_pages(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Pages without a revision whose title is a letter or two away from an article's:
+    links that are probably typing errors."""
+    snapshot = _stored_snapshot(spark, data_dir)
+    wanted = graph.link_only_pages(snapshot).select("title", "linking_articles").checkpoint()
+    close = spelling.close_titles(wanted, snapshot, max_distance)
+    return close.join(wanted.withColumnRenamed("title", "some"), "some").select(
+        F.col("some").alias("wanted"), F.col("other").alias("article"), "distance", "linking_articles")
+
+
+def ranks_from_start_pages(spark: SparkSession, data_dir: str, starts: list[str] | None = None,
+                           least: float = 1e-4) -> DataFrame:
+    """What matters most to a reader who sets out from ``starts`` (default: the ten
+    articles with the most in-links)."""
+    snapshot = _stored_snapshot(spark, data_dir)
+    if starts is None:
+        linked = graph.page_table(snapshot).where("is_article and in_degree > 0")
+        chosen = top_k(linked, 10, [F.desc("in_degree"), F.asc("title")])
+    else:
+        given = spark.createDataFrame([(title,) for title in starts], "title string")
+        chosen = given.join(snapshot, "title", "left_semi")
+    clean = snapshot.select("title", clean_for_as_of(F.col("links"), F.col("title")).alias("links"))
+    return local_ranks.ranks_from(clean, chosen, least)
+
+
+def title_search_index(spark: SparkSession, data_dir: str, rounds=10, out_dir: str | None = None) -> DataFrame:
+    """For each word, the articles whose title holds it, best ranked first; written as a
+    table in that order. Words are runs of letters, marks and digits of the title's
+    folded form, so case and accents' spelling don't matter."""
+    snapshot = _stored_snapshot(spark, data_dir)
+    ranks = variants.rank_dedup_snapshot(snapshot, parse_rounds(rounds))
+    words = F.array_distinct(F.regexp_extract_all("folded", F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1)))
+    index = snapshot.select("title", fold_title(F.col("title")).alias("folded")).select(
+        "title", F.explode(words).alias("word")).join(ranks, "title").select("word", "title", "rank")
+    out = output_dir(spark, out_dir, "title_search_index")
+    return spark.read.parquet(write_table(index.orderBy("word", F.desc("rank"), "title"), f"{out}/index"))
+
+
 # Reference SQL (DuckDB, over the input tables as views of the same names).
 _EDGES = f"""edges AS MATERIALIZED (
   SELECT DISTINCT src, dst FROM (
@@ -112,3 +173,15 @@ SELECT g.month, g.title, g.new_links, coalesce(p.new_links, 0) AS previous_links
        rank() OVER (PARTITION BY g.month ORDER BY g.new_links DESC) AS place
 FROM gains g LEFT JOIN gains p ON p.title = g.title AND p.month = g.month - INTERVAL 1 MONTH
 """
+
+LINK_TRIANGLES_SQL = f"""
+WITH {_EDGES},
+near AS MATERIALIZED (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+sizes AS (SELECT a AS title, count(*) AS neighbours FROM near GROUP BY a),
+found AS (
+  SELECT x.a AS title, count(*) AS triangles
+  FROM near x JOIN near y ON x.b = y.a JOIN near z ON y.b = z.a AND z.b = x.a WHERE x.b < y.b GROUP BY x.a)
+SELECT p.title, coalesce(neighbours, 0) AS neighbours, CAST(coalesce(triangles, 0) AS BIGINT) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS closeness
+FROM ({ALL_PAGES_SQL}) p LEFT JOIN sizes USING (title) LEFT JOIN found USING (title)
+"""

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import itertools
 import random
+import unicodedata
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc
+from linkrank.operators.density import graph_cores, link_triangles
 from linkrank.operators.edits import edit_sessions, undone_edits
+from linkrank.operators.local_ranks import ranks_from
 from linkrank.operators.loops import link_loops
 from linkrank.operators.reach import page_reach
 from linkrank.operators.similarity import similar_pages
 from linkrank.operators.snapshot import latest_by_id
-from linkrank.plans import graph_jobs, ranking_jobs
+from linkrank.operators.spelling import close_titles
+from linkrank.plans import graph_jobs, network_jobs, ranking_jobs
 from linkrank.plans.common import revisions
 from linkrank.sources.dump import REVISIONS_SCHEMA, ParsedDump
 from linkrank.streaming import dump_streams as S
@@ -76,6 +80,81 @@ def test_loops_and_reach_on_random_graphs(spark):
         assert found == {a: tuple(len(r[min(k, len(r) - 1)]) for k in (0, 1, 2, -1 % len(r))) for a, r in reach.items()}
 
 
+def test_cores_and_triangles(spark):
+    pick = random.Random(2)
+    names = [f"n{i:02}" for i in range(50)]
+    # The first pages are linked densely, the last ones hardly.
+    links = [(names[min(49, int(pick.expovariate(0.1)))], names[pick.randint(0, 45)]) for _ in range(260)]
+    near = {a: {b for x in links for b in x if a in x} - {a} for a in names}
+    cores = {a: 0 for a in names}
+    for k in range(1, 50):
+        left = set(names)
+        while drop := {a for a in left if len(near[a] & left) < k}:
+            left -= drop
+        cores |= {a: k for a in left}
+    edges = spark.createDataFrame(links, "src string, dst string")
+    pages = spark.createDataFrame([(a,) for a in names], "title string")
+    assert {r.title: (r.neighbours, r.core) for r in graph_cores(edges, pages).collect()} == {
+        a: (len(near[a]), cores[a]) for a in names}
+    found = link_triangles(edges, pages).collect()
+    assert {r.title: r.triangles for r in found} == {
+        a: sum(c in near[b] for b, c in itertools.combinations(near[a], 2)) for a in names}
+    assert sum(r.triangles for r in found) % 3 == 0
+    assert all((r.closeness is None) == (r.neighbours < 2) for r in found)
+
+
+def _distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("most", [0, 1, 2])
+def test_close_titles_of_any_length(spark, most):
+    pick = random.Random(most)
+    words = ["", "a", "ab", "é", "e\u0301", "北京", "北京市", "𝔸b", "x" * 120, "x" * 119 + "y"] + [
+        "".join(pick.choice("abé") for _ in range(pick.randint(1, 7))) for _ in range(60)]
+    some, others = (spark.createDataFrame([(w,) for w in set(part)], "title string") for part in (words[::2], words[1::2]))
+    expected = {(a, b): d for a in words[::2] for b in words[1::2] if (d := _distance(a, b)) <= most}
+    found = close_titles(some, others, most).collect()
+    assert len(found) == len(expected) and {(r.some, r.other): r.distance for r in found} == expected
+
+
+def test_scores_around_start_pages(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    graph = {r.title: r.links for r in network_jobs.clean_graph(spark, small).collect()}
+    start = sorted(graph)[3]
+    scores = {}
+    for _ in range(200):
+        new = {start: 0.15}
+        for a, score in scores.items():
+            for b in graph.get(a, ()):
+                new[b] = new.get(b, 0) + 0.85 * score / len(graph[a])
+        scores = new
+    found = {r.title: r.score for r in network_jobs.ranks_from_start_pages(spark, small, [start, "no such page"]).collect()}
+    assert found.keys() == {a for a, score in scores.items() if score >= 1e-4}
+    assert all(abs(score - scores[a]) <= 1e-3 * scores[a] for a, score in found.items())
+    none = ranks_from(network_jobs.clean_graph(spark, small), spark.createDataFrame([], "title string"))
+    assert none.collect() == []
+
+
+def test_search_index_lists_best_ranked_articles_first(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    found = network_jobs.title_search_index(spark, small, 2, scratch).collect()
+    ranks = {r.title: r.rank for r in ranking_jobs.rank_latest_dedup(spark, small, 2).collect()}
+    assert len({(r.word, r.title) for r in found}) == len(found)
+    assert all(r.rank == pytest.approx(ranks[r.title]) and r.word in unicodedata.normalize("NFC", r.title).casefold()
+               for r in found)
+    by_word = defaultdict(list)
+    for r in found:
+        by_word[r.word].append((-r.rank, r.title))
+    assert "museum" in by_word and "_" not in "".join(by_word)
+    assert all(hits == sorted(hits) for hits in by_word.values())
+
+
 def _history(spark, seed: int, step_minutes: int):
     """Revisions of a few titles, some at one time, some repeated, over several days."""
     pick = random.Random(seed)

@@ -54,6 +54,7 @@ EXACT = {
                                    graph_jobs.INCREMENTAL_SNAPSHOT_MERGE_SQL),
     "similar_pages": (network_jobs.similar_pages, network_jobs.SIMILAR_PAGES_SQL),
     "link_loops": (network_jobs.link_loops, network_jobs.LINK_LOOPS_SQL),
+    "link_triangles": (network_jobs.link_triangles, network_jobs.LINK_TRIANGLES_SQL),
     "edit_sessions": (network_jobs.edit_sessions, network_jobs.EDIT_SESSIONS_SQL),
     "undone_edits": (network_jobs.undone_edits, network_jobs.UNDONE_EDITS_SQL),
     "trending_pages_stream": (stream_jobs.trending_pages_stream, network_jobs.TRENDING_PAGES_SQL),
