@@ -1,14 +1,18 @@
 """The main text of web pages, without menus, adverts and other page furniture.
 
-A page is cut into blocks of text. Each block gets a cost for being called
-content and one for being called furniture, from where it stands and how it
-reads; blocks that follow each other, and more so those of one parent element,
-cost something if called differently. The cheapest labelling is a minimum cut.
+A page is cut into blocks of text. Each block gets a cost for being called content and
+one for being called furniture, from a linear classifier over the elements and names it
+stands in, its length and its share of linked letters. Its weights are set by hand, as
+there are no labelled pages to learn from. Blocks that follow each other, and more so those
+of one parent element, cost something if called differently. The cheapest labelling is a
+minimum cut, so no single name decides: an article stays one in a wrapper named after
+its sidebar.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -23,11 +27,14 @@ TAG = re.compile(
     re.DOTALL)
 #: Elements whose content is no text of the page.
 SILENT = frozenset(("script", "style", "title", "noscript", "template", "iframe", "object", "svg",
-                    "math", "canvas", "textarea", "select", "audio", "video"))
+                    "canvas", "textarea", "select", "audio", "video", "annotation", "annotation-xml"))
 #: Elements that don't end a block.
 INLINE = frozenset(("a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
                     "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
-                    "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"))
+                    "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img",
+                    # Formulas.
+                    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "msub", "msup",
+                    "msubsup", "mfrac", "msqrt", "mroot", "mover", "munder", "munderover", "mstyle"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "param",
                   "source", "track"))
 FURNITURE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "button"))
@@ -40,30 +47,38 @@ FURNITURE_NAMES = frozenset((
     "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"))
 CONTENT_NAMES = frozenset(("article", "content", "entry", "main", "post", "story"))
+#: Words that make a name tell of the page's state ("has-sidebar", "comments-open"),
+#: not of what the element holds.
+STATE_NAMES = frozenset(("has", "with", "without", "no", "not", "free", "open", "closed", "enabled", "disabled"))
+#: What speaks for content in an element (or against it), and how much of what its
+#: surroundings say still counts then.
+FURNITURE_NAME, FURNITURE_TAG, CONTENT_TAG, CONTENT_NAME, OUTER_SHARE = -14.0, -10.0, 6.0, 3.0, 0.4
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _kind(tag: str, attributes: str, inside: int) -> int:
-    """-1 for an element that holds furniture, 1 for one that holds content, else
-    what its parent is."""
-    if inside < 0 or tag in FURNITURE or (tag == "header" and inside == 0):
-        return -1
+def _evidence(tag: str, attributes: str, outside: float) -> float:
+    """What speaks for content inside an element, given what does outside of it. An
+    element that says nothing itself is what its surroundings are."""
+    own = CONTENT_TAG * (tag in CONTENT)
+    if tag in FURNITURE or (tag == "header" and outside <= 0):
+        own += FURNITURE_TAG
     if "=" in attributes and tag not in ("html", "body"):
-        names = {part.lower() for found in NAMES.findall(attributes)
-                 for part in NAME_PARTS.findall("".join(found))}
-        if names & FURNITURE_NAMES:
-            return -1
-        if names & CONTENT_NAMES:
-            return 1
-    return 1 if tag in CONTENT else inside
+        names = set()
+        for found in NAMES.findall(attributes):
+            for name in "".join(found).split():
+                parts = {part.lower() for part in NAME_PARTS.findall(name)}
+                names |= parts - FURNITURE_NAMES if parts & STATE_NAMES else parts
+        own += FURNITURE_NAME * bool(names & FURNITURE_NAMES) + CONTENT_NAME * bool(names & CONTENT_NAMES)
+    return own + OUTER_SHARE * outside if own else outside
 
 
-def blocks(html: str) -> list[tuple[str, int, int, float]]:
-    """Text, kind of place, number of the parent element and share of linked
+def blocks(html: str) -> list[tuple[str, float, int, float]]:
+    """Text, evidence for content, number of the parent element and share of linked
     letters of each block, in page order. Unclosed elements end with their parent."""
     found = []
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]
+    open_: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    count: Counter[str] = Counter()
     parts: list[str] = []
     at = number = linked = 0
     in_link = False
@@ -72,8 +87,8 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, kind, parent = open_[-1]
-            found.append((text, kind, parent, min(linked / len(text), 1.0)))
+            _, evidence, parent = open_[-1]
+            found.append((text, evidence, parent, min(linked / len(text), 1.0)))
         parts.clear()
         linked = 0
 
@@ -97,16 +112,20 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
             if tag in VOID:
                 continue
             if ends:
-                for depth in range(len(open_) - 1, 0, -1):
-                    if open_[depth][0] == tag:
-                        del open_[depth:]
+                # An end tag without a start ends nothing.
+                while count[tag]:
+                    last = open_.pop()[0]
+                    count[last] -= 1
+                    if last == tag:
                         break
             else:
                 if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_[-1][0] == tag:
                     open_.pop()
+                    count[tag] -= 1
                 number += 1
+                count[tag] += 1
                 # Paragraphs are leaves: their blocks belong to the element around them.
-                open_.append((tag, _kind(tag, match[3], open_[-1][1]), open_[-1][2] if tag == "p" else number))
+                open_.append((tag, _evidence(tag, match[3], open_[-1][1]), open_[-1][2] if tag == "p" else number))
     if at < len(html) and html[at] != "<":
         parts.append(html[at:])
     close()
@@ -118,9 +137,9 @@ def main_text(html: str | None) -> str:
     found = blocks(html or "")
     yes, no, edges = [], [], {}
     last_of: dict[int, int] = {}
-    for i, (text, kind, parent, linked) in enumerate(found):
-        yes.append(1.0 + 0.15 * min(text.count(" ") + 1, 40) + 6.0 * (kind > 0))
-        no.append(2.0 + 4.0 * linked + 20.0 * (kind < 0))
+    for i, (text, evidence, parent, linked) in enumerate(found):
+        yes.append(1.0 + 0.15 * min(text.count(" ") + 1, 40) + max(evidence, 0.0))
+        no.append(1.0 + 4.0 * linked + max(-evidence, 0.0))
         if i:
             edges[i - 1, i] = 0.5
         if parent in last_of:

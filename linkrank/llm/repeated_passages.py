@@ -263,7 +263,10 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages taken out of ``text`` and ``n_chars``
     counted anew. A letter of which only some bytes are left goes too; texts
     without repeats stay as they are."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    # Other columns may be called like the working ones, so they travel under names of their own.
+    names = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    others, columns = tuple(names.values()), docs.columns
+    docs = docs.withColumnsRenamed(names)
 
     def whole_letters(batches):
         for batch in chunks(batches, "kept"):
@@ -273,7 +276,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     cut = without_repeats(docs, keep=others).select("doc_id", *others, "kept", "n_removed")
     cut = cut.mapInArrow(whole_letters, cut.drop("n_removed").schema).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(
+        *(F.col(names.get(c, c)).alias(c) for c in columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ import pyarrow as pa
 
 from linkrank.llm.arrow_text import bytes_of
 
-#: 1 to 26 are letters, 27 a byte of any other letter, 28 and 29 a word's edges.
-SYMBOLS = 30
+#: 1 to 26 are letters, 27 to 42 bytes of other scripts by their last four bits, and 43
+#: and 44 a word's edges.
+START, END, SYMBOLS = 43, 44, 45
 GAP_WEIGHT = 0.5
 #: Distances of the second and third letter from the first.
 SHAPES = tuple((j, k) for k in range(2, 5) for j in range(1, k))
@@ -25,7 +26,7 @@ SHAPES = tuple((j, k) for k in range(2, 5) for j in range(1, k))
 
 def _letters() -> np.ndarray:
     codes = np.zeros(256, np.int64)
-    codes[128:] = 27
+    codes[128:] = 27 + np.arange(128) % 16
     codes[97:123] = codes[65:91] = np.arange(1, 27)
     return codes
 
@@ -44,7 +45,7 @@ def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out = np.empty(starts[-1], np.int64)
     place = np.ones(len(out), bool)
     place[starts[:-1]] = place[starts[1:] - 1] = False
-    out[starts[:-1]], out[starts[1:] - 1] = 28, 29
+    out[starts[:-1]], out[starts[1:] - 1] = START, END
     out[place] = codes[codes > 0]
     return out, starts
 
@@ -83,26 +84,41 @@ def table_of(words: pa.Array, factors: np.ndarray) -> np.ndarray:
                 for owner, place, weight in triples(codes, starts)), np.zeros(SYMBOLS**3))
 
 
+def against(words: pa.Array, landmarks: pa.Array, at_once: int = 2048) -> np.ndarray:
+    """Kernel values of words (rows) with landmarks (columns)."""
+    tables = np.column_stack([table_of(landmarks.slice(i, 1), np.ones(1)) for i in range(len(landmarks))]).astype(np.float32)
+    rows = np.zeros((len(words), len(landmarks)), np.float32)
+    for first in range(0, len(words), at_once):
+        codes, starts = spell(words.slice(first, at_once))
+        part = rows[first:first + at_once]
+        for owner, place, weight in triples(codes, starts):
+            begins = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else owner
+            if len(begins):
+                part[owner[begins]] += np.float32(weight) * np.add.reduceat(tables[place], begins)
+        part /= scale(starts)[:, None]
+    return rows
+
+
 def train_machine(words: pa.Array, labels: np.ndarray, weights: np.ndarray, landmarks: pa.Array,
-                  penalty: float = 1e-2, rounds: int = 30) -> tuple[np.ndarray, float]:
+                  penalty: float = 1e-2, rounds: int = 30, at_once: int = 8192) -> tuple[np.ndarray, float]:
     """Weights of triples and offset of a machine with squared hinge loss, found
     by Newton steps. ``labels`` are 1 and -1."""
-    def against(some: pa.Array) -> np.ndarray:
-        return np.column_stack([weigh(some, table_of(landmarks.slice(i, 1), np.ones(1)))
-                                for i in range(len(landmarks))])
-
-    values, vectors = np.linalg.eigh(against(landmarks))
-    good = values > 1e-6 * values.max()
+    values, vectors = np.linalg.eigh(against(landmarks, landmarks).astype(float))
+    good = values > 1e-5 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    rows = np.column_stack([against(words) @ whiten, np.ones(len(words))])
+    rows = np.column_stack([against(words, landmarks) @ whiten.astype(np.float32), np.ones(len(words), np.float32)])
     ridge = penalty * np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     weights = weights / weights.sum()
     solution = np.zeros(rows.shape[1])
     for _ in range(rounds):
-        inside = labels * (rows @ solution) < 1
-        part = rows[inside] * weights[inside, None]
-        new = np.linalg.solve(part.T @ rows[inside] + ridge, part.T @ labels[inside])
+        bend, pull = ridge.copy(), np.zeros(len(solution))
+        for first in range(0, len(rows), at_once):
+            some, sign = rows[first:first + at_once].astype(float), labels[first:first + at_once]
+            inside = (sign * (some @ solution) < 1) * weights[first:first + at_once]
+            bend += some.T @ (some * inside[:, None])
+            pull += some.T @ (inside * sign)
+        new = np.linalg.solve(bend, pull)
         if np.allclose(new, solution, atol=1e-8):
             break
         solution = new

@@ -16,9 +16,15 @@ from linkrank.llm.subsequence_kernel import SYMBOLS, train_machine, weigh
 
 #: Labelled documents of either class to learn from, at most.
 TRAINING_ROWS_PER_CLASS = 5_000
-#: Words to learn from: insults at most, and harmless words at most.
-INSULTS, HARMLESS = 100, 20_000
-LANDMARKS = 200
+#: Texts that must hold a word before anything is learned from it.
+LEAST_TEXTS = 3
+#: How much likelier, as a natural logarithm, a word's share of toxic texts must be than
+#: chance would have it.
+EVIDENCE = 8.0
+#: Words of either kind that others are compared with.
+LANDMARKS = 150
+#: Text worked on at a time, which bounds a task's memory.
+SLICE_BYTES = 1 << 20
 CUTOFF = 0.5
 
 
@@ -41,7 +47,7 @@ def worst_words(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray
     least. One telling word may be chance; two rarely are. Letters set apart by
     spaces ("a b c") also count as one word."""
     index, starts, words = words_of(texts)
-    lower = pc.ascii_lower(words)
+    lower = pc.utf8_lower(words)
     output = (weigh(lower, table) + offset)[index] if len(index) else np.zeros(0)
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     spelled, of_text = _spelled_out(index, starts, lower)
@@ -72,20 +78,46 @@ def _spelled_out(index: np.ndarray, starts: np.ndarray, words: pa.Array) -> tupl
 
 def _words_by_label(sample: DataFrame) -> tuple[list, list]:
     """Words that mark toxic documents, and harmless ones, each with the number
-    of documents that hold them. Copies of a text count once."""
-    once = sample.dropDuplicates(["text", "label"])
-    sizes = {r["label"]: r["count"] for r in once.groupBy("label").count().collect()}
-    toxic, clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
-    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")
-    counts = (once.select("label", F.explode(F.array_distinct(F.split(words, r"\s+"))).alias("word"))
-              .where(F.length("word").between(3, 40)).groupBy("word")
-              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-    lift = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / clean)
-    marked = (counts.where((F.col("toxic") >= max(3, 0.02 * toxic)) & (lift > 5))
-              .orderBy(F.desc("toxic"), "word").limit(INSULTS).collect())
-    others = (counts.where((F.col("clean") > 0) & (lift < 2))
-              .orderBy(F.desc("clean"), F.xxhash64("word")).limit(HARMLESS).collect())
-    return marked, others
+    of documents that hold them. Copies of a text count once.
+
+    The most telling words are taken first. The toxic texts that hold them are then
+    explained and no longer speak for other words, so that a long text, or near copies
+    of one, don't make all their words suspicious. This goes on until no word stands out."""
+    letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")
+    texts = sample.dropDuplicates(["text", "label"]).select(
+        F.monotonically_increasing_id().alias("id"), "label", F.array_distinct(F.split(letters, r"\s+")).alias("words"))
+    held = texts.select("id", "label", F.explode("words").alias("word")).where(
+        F.length("word").between(3, 40)).checkpoint()
+    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    counts = held.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")).where(
+        F.col("toxic") + F.col("clean") >= LEAST_TEXTS).checkpoint()
+    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    marked: dict[str, int] = {}
+    left, open_ = held, sizes.get(1, 0)
+    while open_ and sizes.get(0):
+        share = open_ / (open_ + sizes[0])
+        t, c = F.col("toxic"), F.col("clean")
+
+        def surprise(count, expected):
+            return F.when(count > 0, count * F.log(count / (t + c) / expected)).otherwise(0.0)
+
+        telling = left.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")).where(
+            (t >= LEAST_TEXTS) & (t > 5 * share * (t + c) / (1 + 4 * share))).select(
+            "word", "toxic", (surprise(t, share) + surprise(c, 1 - share)).alias("evidence")).where(
+            F.col("evidence") >= EVIDENCE).checkpoint()
+        best = telling.agg(F.max("evidence")).first()[0]
+        if best is None:
+            break
+        found = telling.where(F.col("evidence") >= best / 2).collect()
+        marked |= {r["word"]: r["toxic"] for r in found}
+        # Both broadcasts hold at most the words and texts of the bounded sample.
+        explained = left.where("label = 1").join(F.broadcast(telling.where(F.col("evidence") >= best / 2)), "word",
+                                                 "left_semi").select("id").distinct()
+        left = left.join(F.broadcast(explained), "id", "left_anti").checkpoint()
+        open_ = left.where("label = 1").select("id").distinct().count()
+    usual = (F.col("toxic") / max(sizes.get(1, 0), 1)) < 2 * (F.col("clean") + 1) / max(sizes.get(0, 0), 1)
+    others = counts.where((F.col("clean") >= LEAST_TEXTS) & usual).orderBy(F.desc("clean"), "word").collect()
+    return sorted(marked.items()), [(r["word"], r["clean"]) for r in others if r["word"] not in marked]
 
 
 def _with_letters_put_in(word: str) -> list[str]:
@@ -103,20 +135,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     marked, others = _words_by_label(sample)
     if not marked or not others:
         return Model(np.zeros(SYMBOLS**3), 0.0, np.array([0.0, 0.0, -3.0]))
-    hidden = [(w, r["toxic"]) for r in marked for w in _with_letters_put_in(r["word"])]
-    words = [r["word"] for r in marked] + [w for w, _ in hidden] + [r["word"] for r in others]
-    signs = np.r_[np.ones(len(marked) + len(hidden)), -np.ones(len(others))]
-    weights = np.r_[[r["toxic"] for r in marked], [n / 20 for _, n in hidden],
-                    np.log2([1.0 + r["clean"] for r in others])]
-    for sign in (1, -1):
-        weights[signs == sign] /= weights[signs == sign].sum()
-    landmarks = [r["word"] for r in marked] + [r["word"] for r in others]
-    step = max(1, len(others) // LANDMARKS)
-    landmarks = landmarks[:len(marked)] + landmarks[len(marked)::step][:LANDMARKS]
+    hidden = [(h, n / 20) for word, n in marked for h in _with_letters_put_in(word)]
+    insults, harmless = [*marked, *hidden], [(word, np.log2(1.0 + n)) for word, n in others]
+    words = [word for word, _ in (*insults, *harmless)]
+    signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
+    weights = np.concatenate([np.array([n for _, n in side], float) / sum(n for _, n in side) for side in (insults, harmless)])
+    landmarks = [word for side in (marked, others) for word, _ in side[::max(1, -(-len(side) // LANDMARKS))]]
     table, offset = train_machine(pa.array(words), signs, weights, pa.array(landmarks), penalty=1e-4)
 
     def worst(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", SLICE_BYTES):
             two = worst_words(batch.column("text"), table, offset)
             yield pa.record_batch({"label": batch.column("label"), "weight": batch.column("weight"),
                                    "first": two[:, 0], "second": two[:, 1]})
@@ -144,7 +172,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id",
     without words, gets the lowest score. Other columns are ignored."""
 
     def score(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", SLICE_BYTES):
             worst = worst_words(batch.column("text"), model.table, model.offset)
             yield pa.record_batch({"id": batch.column("id"), "score": 1 / (
                 1 + np.exp(-worst @ model.curve[:2] - model.curve[2]))})
@@ -159,7 +187,7 @@ def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", cutoff: fl
     limit = np.log(cutoff / (1 - cutoff))
 
     def harmless(batches):
-        for batch in chunks(batches, text_col):
+        for batch in chunks(batches, text_col, SLICE_BYTES):
             worst = worst_words(batch.column(text_col), model.table, model.offset)
             yield batch.filter(pa.array(worst @ model.curve[:2] + model.curve[2] < limit))
 

@@ -4,24 +4,67 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
+from collections import Counter
 
-from linkrank.llm.main_text import extract_main_text
+import pyarrow as pa
+import pytest
+
+from linkrank.llm.main_text import extract_main_text, main_text
 from linkrank.llm.minimum_cut import label
 from linkrank.llm.quality_classifier import document_quality, score_quality, train_quality
+from linkrank.llm.subsequence_kernel import END, LETTERS, START, against
 from linkrank.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 
 
-def _accuracy(spark, folder, scores, column):
+def _found(spark, folder, scores, column):
+    """Shares of the held-out documents of label 1 and of label 0 predicted to be 1."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = scores.where("held_out").join(labels, "doc_id").select("predicted", column).collect()
-    assert len(rows) > 50
-    return sum(r[0] == r[1] for r in rows) / len(rows)
+    return [sum(r[0] for r in rows if r[1] == label) / sum(r[1] == label for r in rows) for label in (1, 0)]
 
 
 def test_classifiers_on_held_out_documents(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    assert _accuracy(spark, folder, document_quality(spark, folder), "quality") > 0.9
-    assert _accuracy(spark, folder, document_toxicity(spark, folder), "toxic") > 0.9
+    recall, false_alarms = _found(spark, f"{data_root}/sf0.01", document_quality(spark, f"{data_root}/sf0.01"), "quality")
+    assert recall > 0.95 and false_alarms < 0.3
+    recall, false_alarms = _found(spark, f"{data_root}/sf0.1", document_toxicity(spark, f"{data_root}/sf0.1"), "toxic")
+    assert recall > 0.85 and false_alarms < 0.02
+
+
+def test_rare_insults_and_insults_in_other_scripts_are_learned(spark):
+    # Made-up words: "grumblefex" stands in most toxic texts, "snorkwit" in one of 125 of
+    # them, and two Cyrillic words of equal length in toxic and in harmless ones.
+    def text(i):
+        if i % 10:
+            return f"plain words here {i} " + "окно " * (i % 3 == 0)
+        return f"plain words {i} " + ("snorkwit" if i % 1250 == 0 else "бука" if i % 50 == 0 else "grumblefex")
+
+    docs = spark.createDataFrame([(i, text(i), int(i % 10 == 0)) for i in range(20_000)], "doc_id long, text string, toxic int")
+    model = train_toxicity(docs, docs.select("doc_id", "toxic"))
+    new = ["you snorkwit you", "such a grumblefex", "ты бука", "what a gru.mblefex", "и окно", "a plain window", "words"]
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(
+        list(enumerate(new)), "doc_id long, text string"), model).collect()}
+    assert [scores[i] >= 0.5 for i in range(len(new))] == [True] * 4 + [False] * 3
+
+
+def test_kernel_is_the_sum_over_shared_gapped_triples():
+    words = ["idiot", "idxiot", "Ab", "", "naïve", "a-b.c"]
+
+    def features(word):
+        data = [START, *(int(LETTERS[b]) for b in word.encode() if LETTERS[b]), END]
+        found = Counter()
+        for i in range(len(data)):
+            for k in range(i + 2, min(i + 5, len(data))):
+                for j in range(i + 1, k):
+                    found[data[i], data[j], data[k]] += 0.5 ** (k - i - 2)
+        # A triple's weights count singly in the length, also where it occurs twice.
+        length = sum(0.25 ** (k - i - 2) * (k - i - 1) for i in range(len(data)) for k in range(i + 2, min(i + 5, len(data))))
+        return {t: w / max(length, 1) ** 0.5 for t, w in found.items()}
+
+    found = against(pa.array(words), pa.array(words), at_once=2)
+    for i, a in enumerate(map(features, words)):
+        for j, b in enumerate(map(features, words)):
+            assert found[i, j] == pytest.approx(sum(w * b.get(t, 0) for t, w in a.items()), abs=1e-5)
 
 
 def test_scores_keep_the_share_of_labels_in_a_cut_sample(spark):
@@ -58,6 +101,28 @@ def test_page_text(spark):
     assert found[2] == found[3] == ("", 0)
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='has-sidebar'><nav>Home</nav>{}</div>", "<div id=main class='content with-sidebar'>{}</div>",
+    "<main class='ad-free'>{}</main>", "<form action=/><input name=q><article>{}</article></form>", "<article class='post comments-open'>{}</article>",
+    "<div class='sidebar-layout'><article>{}</article><div class=sidebar><p>Read this too, it is new</p></div></div>", "{}"])
+def test_articles_survive_their_wrappers(html):
+    body = "<h2>Title</h2><p>One two <math><mi>x</mi><mo>=</mo><mn>1</mn></math> three.</p><p>Short.</p>"
+    assert main_text(html.format(body)) == "Title One two x=1 three. Short."
+
+
+def test_furniture_inside_articles_goes():
+    for extra in ("<aside>Read more of this and that, and of many other things too</aside>", "<nav><a href=/>Back</a></nav>",
+                  "<section class=comments><article class=comment><p>I read it all and I do not agree with any of it</p></article></section>",
+                  "<form><label>Your name</label></form>", "<div class='newsletter'><p>Get our letter every day</p></div>"):
+        assert main_text(f"<article><p>First part.</p>{extra}<p>Second part.</p></article>") == "First part. Second part."
+
+
+def test_end_tags_without_a_start_cost_little():
+    start = time.process_time()
+    assert main_text("<div>" * 20_000 + "Hello" + "</b></section></p>" * 50_000) == "Hello"
+    assert time.process_time() - start < 5
+
+
 def test_minimum_cut_is_cheapest():
     pick = random.Random(5)
     for _ in range(100):
