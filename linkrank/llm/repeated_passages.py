@@ -23,7 +23,11 @@ from linkrank.llm.anchors import CHOICE, SPAN, fragments
 from linkrank.llm.arrow_text import bytes_of, chunks
 from linkrank.llm.suffix_columns import COLUMNS, NOTHING, repeated_starts
 
-CHUNK_BYTES = 2 << 20
+#: Text cut into fragments at a time: hashing takes some 60 times as much memory.
+CHUNK_BYTES = 1 << 20
+#: Text whose anchors meet in one bucket, on average. Buckets are looked at one by one,
+#: so a task's memory doesn't grow with the input.
+BUCKET_BYTES = 4 << 20
 #: Fragments whose suffixes are sorted together; all of one anchor stay together.
 SORTED_TOGETHER = 30_000
 
@@ -230,8 +234,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (which count as empty) and first occurrences stay whole. Other columns are
     ignored.
     """
-    # A task takes its buckets one by one, so more of them need less memory.
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    # Enough buckets to keep all tasks busy, too.
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                          *(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)))
     # Both joins take the same columns by id, so Spark moves the texts once.

@@ -86,7 +86,9 @@ def table_of(words: pa.Array, factors: np.ndarray) -> np.ndarray:
 
 def against(words: pa.Array, landmarks: pa.Array, at_once: int = 2048) -> np.ndarray:
     """Kernel values of words (rows) with landmarks (columns)."""
-    tables = np.column_stack([table_of(landmarks.slice(i, 1), np.ones(1)) for i in range(len(landmarks))]).astype(np.float32)
+    tables = np.empty((SYMBOLS**3, len(landmarks)), np.float32)
+    for i in range(len(landmarks)):
+        tables[:, i] = table_of(landmarks.slice(i, 1), np.ones(1))
     rows = np.zeros((len(words), len(landmarks)), np.float32)
     for first in range(0, len(words), at_once):
         codes, starts = spell(words.slice(first, at_once))
@@ -106,7 +108,8 @@ def train_machine(words: pa.Array, labels: np.ndarray, weights: np.ndarray, land
     values, vectors = np.linalg.eigh(against(landmarks, landmarks).astype(float))
     good = values > 1e-5 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    rows = np.column_stack([against(words, landmarks) @ whiten.astype(np.float32), np.ones(len(words), np.float32)])
+    rows = np.ones((len(words), whiten.shape[1] + 1), np.float32)
+    np.matmul(against(words, landmarks), whiten.astype(np.float32), out=rows[:, :-1])
     ridge = penalty * np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     weights = weights / weights.sum()
