@@ -31,6 +31,7 @@ next round).
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -43,27 +44,42 @@ Observer = Callable[[int, DataFrame, DataFrame], None]
 Stopper = Callable[[int, DataFrame, DataFrame], bool]
 
 
+_PAUSE_LOCK = threading.Lock()
+#: By session: how many actions run with fixed partitioning, and the settings to restore.
+_PAUSED: dict[int, tuple[int, dict[str, str | None]]] = {}
+_PAUSED_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.runtime.bloomFilter.enabled")
+
+
 @contextlib.contextmanager
 def _fixed_partitioning(spark: SparkSession):
     """Run one action with adaptive execution and runtime bloom filters off.
 
-    Both settings are restored afterwards. Inside the loop all joins are
-    co-partitioned and the only shuffle is a partially aggregated sum, so
-    there is nothing for adaptive execution to re-plan, and a runtime filter
-    would only scan the graph a second time.
+    Both are settings of the session. They are restored when the last action that
+    needs them off has ended, so rankings may run side by side in one session. Inside
+    the loop all joins are co-partitioned and the only shuffle is a partially
+    aggregated sum, so there is nothing for adaptive execution to re-plan, and a runtime
+    filter would only scan the graph a second time.
     """
-    keys = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.runtime.bloomFilter.enabled")
-    saved = {k: spark.conf.get(k, None) for k in keys}
+    with _PAUSE_LOCK:
+        users, saved = _PAUSED.get(id(spark), (0, {}))
+        if not users:
+            saved = {k: spark.conf.get(k, None) for k in _PAUSED_SETTINGS}
+            for k in _PAUSED_SETTINGS:
+                spark.conf.set(k, "false")
+        _PAUSED[id(spark)] = users + 1, saved
     try:
-        for k in keys:
-            spark.conf.set(k, "false")
         yield
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
+        with _PAUSE_LOCK:
+            users, saved = _PAUSED.pop(id(spark))
+            if users > 1:
+                _PAUSED[id(spark)] = users - 1, saved
             else:
-                spark.conf.set(k, v)
+                for k, v in saved.items():
+                    if v is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, v)
 
 
 def stable_checkpoint(df: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import random
 import unicodedata
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc
+from linkrank.operators import pagerank
 from linkrank.operators.density import graph_cores, link_triangles
 from linkrank.operators.edits import edit_sessions, undone_edits
 from linkrank.operators.local_ranks import ranks_from
@@ -230,6 +232,29 @@ def test_first_links_move_back_and_survive_a_restart(spark, scratch):
     assert run() == (expected, 2)
 
 
+def test_settings_return_when_the_last_action_ends(spark):
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    first, second = pagerank._fixed_partitioning(spark), pagerank._fixed_partitioning(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(setting) == "false"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(setting) == before == "true"
+
+
+def test_single_precision_scores_are_close(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    exact = {r.title: r.rank for r in ranking_jobs.rank_latest_dedup(spark, small).collect()}
+    found = ranking_jobs.rank_dedup_float_exact(spark, small, out_dir=scratch)
+    assert found.dtypes == [("title", "string"), ("rank", "float")]
+    scores = {r.title: r.rank for r in found.collect()}
+    assert scores == pytest.approx(exact, rel=1e-4)
+    lines = dict(r.value.rsplit(" ", 1) for r in spark.read.text(f"{scratch}/ranks/*").collect())
+    assert lines.keys() == scores.keys() and all(np.float32(lines[t]) == np.float32(s) for t, s in scores.items())
+
+
 def test_jobs_read_the_revisions_once(spark, data_root, scratch, monkeypatch):
     seen = spark.sparkContext.accumulator(0)
     small = f"{data_root}/sf0.001"
