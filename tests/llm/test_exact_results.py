@@ -17,6 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe_codec import decode, encode, encoding_digests
+from linkrank.llm.context_mixing import uses_before
 from linkrank.llm.decontamination import SEEDS, contaminated, longest_overlap
 from linkrank.llm.language_model import score_texts
 from linkrank.llm.quality_rules import apply_quality_rules
@@ -137,6 +138,36 @@ def test_contexts_are_learned_from_all_blocks(spark):
     assert parts == pytest.approx(whole, rel=0.03)
 
 
+def test_uses_before_each_place():
+    pick = np.random.default_rng(5)
+    starts = np.array([0, 7, 8, 30, 41])
+    run, kept = pick.integers(0, 6, 41), np.array([True, False, True, True])
+    text = np.repeat(np.arange(4), np.diff(starts))
+    total = np.bincount(run[kept[text]], minlength=6)
+    assert uses_before(total, run, starts, kept[text]).tolist() == [
+        sum(run[j] == run[i] and (j < i if text[j] == text[i] else kept[text[j]]) for j in range(41)) for i in range(41)]
+
+
+def test_chances_of_all_short_texts_add_up_to_one_at_most(spark):
+    teaching = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10]
+    asked = [i for i in range(400) if i not in teaching]
+    # Made-up texts over a tiny vocabulary; then every text of up to two of its words.
+    pick = np.random.default_rng(6)
+    vocabulary = ["a", "b", "cd", "ce"]
+    short = ["", *vocabulary, *(f"{v} {w}" for v in vocabulary for w in vocabulary)]
+    assert len(short) <= len(asked)
+    rows = [(i, " ".join(pick.choice(vocabulary, pick.integers(0, 4)))) for i in teaching] + list(zip(asked, short))
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert len(scores) == len(short) and 0.5 < sum(10 ** r.score for r in scores) <= 1
+
+
+def test_the_words_before_tell_which_word_follows(spark):
+    # Made-up texts in which each word has one follower, whatever the text begins with.
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 500}" for k in range(40))) for i in range(500)]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert all(r.score > r.base_score / 4 for r in scores)
+
+
 def test_passages_are_found_despite_replaced_words(spark, docs):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "a b"), (4, PASSAGE)], "item_id long, text string")
     holding = {i for i, t in enumerate(TEXTS) if t and "quick" in t}
