@@ -147,33 +147,40 @@ def valid_revisions(records: DataFrame) -> DataFrame:
     return parse_dump(records).revisions
 
 
-def write_parsed(records: DataFrame, out_dir: str) -> ParsedDump:
-    """Check every record once and write both results in one pass.
-
-    One Parquet table holds every record's outcome; valid rows keep only
-    their typed columns and set-aside rows only their text. Reading it back
-    with a filter on ``outcome`` gives the revisions table or the quarantine,
-    and Parquet reads only the columns each needs, so the dump is scanned
-    once however large it is.
-    """
+def checked_rows(records: DataFrame) -> DataFrame:
+    """Every record's outcome in one table: valid rows keep only their typed columns,
+    set-aside rows only their text."""
     classified = classify_records(records)
     ok = F.col("outcome") == F.lit("ok")
-    (classified.select(
+    return classified.select(
         "outcome",
         F.when(~ok, F.col("dump_file")).alias("dump_file"),
         F.when(~ok, F.col("record")).alias("record"),
         "title", "rev_id", "rev_ts", "links")
-        .write.mode("errorifexists").parquet(out_dir))
+
+
+def by_outcome(checked: DataFrame) -> ParsedDump:
+    """The revisions and quarantine among stored :func:`checked_rows`."""
+    return ParsedDump(
+        checked.where(F.col("outcome") == F.lit("ok")).select("title", "rev_id", "rev_ts", "links"),
+        checked.where(F.col("outcome") != F.lit("ok")).select("dump_file", "record", "outcome"),
+    )
+
+
+def write_parsed(records: DataFrame, out_dir: str) -> ParsedDump:
+    """Check every record once and write both results in one pass.
+
+    One Parquet table holds the :func:`checked_rows`. Reading it back with a filter on ``outcome`` gives the revisions table or the quarantine,
+    and Parquet reads only the columns each needs, so the dump is scanned
+    once however large it is.
+    """
+    checked_rows(records).write.mode("errorifexists").parquet(out_dir)
     return read_parsed(records.sparkSession, out_dir)
 
 
 def read_parsed(spark: SparkSession, path: str) -> ParsedDump:
     """The revisions and quarantine of a table written by :func:`write_parsed`."""
-    stored = spark.read.parquet(path)
-    return ParsedDump(
-        stored.where(F.col("outcome") == F.lit("ok")).select("title", "rev_id", "rev_ts", "links"),
-        stored.where(F.col("outcome") != F.lit("ok")).select("dump_file", "record", "outcome"),
-    )
+    return by_outcome(spark.read.parquet(path))
 
 
 def first_line_title(record: Column) -> Column:

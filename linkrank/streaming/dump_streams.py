@@ -2,19 +2,22 @@
 files arrive.
 
 Every job reads dump files (Parquet files of ``dump_file, record`` rows) from
-a folder as a file stream, checks records by the batch rules, keeps its
-running result in Spark's state store keyed by the result key, and writes
-changed rows of each micro-batch into an upsert log
-(:mod:`linkrank.streaming.upsert_log`). Stopping and restarting a job with
-the same checkpoint folder continues where it stopped: the file source
-remembers which files it has read, the state store holds the running
-aggregates, and the log skips micro-batches it already committed.
+a folder as a file stream, checks records by the batch rules and writes what each
+micro-batch adds into an upsert log (:mod:`linkrank.streaming.upsert_log`).
+Running counts are kept in Spark's state store. Greatest and least values need no
+state: each micro-batch writes its own, and readers take the best of them.
+
+Stopping and restarting a job with the same checkpoint folder continues where it
+stopped: the file source remembers which files it has read, the state store holds
+the running counts, and the log skips micro-batches it already committed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkrank.functions.links import clean_for_as_of
 from linkrank.functions.tokens import record_tokens
 from linkrank.operators.snapshot import latest_by_id
-from linkrank.sources.dump import DUMP_SCHEMA, classify_records
+from linkrank.sources.dump import DUMP_SCHEMA, by_outcome, checked_rows, valid_revisions
 from linkrank.streaming import upsert_log as log
 
 SNAPSHOT_SCHEMA = "title string, rev_id bigint, rev_ts timestamp, links array<string>"
@@ -30,6 +33,10 @@ COUNTS_SCHEMA = "title string, records bigint, last_ts timestamp"
 WORDS_SCHEMA = "word string, count bigint"
 FIRST_LINKS_SCHEMA = "article string, page string, since timestamp"
 DELTA_SCHEMA = "title string, delta bigint"
+SET_ASIDE_SCHEMA = "dump_file string, record string, outcome string"
+#: Folders that stored revisions are dealt to by title, so that a micro-batch reads only
+#: those of its own titles.
+BUCKETS = 64
 
 
 @dataclass
@@ -46,10 +53,6 @@ class StreamPaths:
     def table(self) -> str:
         return f"{self.root}/table"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
 
 def dump_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -80,58 +83,56 @@ def _upsert_sink(table: str, schema: str, keys: list[str]):
             log.write_epoch(batch, table, "rows", epoch, attempt)
             log.commit(spark, table, epoch, attempt)
         if (epoch + 1) % COMPACT_EVERY == 0:
-            log.compact(spark, table, "rows", schema, keys, epoch)
+            log.compact(spark, table, "rows", schema, epoch, lambda rows: log.current(rows, keys))
     return sink
 
 
-def _start(agg: DataFrame, name: str, paths: StreamPaths, sink) -> StreamingQuery:
-    return (agg.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", f"{paths.checkpoint}/{name}")
-            .trigger(availableNow=True).start())
-
+def _run_checked(records: DataFrame, name: str, paths: StreamPaths, schema: str,
+                 fold: Callable[[DataFrame], DataFrame], rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    """Check each record once, and store under one commit the rows that a micro-batch's
+    revisions give, folded, and its malformed records with their reason."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        spark, table = batch.sparkSession, paths.table
+        if not log.is_committed(spark, table, epoch):
+            attempt = log.new_attempt()
+            checked = checked_rows(batch).persist(StorageLevel.DISK_ONLY)
+            dump = by_outcome(checked)
+            log.write_epoch(fold(rows_of(dump.revisions)), table, "rows", epoch, attempt)
+            log.write_epoch(dump.quarantine, table, "set_aside", epoch, attempt)
+            checked.unpersist()
+            log.commit(spark, table, epoch, attempt)
+        if (epoch + 1) % COMPACT_EVERY == 0:
+            log.compact(spark, table, "rows", schema, epoch, fold)
 
-def _quarantine(records: DataFrame, paths: StreamPaths) -> StreamingQuery:
-    """Malformed records with their reason, appended exactly once to a
-    Parquet folder by the file sink."""
-    bad = classify_records(records).where(F.col("outcome") != F.lit("ok")).select(
-        "dump_file", "record", "outcome")
-    return (bad.writeStream.format("parquet").outputMode("append")
-            .option("path", paths.quarantine)
-            .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
-            .trigger(availableNow=True).start())
+    _run(records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{paths.checkpoint}/{name}")
+         .trigger(availableNow=True).start())
 
 
-def _valid(records: DataFrame) -> DataFrame:
-    return (classify_records(records).where(F.col("outcome") == F.lit("ok"))
-            .select("title", "rev_id", "rev_ts", "links"))
+def read_set_aside(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Malformed records that a job has met, each as often as it came."""
+    return log.read_part(spark, paths.table, "set_aside", SET_ASIDE_SCHEMA).drop("_epoch")
 
 
-def _winners(records: DataFrame) -> DataFrame:
-    # Same order as the batch choice by id: greatest rev_id, then links, then time.
-    return _valid(records).groupBy("title").agg(
-        F.max(F.struct("rev_id", "links", "rev_ts")).alias("w")).select(
-        "title", "w.rev_id", "w.rev_ts", "w.links")
+def _start(agg: DataFrame, name: str, paths: StreamPaths, sink) -> StreamingQuery:
+    return (agg.writeStream.outputMode("update").foreachBatch(sink)
+            .option("checkpointLocation", f"{paths.checkpoint}/{name}")
+            .trigger(availableNow=True).start())
 
 
 def run_latest_snapshot(records: DataFrame, paths: StreamPaths) -> None:
-    """Upsert each title's winning revision as records arrive; malformed
-    records go to the quarantine folder. Runs until the available files are
-    read."""
-    q1 = _quarantine(records, paths)
-    sink = _upsert_sink(paths.table, SNAPSHOT_SCHEMA, ["title"])
-    q2 = _start(_winners(records), "snapshot", paths, sink)
-    _run(q1)
-    _run(q2)
+    """Store each title's winning revision of every micro-batch as records arrive, and
+    set malformed records aside. Runs until the available files are read."""
+    _run_checked(records, "latest", paths, SNAPSHOT_SCHEMA, latest_by_id, lambda revisions: revisions)
 
 
 def read_latest_snapshot(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = log.read_part(spark, paths.table, "rows", SNAPSHOT_SCHEMA)
-    return log.current(rows, ["title"]).select("title", "rev_id", "rev_ts", "links")
+    return latest_by_id(log.read_part(spark, paths.table, "rows", SNAPSHOT_SCHEMA))\
+        .select("title", "rev_id", "rev_ts", "links")
 
 
 def run_revision_counts(records: DataFrame, paths: StreamPaths) -> None:
     """Running count of valid records and latest time per title."""
-    counts = _valid(records).groupBy("title").agg(
+    counts = valid_revisions(records).groupBy("title").agg(
         F.count(F.lit(1)).alias("records"), F.max("rev_ts").alias("last_ts"))
     _run(_start(counts, "counts", paths, _upsert_sink(paths.table, COUNTS_SCHEMA, ["title"])))
 
@@ -153,42 +154,53 @@ def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return log.current(rows, ["word"]).select("word", "count")
 
 
+def _dated_links(revisions: DataFrame) -> DataFrame:
+    return revisions.select(
+        F.col("title").alias("article"), F.col("rev_ts").alias("since"),
+        F.explode(clean_for_as_of(F.col("links"), F.col("title"))).alias("page"))
+
+
+def _earliest(links: DataFrame) -> DataFrame:
+    return links.groupBy("article", "page").agg(F.min("since").alias("since"))
+
+
 def run_first_links(records: DataFrame, paths: StreamPaths) -> None:
     """Since when each article has linked to each page: the least time of its
     revisions that list it. A revision that arrives late but is earlier moves that
-    time back. Malformed records go to the quarantine folder."""
-    q1 = _quarantine(records, paths)
-    links = _valid(records).select(
-        F.col("title").alias("article"), "rev_ts",
-        F.explode(clean_for_as_of(F.col("links"), F.col("title"))).alias("page"))
-    since = links.groupBy("article", "page").agg(F.min("rev_ts").alias("since"))
-    q2 = _start(since, "first_links", paths,
-                _upsert_sink(paths.table, FIRST_LINKS_SCHEMA, ["article", "page"]))
-    _run(q1)
-    _run(q2)
+    time back. Malformed records are set aside."""
+    _run_checked(records, "links", paths, FIRST_LINKS_SCHEMA, _earliest, _dated_links)
 
 
 def read_first_links(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = log.read_part(spark, paths.table, "rows", FIRST_LINKS_SCHEMA)
-    return log.current(rows, ["article", "page"]).select("article", "page", "since")
+    return _earliest(log.read_part(spark, paths.table, "rows", FIRST_LINKS_SCHEMA))
 
 
 def _in_degree_sink(table: str):
     """Compare a micro-batch's winning revisions with the stored ones; store those
-    that win, and the links they add and take away, under one commit."""
+    that win, and the links they add and take away, under one commit. Only the folders
+    that hold the micro-batch's titles are read."""
+    schema = f"{SNAPSHOT_SCHEMA}, bucket int"
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return log.current(rows, ["bucket", "title"]).repartition("bucket")
+
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         if not log.is_committed(spark, table, epoch):
             attempt = log.new_attempt()
-            stored = log.current(log.read_part(spark, table, "winners", SNAPSHOT_SCHEMA,
-                                               before_epoch=epoch), ["title"])
+            best = latest_by_id(batch).withColumn(
+                "bucket", F.pmod(F.xxhash64("title"), F.lit(BUCKETS)).cast("int")).persist(StorageLevel.DISK_ONLY)
+            touched = [row["bucket"] for row in best.select("bucket").distinct().collect()]
+            stored = log.current(log.read_part(spark, table, "winners", schema, before_epoch=epoch)
+                                 .where(F.col("bucket").isin(touched)), ["title"])
             old = stored.select("title", F.struct("rev_id", "links", "rev_ts").alias("old"))
-            fresh = latest_by_id(batch).join(old, "title", "left")
+            fresh = best.join(old, "title", "left")
             won = fresh.where(F.col("old").isNull()
                               | (F.struct("rev_id", "links", "rev_ts") > F.col("old")))
-            log.write_epoch(won.select("title", "rev_id", "rev_ts", "links",
-                                       F.col("old.links").alias("replaced")),
-                            table, "winners", epoch, attempt)
+            log.write_epoch(won.select("title", "rev_id", "rev_ts", "links", "bucket",
+                                       F.col("old.links").alias("replaced")).repartition("bucket"),
+                            table, "winners", epoch, attempt, ["bucket"])
+            best.unpersist()
             written = spark.read.schema(f"{SNAPSHOT_SCHEMA}, replaced array<string>").parquet(
                 log.attempt_path(table, "winners", epoch, attempt))
             changes = (written.select(F.explode("links").alias("title"), F.lit(1).alias("delta"))
@@ -199,8 +211,9 @@ def _in_degree_sink(table: str):
             log.write_epoch(changes, table, "changes", epoch, attempt)
             log.commit(spark, table, epoch, attempt)
         if (epoch + 1) % COMPACT_EVERY == 0:
-            log.compact(spark, table, "winners", SNAPSHOT_SCHEMA, ["title"], epoch)
-            log.compact(spark, table, "changes", DELTA_SCHEMA, ["title"], epoch, how="sum")
+            log.compact(spark, table, "winners", schema, epoch, fold, ["bucket"])
+            log.compact(spark, table, "changes", DELTA_SCHEMA, epoch,
+                        lambda rows: rows.groupBy("title").agg(F.sum("delta").alias("delta")))
     return sink
 
 
@@ -208,7 +221,7 @@ def run_in_degrees(records: DataFrame, paths: StreamPaths) -> None:
     """In-link counts of the current graph, kept up to date as winning revisions
     are replaced. A title's revisions are reduced to one within each task before
     the shuffle, so a heavily edited title costs one row per task."""
-    query = (_valid(records).writeStream.foreachBatch(_in_degree_sink(paths.table))
+    query = (valid_revisions(records).writeStream.foreachBatch(_in_degree_sink(paths.table))
              .option("checkpointLocation", f"{paths.checkpoint}/in_degrees")
              .trigger(availableNow=True).start())
     _run(query)

@@ -19,7 +19,7 @@ not the length of its history.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +74,11 @@ def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
-def write_epoch(batch: DataFrame, table: str, part: str, epoch: int, attempt: str) -> None:
-    """Write one part of a micro-batch into its attempt folder."""
-    batch.write.mode("errorifexists").parquet(attempt_path(table, part, epoch, attempt))
+def write_epoch(batch: DataFrame, table: str, part: str, epoch: int, attempt: str,
+                folders: Sequence[str] = ()) -> None:
+    """Write one part of a micro-batch into its attempt folder, with a folder for each
+    value of the columns in ``folders``."""
+    batch.write.mode("errorifexists").partitionBy(*folders).parquet(attempt_path(table, part, epoch, attempt))
 
 
 def _bases(spark: SparkSession, table: str, part: str) -> dict[int, str]:
@@ -123,26 +125,17 @@ def read_part(spark: SparkSession, table: str, part: str, schema: str,
     return out
 
 
-def compact(spark: SparkSession, table: str, part: str, schema: str, keys: Sequence[str],
-            upto: int, how: str = "latest") -> None:
-    """Fold the committed epochs up to ``upto`` into a base.
-
-    ``how`` is ``latest`` (each key keeps its row from the greatest epoch) or
-    ``sum`` (numeric columns are added up per key, for change counts).
+def compact(spark: SparkSession, table: str, part: str, schema: str, upto: int,
+            fold: Callable[[DataFrame], DataFrame], folders: Sequence[str] = ()) -> None:
+    """Fold the committed epochs up to ``upto`` into a base, by the rule with which the
+    part is read: the ``current`` row of each key, a sum, a least value.
     Running it again for the same ``upto`` does nothing.
     """
     if upto in _bases(spark, table, part):
         return
-    rows = read_part(spark, table, part, schema, before_epoch=upto + 1)
-    if how == "latest":
-        folded = current(rows, keys)
-    elif how == "sum":
-        values = [c for c in rows.columns if c != "_epoch" and c not in keys]
-        folded = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-    else:
-        raise ValueError(f"unknown compaction {how!r}")
+    folded = fold(read_part(spark, table, part, schema, before_epoch=upto + 1))
     attempt = new_attempt()
-    folded.write.mode("errorifexists").parquet(_base_path(table, part, upto, attempt))
+    folded.write.mode("errorifexists").partitionBy(*folders).parquet(_base_path(table, part, upto, attempt))
     fs, path = _fs(spark, f"{table.rstrip('/')}/_bases/{part}.{upto:020d}.{attempt}")
     fs.create(path, False).close()
 

@@ -222,7 +222,7 @@ def test_first_links_move_back_and_survive_a_restart(spark, scratch):
         paths = S.StreamPaths(f"{scratch}/out")
         S.run_first_links(S.dump_stream(spark, f"{scratch}/in"), paths)
         kept = S.read_first_links(spark, paths).select("article", "page", F.date_format("since", "yyyy-MM-dd")).collect()
-        return sorted(map(tuple, kept)), spark.read.schema("outcome string").parquet(paths.quarantine).count()
+        return sorted(map(tuple, kept)), S.read_set_aside(spark, paths).count()
 
     arrive("b", _record("A", "2005-03-02T00:00:00Z", "x x A y"), "broken")
     assert run() == ([("A", "x", "2005-03-02"), ("A", "y", "2005-03-02")], 1)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.plans import graph_jobs, text_jobs
-from linkrank.plans.common import revisions
+from linkrank.plans.common import dump_records, revisions
+from linkrank.sources.dump import parse_dump
 from linkrank.streaming import dump_streams as S
 
 
@@ -60,5 +61,7 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, scratch, monkeypatc
     # A further run with nothing new must not change anything either.
     for name, (run, _, _) in jobs.items():
         run(S.dump_stream(spark, landing, "*.parquet", max_files_per_trigger=1), paths[name])
+    set_aside = parse_dump(dump_records(spark, data_dir)).quarantine
+    assert _rows(S.read_set_aside(spark, paths["snapshot"])) == _rows(set_aside) != []
     for name, (_, read, expected) in jobs.items():
         assert _rows(read(spark, paths[name])) == _rows(expected), name
