@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_root
+from linkrank.operators.pagerank import stable_checkpoint
+from linkrank.session import checkpoint_root, default_parallelism
 
 
 def neighbour_pairs(edges: DataFrame) -> DataFrame:
@@ -24,25 +26,32 @@ def graph_cores(edges: DataFrame, pages: DataFrame) -> DataFrame:
 
     A page's core is the greatest ``k`` such that ``k`` of its neighbours have a core of
     ``k`` or more. Started from the number of neighbours, repeating this settles from
-    above. Neighbours are first counted by core, so that a page with very many
-    needs few rows."""
-    checkpoint_root(edges.sparkSession)
-    near = _both_ways(neighbour_pairs(edges)).checkpoint()
-    cores = near.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")).select(
-        F.col("a").alias("title"), "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("moved")).checkpoint()
-    at_least = F.sum("n").over(Window.partitionBy("title").orderBy(F.desc("value")))
+    above. Pages are numbered, and neighbours and cores stay partitioned by page, so a
+    round moves one pair of numbers per neighbour and nothing passes through the driver."""
+    n = default_parallelism(edges.sparkSession)
+    pairs = stable_checkpoint(neighbour_pairs(edges))
+    names = stable_checkpoint(_both_ways(pairs).groupBy(F.col("a").alias("title")).agg(
+        F.count(F.lit(1)).alias("neighbours")).withColumn("id", F.monotonically_increasing_id()))
+    for end in ("a", "b"):
+        numbers = names.select(F.col("title").alias(end), F.col("id").alias(f"id_{end}"))
+        pairs = pairs.join(numbers.hint("merge"), end).drop(end)
+    near = stable_checkpoint(_both_ways(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))).repartition(
+        n, "a").sortWithinPartitions("a")).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = stable_checkpoint(names.select("id", F.col("neighbours").alias("core"), F.lit(True).alias("moved")).repartition(
+        n, "id").sortWithinPartitions("id"))
+    at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
     while not cores.where("moved").isEmpty():
-        own = cores.select(F.col("title").alias("a"), F.col("core").alias("own"))
-        seen = near.join(cores.select(F.col("title").alias("b"), "core"), "b").join(own, "a")
-        # More than the page's own core doesn't count for more.
-        counts = seen.groupBy(F.col("a").alias("title"), F.least("core", "own").alias("value")).agg(
-            F.count(F.lit(1)).alias("n"))
-        after = counts.select("title", F.least("value", at_least).alias("k")).groupBy("title").agg(
-            F.max("k").alias("after"))
-        cores = cores.join(after, "title").select(
-            "title", "neighbours", F.col("after").alias("core"), (F.col("after") < F.col("core")).alias("moved")).checkpoint()
+        told = near.join(cores.select(F.col("id").alias("a"), "core").hint("merge"), "a").select(
+            F.col("b").alias("id"), "core").repartition(n, "id")
+        # Neighbours are counted by core, so that a page with very many needs few rows.
+        after = told.groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")).select(
+            "id", F.least("core", at_least).alias("k")).groupBy("id").agg(F.max("k").alias("after"))
+        cores = stable_checkpoint(cores.join(after.hint("merge"), "id").select(
+            "id", F.col("after").alias("core"), (F.col("after") < F.col("core")).alias("moved")))
+    near.unpersist()
     zero = F.lit(0).cast("long")
-    return pages.select("title").join(cores, "title", "left").select(
+    found = names.join(cores.hint("merge"), "id").select("title", "neighbours", "core")
+    return pages.select("title").join(found.hint("merge"), "title", "left").select(
         "title", F.coalesce("neighbours", zero).alias("neighbours"), F.coalesce("core", zero).cast("int").alias("core"))
 
 

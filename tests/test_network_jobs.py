@@ -105,6 +105,15 @@ def test_cores_and_triangles(spark):
     assert all((r.closeness is None) == (r.neighbours < 2) for r in found)
 
 
+def test_cores_keep_pages_out_of_the_driver(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    found = graph_cores(edges, spark.createDataFrame([(a,) for a in "abcde"], "title string"))
+    assert {r.title: (r.neighbours, r.core) for r in found.collect()} == {
+        "a": (2, 2), "b": (2, 2), "c": (3, 2), "d": (1, 1), "e": (0, 0)}
+    # The plan as it ran: no table was gathered to be sent to every task.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
