@@ -152,6 +152,25 @@ def test_scores_around_start_pages(spark, data_root):
     assert none.collect() == []
 
 
+@pytest.fixture()
+def rounds_stored(spark, monkeypatch):
+    """Counts the tables stored meanwhile; jobs that repeat a step store one each time."""
+    kind, stored = type(spark.range(1)), []
+    real = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **k: stored.append(1) or real(self, *a, **k))
+    return stored
+
+
+def test_scores_around_start_pages_settle_soon(spark, data_root, rounds_stored):
+    assert network_jobs.ranks_from_start_pages(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(rounds_stored) < 35
+    # Nearly all that waits goes back and forth, so passing on more at once is no help.
+    graph = spark.createDataFrame([("A", ["B"]), ("B", ["A"]), ("C", ["A"])], "title string, links array<string>")
+    start = spark.createDataFrame([("A",)], "title string")
+    found = {r.title: r.score for r in ranks_from(graph, start, damping=0.5).collect()}
+    assert found == pytest.approx({"A": 2 / 3, "B": 1 / 3}, rel=1e-3)
+
+
 def test_search_index_lists_best_ranked_articles_first(spark, data_root, scratch):
     small = f"{data_root}/sf0.001"
     found = network_jobs.title_search_index(spark, small, 2, scratch).collect()
