@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import now_utc, parse_instant, utc
-from linkrank.operators import pagerank, variants
+from linkrank.operators import local_ranks, pagerank, variants
 from linkrank.operators.runs import compare_runs, long_form
 from linkrank.operators.snapshot import both_latest, latest_by_id, latest_by_time, snapshot_as_of
 from linkrank.operators.stats import approx_quantiles, describe
@@ -337,10 +337,10 @@ def merge_and_settle(records: DataFrame, state_dir: str, tolerance: float = 5e-4
     on from its saved scores until every score is settled.
 
     ``tolerance`` bounds each score's relative error. A page's score is what
-    flows to it when every page gives off ``1 - d``; when no score moved by more than
-    ``tolerance * (1 - d)`` in a round, all that can still flow to it is
-    at most ``tolerance`` times its score. New pages start at 1.0. The snapshot and
-    the scores are saved as new versions for the next call."""
+    flows to it when every page gives off ``1 - d``; when no more than
+    ``tolerance * (1 - d)`` still waits to be passed on at any page, all that can still
+    flow to a page is at most ``tolerance`` times its score. New pages start at 1.0. The
+    snapshot and the scores are saved as new versions for the next call."""
     spark, damping = records.sparkSession, 0.85
     fresh = write_parsed(records, new_version(f"{state_dir}/parsed")).revisions
     old = latest_version(spark, f"{state_dir}/snapshot")
@@ -352,16 +352,18 @@ def merge_and_settle(records: DataFrame, state_dir: str, tolerance: float = 5e-4
     saved = latest_version(spark, f"{state_dir}/scores")
     if saved is not None:
         scores = spark.read.parquet(saved).withColumnRenamed("rank", "saved")
-        start = start.join(scores, "title", "left").select(
+        start = start.join(scores.hint("merge"), "title", "left").select(
             "title", F.coalesce("saved", "rank").alias("rank"))
-
-    def settled(i: int, before: DataFrame, after: DataFrame) -> bool:
-        moved = pagerank.round_residuals(before, after).select("max_change").first()[0]
-        return moved <= tolerance * (1 - damping)
-
-    # Changes shrink by the damping factor each round, so the loop always ends.
-    ranks = pagerank.iterate(g, start, 1000, damping, stop=settled, prepared=True)
-    return spark.read.parquet(write_table(ranks, f"{state_dir}/scores"))
+    start = pagerank.stable_checkpoint(start)
+    # What the first round changes is what waits.
+    first = pagerank.step(start, g, damping).withColumnRenamed("rank", "after")
+    waiting = pagerank.stable_checkpoint(start.join(first.hint("merge"), "title").select(
+        "title", F.col("rank").alias("score"), (F.col("after") - F.col("rank")).alias("waiting")))
+    settled = local_ranks.pass_on(g, waiting, tolerance * (1 - damping), damping=damping)
+    ranks = settled.select("title", (F.col("score") + F.col("waiting")).alias("rank"))
+    written = write_table(ranks, f"{state_dir}/scores")
+    g.unpersist()
+    return spark.read.parquet(written)
 
 
 def refresh_ranking(spark: SparkSession, data_dir: str, boundary: str = "histdump-p000-c001.txt",

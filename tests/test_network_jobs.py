@@ -171,6 +171,11 @@ def test_scores_around_start_pages_settle_soon(spark, data_root, rounds_stored):
     assert found == pytest.approx({"A": 2 / 3, "B": 1 / 3}, rel=1e-3)
 
 
+def test_refreshed_scores_settle_soon(spark, data_root, scratch, rounds_stored):
+    assert ranking_jobs.refresh_ranking(spark, f"{data_root}/sf0.01", "zzz", scratch).count() > 0
+    assert len(rounds_stored) < 35
+
+
 def test_search_index_lists_best_ranked_articles_first(spark, data_root, scratch):
     small = f"{data_root}/sf0.001"
     found = network_jobs.title_search_index(spark, small, 2, scratch).collect()
