@@ -18,26 +18,40 @@ from linkrank.llm.simhash import drop_near_duplicates
 from linkrank.llm.toxicity import drop_toxic, train_toxicity
 from linkrank.session import fresh_dir
 
+#: Text that goes to Python workers at a time. Executors hold a batch several times over.
+BATCH_BYTES = 2 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches. The setting stays, as a
+    stage's work is done only when its result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return drop_toxic(docs, train_toxicity(docs, labels))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return cut_repeats(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    _small_batches(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with digests of them and of their decoding."""
+    _small_batches(spark)
     return encoding_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,6 +34,26 @@ def test_each_stage_keeps_what_it_should(spark, data_root, scratch):
     assert {r.doc_id for r in tokens.where("n_tokens > 0 or decoded_sha256 is not null").collect()} == left
 
 
+def test_long_texts_reach_workers_in_small_batches(spark, data_root):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("long "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    labelled = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    before = spark.conf.get(name)
+    try:
+        for _, stage in corpus_pipeline.STAGES:
+            spark.conf.set(name, before)
+            stage(spark, labelled, f"{data_root}/sf0.001")
+            found = [r.size for r in docs.mapInArrow(sizes, "size long").collect()]
+            assert sum(found) >= 20_000_000 and max(found) < 3_000_000
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_repeats_go_from_later_documents(spark):
     passage = "a passage that is long enough to be found again, and again. "
     rows = [(1, "First. " + passage, 67, "x"), (2, "Second: " + passage, 68, "y"), (3, None, None, None)]
