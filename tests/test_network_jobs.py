@@ -37,8 +37,10 @@ def _reached(links: dict, start: str) -> list[set]:
     return found
 
 
-@pytest.mark.parametrize("similarity, linkers, crowd", [(0.3, 3, 300), (0.3, 3, 2), (0.5, 2, 0), (0.2, 1, 1), (1.0, 4, 1)])
-def test_similar_pages_are_all_found(spark, similarity, linkers, crowd):
+@pytest.mark.parametrize("similarity, linkers, crowd, many", [
+    (0.3, 3, 300, 64), (0.3, 3, 2, 64), (0.5, 2, 0, 64), (0.2, 1, 1, 64), (1.0, 4, 1, 64),
+    (0.3, 3, 2, 6), (0.2, 1, 300, 8), (0.5, 2, 0, 1)])
+def test_similar_pages_are_all_found(spark, similarity, linkers, crowd, many):
     pick = random.Random(8)
     # A few busy linkers, many rare ones, and groups of pages with nearly the same.
     linkers_of = defaultdict(set)
@@ -53,7 +55,7 @@ def test_similar_pages_are_all_found(spark, similarity, linkers, crowd):
         if min(len(x), len(y)) >= linkers and len(x & y) / len(x | y) >= similarity:
             expected[a, b] = (len(x & y), len(x & y) / len(x | y))
     assert expected
-    found = similar_pages(edges, similarity, linkers, crowd).collect()
+    found = similar_pages(edges, similarity, linkers, crowd, many).collect()
     assert len(found) == len(expected)
     assert {(r.title_a, r.title_b): (r.common, r.similarity) for r in found} == expected
 
