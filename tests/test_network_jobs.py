@@ -17,7 +17,7 @@ from linkrank.operators.density import graph_cores, link_triangles
 from linkrank.operators.edits import edit_sessions, undone_edits
 from linkrank.operators.local_ranks import ranks_from
 from linkrank.operators.loops import link_loops
-from linkrank.operators.reach import page_reach
+from linkrank.operators.reach import _one_click_more, page_reach
 from linkrank.operators.similarity import similar_pages
 from linkrank.operators.snapshot import latest_by_id
 from linkrank.operators.spelling import close_titles
@@ -84,6 +84,16 @@ def test_loops_and_reach_on_random_graphs(spark):
         assert found == {a: tuple(len(r[min(k, len(r) - 1)]) for k in (0, 1, 2, -1 % len(r))) for a, r in reach.items()}
 
 
+def test_a_click_more_moves_only_what_links_pass_on(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string")
+    links = pagerank.stable_checkpoint(edges.repartition(4, "dst").sortWithinPartitions("dst"))
+    one = pagerank.stable_checkpoint(edges.groupBy("src").agg(F.hll_sketch_agg("dst", F.lit(10)).alias("sketch"))
+                                     .repartition(4, "src").sortWithinPartitions("src"))
+    two = _one_click_more(links, one)
+    assert two._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.n for r in two.select(F.hll_sketch_estimate("sketch").alias("n")).collect()} == {2}
+
+
 def test_cores_and_triangles(spark):
     pick = random.Random(2)
     names = [f"n{i:02}" for i in range(50)]
