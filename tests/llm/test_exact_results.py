@@ -168,6 +168,25 @@ def test_the_words_before_tell_which_word_follows(spark):
     assert all(r.score > r.base_score / 4 for r in scores)
 
 
+def test_one_word_before_also_tells_which_word_follows(spark):
+    teaching = [i for i in range(600) if zlib.crc32(str(i).encode()) % 10]
+    asked = [i for i in range(600) if i not in teaching][:2]
+    # Made-up texts: "c" and "d" follow "a b" equally often, but "c" follows "b" far more often.
+    rows = [(i, ("a b c", "a b d", "x b c", "y b c", "z b c", "v b c")[k % 6]) for k, i in enumerate(teaching)]
+    scores = by_id(score_texts(spark.createDataFrame(rows + list(zip(asked, ("a b c", "a b d"))), "doc_id long, text string")))
+    often, seldom = (scores[i].score for i in asked)
+    assert often > seldom + 0.1
+
+
+def test_new_words_are_spelled_also_where_texts_share_them(spark):
+    teaching = [i for i in range(200) if zlib.crc32(str(i).encode()) % 10]
+    asked = [i for i in range(200) if i not in teaching][:2]
+    # Made-up texts; no training text holds a letter of the new word.
+    rows = [(i, "aa ab ba") for i in teaching] + [(i, "zyxwvutsrqponmlk") for i in asked]
+    scores = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(scores[i].score < -16 for i in asked)
+
+
 def test_passages_are_found_despite_replaced_words(spark, docs):
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "a b"), (4, PASSAGE)], "item_id long, text string")
     holding = {i for i, t in enumerate(TEXTS) if t and "quick" in t}
