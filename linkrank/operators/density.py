link_triangles: number pages before links are paired up

Symptom: link_triangles shuffled about ten times what it reads.
Evidence: On 595,687 dump records (0.05 GB) it wrote 573 MB of shuffle and read 596 MB; 399 MB of that were 17 million pairs of links that meet at a page, each with three titles.
Fix: Pages get numbers, and pairs of links hold only those; titles come back once triangles are counted per page. Links of pages with a single neighbour, which are in no triangle, are left out before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1214 -> 949 s, shuffle 8.15 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 6527 -> 5081 s, shuffle 51.30 -> 24.18 GB, spill 14.51 -> 1.46 GB, read 3.19 -> 3.19 GB, longest task 80 -> 77 s, peak JVM execution memory of a task 2248 -> 1359 MB; with hot keys, at 1 GB of input CPU 1133 -> 940 s, shuffle 8.15 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -65,22 +65,23 @@ def link_triangles(edges: DataFrame, pages: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     pairs = neighbour_pairs(edges).checkpoint()
     sizes = _both_ways(pairs).groupBy(F.col("a").alias("title")).agg(
-        F.count(F.lit(1)).alias("neighbours")).checkpoint()
+        F.count(F.lit(1)).alias("neighbours")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
-    def rank(column: str) -> DataFrame:
-        return sizes.select(F.col("title").alias(column), F.struct("neighbours", "title").alias(f"of_{column}"))
+    def numbers(column: str) -> DataFrame:
+        # A page with one neighbour is in no triangle.
+        return sizes.where("neighbours > 1").select(
+            F.col("title").alias(column), F.struct("neighbours", "id").alias(f"of_{column}"))
 
-    ordered = pairs.join(rank("a"), "a").join(rank("b"), "b").select(
-        F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")).select(
-        F.col("low.title").alias("low"), "high").checkpoint()
+    # There are far more corners than links, so they hold only numbers of pages.
+    ordered = pairs.join(numbers("a"), "a").join(numbers("b"), "b").select(
+        F.least("of_a", "of_b")["id"].alias("low"), F.greatest("of_a", "of_b")["id"].alias("high")).checkpoint()
     # A triangle is found once, from its page with the fewest neighbours.
     corners = ordered.select("low", F.col("high").alias("x")).join(
         ordered.select("low", F.col("high").alias("y")), "low").where("x < y")
-    closing = ordered.select(F.col("low").alias("middle"), F.col("high.title").alias("top"))
-    found = corners.select("low", F.col("x.title").alias("middle"), F.col("y.title").alias("top")).join(
-        closing, ["middle", "top"], "left_semi")
-    triangles = found.select(F.explode(F.array("low", "middle", "top")).alias("title")).groupBy("title").agg(
-        F.count(F.lit(1)).alias("triangles"))
+    closing = ordered.select(F.least("low", "high").alias("x"), F.greatest("low", "high").alias("y"))
+    found = corners.join(closing, ["x", "y"], "left_semi")
+    triangles = found.select(F.explode(F.array("low", "x", "y")).alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("triangles")).join(sizes, "id").select("title", "triangles")
     zero, n = F.lit(0).cast("long"), F.col("neighbours")
     counted = pages.select("title").join(sizes, "title", "left").join(triangles, "title", "left").select(
         "title", F.coalesce("neighbours", zero).alias("neighbours"), F.coalesce("triangles", zero).alias("triangles"))

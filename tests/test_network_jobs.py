@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -126,6 +127,24 @@ def test_cores_keep_pages_out_of_the_driver(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_triangles_of_odd_links_and_pages(spark):
+    edges = spark.createDataFrame(
+        [("a", "b"), ("b", "a"), ("b", "c"), ("b", "c"), ("c", "a"), ("c", "c"), ("c", "d"), ("", "d"), (None, "a"), ("b", None)],
+        "src string, dst string")
+    found = link_triangles(edges, spark.createDataFrame([(a,) for a in ["a", "a", "b", "c", "d", "", "e", None]], "title string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("a", 2, 1, 1.0), ("a", 2, 1, 1.0), ("b", 2, 1, 1.0), ("c", 3, 1, 1 / 3), ("d", 2, 0, 0.0), ("", 1, 0, None),
+        ("e", 0, 0, None), (None, 0, 0, None)], key=str)
+
+
+def test_corners_of_triangles_hold_no_titles(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string")
+    plan = link_triangles(edges, edges.select(F.col("src").alias("title")))._jdf.queryExecution().optimizedPlan()
+    corners = [line for line in plan.toString().splitlines() if "Join LeftSemi" in line]
+    # Spark marks numbers of 64 bits with an L.
+    assert len(corners) == 1 and len(re.findall(r"#\d+L", corners[0])) == 4
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
