graph_cores: work out numbered pairs once for both ends

Symptom: graph_cores repeated two joins over all linked pairs of pages.
Evidence: Each pair is listed from both ends by a union, and Spark worked out the numbered pairs for each half anew. On 595,687 dump records (0.05 GB) the plans had 33 exchanges and 48 merge joins, and 509 MB of shuffle were written.
Fix: One pass over the pairs gives both rows. link_triangles lists its pairs the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1871 -> 1709 s, shuffle 7.77 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.50 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 8264 -> 5727 s, shuffle 48.70 -> 24.83 GB, spill 1.52 -> 1.51 GB, read 23.36 -> 10.83 GB, longest task 81 -> 83 s, peak JVM execution memory of a task 2248 -> 2248 MB; with hot keys, at 1 GB of input CPU 1922 -> 1728 s, shuffle 7.77 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.50 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -17,7 +17,8 @@ def neighbour_pairs(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    """Each pair from either end. A union of both would work out ``pairs`` twice."""
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def graph_cores(edges: DataFrame, pages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc
 from linkrank.operators import pagerank
-from linkrank.operators.density import graph_cores, link_triangles
+from linkrank.operators.density import _both_ways, graph_cores, link_triangles
 from linkrank.operators.edits import edit_sessions, undone_edits
 from linkrank.operators.local_ranks import ranks_from
 from linkrank.operators.loops import link_loops
@@ -118,6 +118,13 @@ def test_cores_and_triangles(spark):
     assert all((r.closeness is None) == (r.neighbours < 2) for r in found)
 
 
+def test_pairs_are_worked_out_once_for_both_ends(spark):
+    both = _both_ways(spark.createDataFrame([("x", "y"), ("y", "z"), (None, "z")], "a string, b string").distinct())
+    assert both.columns == ["a", "b"] and sorted(map(tuple, both.collect()), key=str) == sorted(
+        [("x", "y"), ("y", "x"), ("y", "z"), ("z", "y"), (None, "z"), ("z", None)], key=str)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_cores_keep_pages_out_of_the_driver(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
     found = graph_cores(edges, spark.createDataFrame([(a,) for a in "abcde"], "title string"))
