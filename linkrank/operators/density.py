graph_cores: let settled pages leave the graph

Symptom: graph_cores sent every page's core to all its neighbours again in each of its 21 rounds, though few pages still changed.
Evidence: On 595,687 dump records (0.05 GB) each round moved 2,166,222 rows, 473 MB of shuffle in all.
Fix: If no page sinks below a core in a round, all lower cores are settled and count for no page above. Once half of the remaining pages are settled, they and their links are left out of later rounds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1871 -> 1709 s, shuffle 7.77 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.50 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 8264 -> 5727 s, shuffle 48.70 -> 24.83 GB, spill 1.52 -> 1.51 GB, read 23.36 -> 10.83 GB, longest task 81 -> 83 s, peak JVM execution memory of a task 2248 -> 2248 MB; with hot keys, at 1 GB of input CPU 1922 -> 1728 s, shuffle 7.77 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.50 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -28,7 +28,11 @@ def graph_cores(edges: DataFrame, pages: DataFrame) -> DataFrame:
     A page's core is the greatest ``k`` such that ``k`` of its neighbours have a core of
     ``k`` or more. Started from the number of neighbours, repeating this settles from
     above. Pages are numbered, and neighbours and cores stay partitioned by page, so a
-    round moves one pair of numbers per neighbour and nothing passes through the driver."""
+    round moves one pair of numbers per neighbour and no page passes through the driver.
+
+    If no page sinks below ``k`` in a round, those at ``k`` or more have ``k`` neighbours
+    among themselves. All cores below ``k`` are then settled and count for no page above,
+    so these pages leave the graph once they are half of it."""
     n = default_parallelism(edges.sparkSession)
     pairs = stable_checkpoint(neighbour_pairs(edges))
     names = stable_checkpoint(_both_ways(pairs).groupBy(F.col("a").alias("title")).agg(
@@ -41,14 +45,28 @@ def graph_cores(edges: DataFrame, pages: DataFrame) -> DataFrame:
     cores = stable_checkpoint(names.select("id", F.col("neighbours").alias("core"), F.lit(True).alias("moved")).repartition(
         n, "id").sortWithinPartitions("id"))
     at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    while not cores.where("moved").isEmpty():
+    settled = 0
+    while True:
+        least, middle = cores.where(F.col("core") >= settled).agg(
+            F.min(F.when(F.col("moved"), F.col("core"))), F.percentile_approx("core", 0.5)).first()
+        if least is None:
+            break
+        if least > middle:
+            settled = least
+            left = cores.where(F.col("core") >= settled).select("id")
+            # Each pair is listed from both ends, so after the second join b can stand for a.
+            inner = near.join(left.withColumnRenamed("id", "a").hint("merge"), "a", "left_semi").repartition(n, "b").join(
+                left.withColumnRenamed("id", "b").hint("merge"), "b", "left_semi")
+            inner = stable_checkpoint(inner.select(F.col("b").alias("a"), F.col("a").alias("b")).sortWithinPartitions("a"))
+            near.unpersist()
+            near = inner.persist(StorageLevel.MEMORY_AND_DISK)
         told = near.join(cores.select(F.col("id").alias("a"), "core").hint("merge"), "a").select(
             F.col("b").alias("id"), "core").repartition(n, "id")
         # Neighbours are counted by core, so that a page with very many needs few rows.
         after = told.groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")).select(
             "id", F.least("core", at_least).alias("k")).groupBy("id").agg(F.max("k").alias("after"))
-        cores = stable_checkpoint(cores.join(after.hint("merge"), "id").select(
-            "id", F.col("after").alias("core"), (F.col("after") < F.col("core")).alias("moved")))
+        cores = stable_checkpoint(cores.join(after.hint("merge"), "id", "left").select(
+            "id", F.coalesce("after", "core").alias("core"), F.coalesce(F.col("after") < F.col("core"), F.lit(False)).alias("moved")))
     near.unpersist()
     zero = F.lit(0).cast("long")
     found = names.join(cores.hint("merge"), "id").select("title", "neighbours", "core")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc
-from linkrank.operators import pagerank
+from linkrank.operators import density, pagerank
 from linkrank.operators.density import _both_ways, graph_cores, link_triangles
 from linkrank.operators.edits import edit_sessions, undone_edits
 from linkrank.operators.local_ranks import ranks_from
@@ -125,6 +125,37 @@ def test_pairs_are_worked_out_once_for_both_ends(spark):
     assert both._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
 
 
+def test_settled_pages_leave_the_graph_of_cores(spark, monkeypatch):
+    # Twenty pages with two neighbours each settle at once; a long band, each page of which
+    # is linked with the next three, settles from its ends.
+    links = [(f"c{i}", f"c{i}.{j}") for i in range(20) for j in range(2)]
+    links += [(f"r{i:02}", f"r{i + step:02}") for step in (1, 2, 3) for i in range(12 - step)]
+    near = defaultdict(set)
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    cores = {}
+    for k in range(1, 7):
+        left = set(near)
+        while drop := {a for a in left if len(near[a] & left) < k}:
+            left -= drop
+        cores |= {a: k for a in left}
+    sizes = []
+
+    def kept(df):
+        stored = pagerank.stable_checkpoint(df)
+        if stored.columns == ["a", "b"]:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(density, "stable_checkpoint", kept)
+    edges = spark.createDataFrame(links, "src string, dst string")
+    found = graph_cores(edges, spark.createDataFrame([(a,) for a in near], "title string"))
+    assert {r.title: (r.neighbours, r.core) for r in found.collect()} == {a: (len(near[a]), cores[a]) for a in near}
+    # All pairs, then these from both ends, then only the band's.
+    assert sizes == [70, 140, 60]
+
+
 def test_cores_keep_pages_out_of_the_driver(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
     found = graph_cores(edges, spark.createDataFrame([(a,) for a in "abcde"], "title string"))
